@@ -659,3 +659,322 @@ def regional_activity(fait_consultation: DataFrame, dim_etablissement: DataFrame
     return (regions.join(visits, "libelle_region", "left")
             .join(satisfaction, "libelle_region", "left")
             .orderBy(F.col("nb_consultations").desc_nulls_last(), "libelle_region"))
+
+
+# Reference SQL (DuckDB, over the raw tables by name) stating what each report
+# returns; the tests compare the Spark reports with it.
+
+def _views(*names: str) -> dict[str, str]:
+    from carelake.plans import gold
+    layer = {
+        "fait_consultation": gold.FAIT_CONSULTATION_SQL,
+        "dim_temps": gold.DIM_TEMPS_SQL,
+        "dim_patient": gold.DIM_PATIENT_SQL,
+        "dim_diagnostic": gold.DIM_DIAGNOSTIC_SQL,
+        "dim_professionnel": gold.DIM_PROFESSIONNEL_SQL,
+        "dim_etablissement": gold.DIM_ETABLISSEMENT_SQL,
+        "fait_hospitalisation": gold.STAYS_FROM_EPISODES_SQL,
+        "stays_from_admissions": gold.STAYS_FROM_ADMISSIONS_SQL,
+        "fait_deces": gold.FAIT_DECES_SQL,
+        "fait_satisfaction": gold.FAIT_SATISFACTION_SQL,
+    }
+    return {n: layer[n] for n in names}
+
+
+def _sql(body: str, *names: str) -> str:
+    from carelake.functions.sqltext import decimal_rounding, with_views
+    return with_views(decimal_rounding(body), **_views(*names))
+
+
+_VISIT_BAND_SQL = ("CASE WHEN age < 18 THEN '0-17 ans' WHEN age < 30 THEN '18-29 ans' "
+                   "WHEN age < 50 THEN '30-49 ans' WHEN age < 65 THEN '50-64 ans' ELSE '65+ ans' END")
+
+COUNT_VISITS_SQL = _sql("SELECT count(*) AS total_consultations FROM fait_consultation",
+                        "fait_consultation")
+
+VISITS_BY_YEAR_SQL = _sql("""
+SELECT annee, count(*) AS nb_consultations, count(DISTINCT id_patient) AS patients_uniques,
+       count(DISTINCT id_prof) AS professionnels_uniques
+FROM fait_consultation GROUP BY annee ORDER BY annee""", "fait_consultation")
+
+TOP_DIAGNOSES_SQL = _sql("""
+SELECT f.code_diag, d.libelle, d.categorie, count(*) AS nb_consultations,
+       count(DISTINCT f.id_patient) AS patients_concernes
+FROM fait_consultation AS f JOIN dim_diagnostic AS d ON f.code_diag = d.code_diag
+GROUP BY f.code_diag, d.libelle, d.categorie
+ORDER BY nb_consultations DESC, f.code_diag ASC LIMIT 10""", "fait_consultation", "dim_diagnostic")
+
+VISITS_BY_SPECIALTY_SHARE_SQL = _sql("""
+SELECT nom_specialite, nb_consultations, patients_uniques,
+       round(nb_consultations * 100.0 / sum(nb_consultations) OVER (), 2) AS pourcentage
+FROM (SELECT p.nom_specialite, count(*) AS nb_consultations,
+             count(DISTINCT f.id_patient) AS patients_uniques
+      FROM fait_consultation AS f JOIN dim_professionnel AS p ON f.id_prof = p.id_prof
+      WHERE p.nom_specialite IS NOT NULL GROUP BY p.nom_specialite) AS g
+ORDER BY nb_consultations DESC, nom_specialite ASC LIMIT 15""",
+    "fait_consultation", "dim_professionnel")
+
+TOP_SPECIALTIES_SQL = _sql("""
+SELECT p.nom_specialite AS specialite, count(*) AS nb_consultations,
+       count(DISTINCT f.id_patient) AS patients_differents
+FROM fait_consultation AS f JOIN dim_professionnel AS p ON f.id_prof = p.id_prof
+WHERE p.nom_specialite IS NOT NULL GROUP BY p.nom_specialite
+ORDER BY nb_consultations DESC, specialite ASC LIMIT 10""", "fait_consultation", "dim_professionnel")
+
+MONTHLY_VISITS_WITH_NAMES_SQL = _sql("""
+SELECT t.annee, t.mois, t.nom_mois, count(*) AS nb_consultations,
+       count(DISTINCT f.id_patient) AS patients_uniques
+FROM fait_consultation AS f JOIN dim_temps AS t ON f.id_temps = t.id_temps
+WHERE t.annee = 2019 GROUP BY t.annee, t.mois, t.nom_mois ORDER BY t.mois""",
+    "fait_consultation", "dim_temps")
+
+MONTHLY_VISITS_SQL = _sql("""
+SELECT t.mois, count(*) AS nb_consultations, count(DISTINCT f.id_patient) AS patients_uniques
+FROM fait_consultation AS f JOIN dim_temps AS t ON f.id_temps = t.id_temps
+WHERE t.annee = 2019 GROUP BY t.mois ORDER BY t.mois""", "fait_consultation", "dim_temps")
+
+VISITS_BY_CALENDAR_YEAR_SQL = _sql("""
+SELECT t.annee, count(*) AS nb_consultations, count(DISTINCT f.id_patient) AS patients_uniques
+FROM fait_consultation AS f JOIN dim_temps AS t ON f.id_temps = t.id_temps
+GROUP BY t.annee ORDER BY t.annee""", "fait_consultation", "dim_temps")
+
+STAY_STATS_BY_YEAR_SQL = _sql("""
+SELECT annee, count(*) AS nb_hospitalisations, round(avg(duree_sejour_jours), 2) AS duree_moyenne_jours,
+       min(duree_sejour_jours) AS duree_min, max(duree_sejour_jours) AS duree_max,
+       count(DISTINCT id_patient) AS patients_uniques
+FROM fait_hospitalisation GROUP BY annee ORDER BY annee""", "fait_hospitalisation")
+
+DEATHS_BY_AGE_BAND_SQL = _sql("""
+SELECT tranche_age, nb_deces, age_moyen,
+       round(nb_deces * 100.0 / sum(nb_deces) OVER (), 2) AS pourcentage
+FROM (SELECT CASE WHEN age_deces < 1 THEN '0-1 an' WHEN age_deces < 18 THEN '1-17 ans'
+                  WHEN age_deces < 65 THEN '18-64 ans' WHEN age_deces < 85 THEN '65-84 ans'
+                  ELSE '85+ ans' END AS tranche_age,
+             CASE WHEN age_deces < 1 THEN 0 WHEN age_deces < 18 THEN 1 WHEN age_deces < 65 THEN 2
+                  WHEN age_deces < 85 THEN 3 ELSE 4 END AS r,
+             count(*) AS nb_deces, round(avg(age_deces), 1) AS age_moyen
+      FROM fait_deces GROUP BY 1, 2) AS g
+ORDER BY r""", "fait_deces")
+
+SATISFACTION_BY_REGION_SQL = _sql("""
+SELECT e.libelle_region, count(*) AS nb_evaluations, round(avg(s.score_global), 2) AS score_moyen,
+       round(avg(s.score_accueil), 2) AS score_accueil_moyen,
+       round(avg(s.taux_recommandation), 2) AS taux_reco_moyen
+FROM fait_satisfaction AS s JOIN dim_etablissement AS e ON s.finess = e.finess
+WHERE e.libelle_region IS NOT NULL GROUP BY e.libelle_region
+ORDER BY score_moyen DESC NULLS LAST, e.libelle_region""", "fait_satisfaction", "dim_etablissement")
+
+_STAR_FROM = """FROM fait_consultation AS f JOIN dim_temps AS t ON f.id_temps = t.id_temps
+JOIN dim_patient AS p ON f.id_patient = p.id_patient
+JOIN dim_diagnostic AS d ON f.code_diag = d.code_diag
+WHERE t.annee BETWEEN 2018 AND 2020"""
+
+VISITS_BY_QUARTER_SEX_CATEGORY_SQL = _sql(f"""
+SELECT t.annee, t.trimestre, p.sexe, d.categorie AS categorie_diagnostic,
+       count(*) AS nb_consultations, count(DISTINCT f.id_patient) AS patients_uniques
+{_STAR_FROM}
+GROUP BY t.annee, t.trimestre, p.sexe, d.categorie HAVING count(*) > 100
+ORDER BY t.annee, t.trimestre, nb_consultations DESC, p.sexe ASC NULLS FIRST,
+         categorie_diagnostic ASC NULLS FIRST LIMIT 20""",
+    "fait_consultation", "dim_temps", "dim_patient", "dim_diagnostic")
+
+TOP_QUARTER_SEX_LABEL_SQL = _sql(f"""
+SELECT t.annee, t.trimestre, p.sexe, d.libelle AS diagnostic, count(*) AS nb_consultations
+{_STAR_FROM}
+GROUP BY t.annee, t.trimestre, p.sexe, d.libelle HAVING count(*) > 50
+ORDER BY nb_consultations DESC, t.annee, t.trimestre, p.sexe ASC NULLS FIRST,
+         diagnostic ASC NULLS FIRST LIMIT 20""",
+    "fait_consultation", "dim_temps", "dim_patient", "dim_diagnostic")
+
+STAYS_BY_CATEGORY_SQL = _sql("""
+SELECT d.categorie, count(*) AS nb_hospitalisations,
+       round(avg(h.duree_sejour_jours), 2) AS duree_moyenne_jours,
+       count(DISTINCT h.id_patient) AS patients_uniques
+FROM fait_hospitalisation AS h JOIN dim_diagnostic AS d ON h.code_diag = d.code_diag
+GROUP BY d.categorie HAVING count(*) >= 100
+ORDER BY nb_hospitalisations DESC, d.categorie LIMIT 10""", "fait_hospitalisation", "dim_diagnostic")
+
+STAY_LENGTH_BY_DIAGNOSIS_SQL = _sql("""
+SELECT d.categorie, d.libelle, count(*) AS nb_hospitalisations,
+       round(avg(h.duree_sejour_jours), 2) AS duree_moyenne_jours,
+       min(h.duree_sejour_jours) AS duree_min, max(h.duree_sejour_jours) AS duree_max
+FROM fait_hospitalisation AS h JOIN dim_diagnostic AS d ON h.code_diag = d.code_diag
+GROUP BY d.categorie, d.libelle HAVING count(*) >= 100
+ORDER BY nb_hospitalisations DESC, d.categorie ASC NULLS FIRST, d.libelle ASC NULLS FIRST
+LIMIT 20""", "fait_hospitalisation", "dim_diagnostic")
+
+STAY_LENGTH_DISTRIBUTION_SQL = _sql("""
+SELECT duree_sejour_jours, count(*) AS nb_hospitalisations FROM fait_hospitalisation
+GROUP BY duree_sejour_jours ORDER BY duree_sejour_jours""", "fait_hospitalisation")
+
+ADMISSION_STAY_SUMMARY_SQL = _sql("""
+SELECT count(*) AS total_hospitalisations, count(DISTINCT id_patient) AS patients_uniques,
+       count(DISTINCT code_diag) AS diagnostics_uniques, avg(duree_sejour_jours) AS duree_moyenne_jours,
+       min(duree_sejour_jours) AS duree_min, max(duree_sejour_jours) AS duree_max,
+       min(annee) AS annee_min, max(annee) AS annee_max
+FROM stays_from_admissions""", "stays_from_admissions")
+
+ADMISSION_STAYS_BY_YEAR_SQL = _sql("""
+SELECT annee, count(*) AS nb_hospitalisations, avg(duree_sejour_jours) AS duree_moyenne
+FROM stays_from_admissions GROUP BY annee ORDER BY annee""", "stays_from_admissions")
+
+STAY_LENGTH_BANDS_SQL = _sql("""
+SELECT CASE WHEN duree_sejour_jours = 0 THEN '0 jour' WHEN duree_sejour_jours = 1 THEN '1 jour'
+            WHEN duree_sejour_jours BETWEEN 2 AND 7 THEN '2-7 jours' ELSE '7+ jours' END
+         AS duree_categorie, count(*) AS nb_hospitalisations
+FROM stays_from_admissions GROUP BY 1 ORDER BY 1""", "stays_from_admissions")
+
+SATISFACTION_SUMMARY_SQL = _sql("""
+SELECT count(*) AS total_evaluations, avg(score_global) AS score_global_moyen,
+       avg(taux_recommandation) AS taux_reco_moyen, CAST(sum(nb_repondants) AS BIGINT) AS total_repondants
+FROM fait_satisfaction""", "fait_satisfaction")
+
+SPECIALTY_SHARE_BY_YEAR_SQL = _sql("""
+SELECT specialite, annee, nb_consultations, patients_uniques,
+       round(nb_consultations * 100.0 / sum(nb_consultations) OVER (PARTITION BY annee), 2) AS pct_annee
+FROM (SELECT p.nom_specialite AS specialite, t.annee, count(*) AS nb_consultations,
+             count(DISTINCT f.id_patient) AS patients_uniques
+      FROM fait_consultation AS f JOIN dim_professionnel AS p ON f.id_prof = p.id_prof
+      JOIN dim_temps AS t ON f.id_temps = t.id_temps
+      GROUP BY p.nom_specialite, t.annee) AS g
+ORDER BY annee DESC, nb_consultations DESC, specialite ASC NULLS FIRST""",
+    "fait_consultation", "dim_professionnel", "dim_temps")
+
+DEATHS_BY_MONTH_SQL = _sql("""
+SELECT t.mois, t.nom_mois, count(*) AS nb_deces, round(avg(f.age_deces), 1) AS age_moyen
+FROM fait_deces AS f JOIN dim_temps AS t ON f.id_temps = t.id_temps
+GROUP BY t.mois, t.nom_mois ORDER BY t.mois""", "fait_deces", "dim_temps")
+
+DEATHS_BY_MONTH_AGE_BAND_SQL = _sql("""
+SELECT t.mois, t.nom_mois,
+       CASE WHEN f.age_deces < 18 THEN '0-17 ans' WHEN f.age_deces < 65 THEN '18-64 ans'
+            WHEN f.age_deces < 85 THEN '65-84 ans' ELSE '85+ ans' END AS tranche_age,
+       count(*) AS nb_deces, round(avg(f.age_deces), 1) AS age_moyen
+FROM fait_deces AS f JOIN dim_temps AS t ON f.id_temps = t.id_temps
+GROUP BY 1, 2, 3 ORDER BY 1, 3""", "fait_deces", "dim_temps")
+
+SATISFACTION_BY_FACILITY_SQL = _sql("""
+SELECT e.nom, avg(s.score_global) AS satisfaction_moy, count(*) AS nb_evaluations
+FROM fait_satisfaction AS s JOIN dim_etablissement AS e ON s.finess = e.finess
+GROUP BY e.nom HAVING count(*) > 5 ORDER BY satisfaction_moy DESC NULLS LAST, e.nom NULLS FIRST""",
+    "fait_satisfaction", "dim_etablissement")
+
+SATISFACTION_BY_DEPARTMENT_SQL = _sql("""
+SELECT e.libelle_departement, avg(s.score_global) AS score_global_moyen,
+       avg(s.score_accueil) AS score_accueil_moyen, avg(s.score_pec_medical) AS score_medical_moyen,
+       avg(s.taux_recommandation) AS taux_reco_moyen,
+       CAST(sum(s.nb_repondants) AS BIGINT) AS total_repondants
+FROM fait_satisfaction AS s JOIN dim_etablissement AS e ON s.finess = e.finess
+WHERE e.libelle_departement IS NOT NULL GROUP BY e.libelle_departement
+ORDER BY score_global_moyen DESC NULLS LAST, e.libelle_departement""",
+    "fait_satisfaction", "dim_etablissement")
+
+DEATHS_BY_DEPARTMENT_SQL = _sql("""
+SELECT d.libelle_departement, count(*) AS nb_deces, avg(f.age_deces) AS age_moyen_deces,
+       min(f.age_deces) AS age_min, max(f.age_deces) AS age_max
+FROM fait_deces AS f
+JOIN (SELECT num_departement, libelle_departement FROM (
+        SELECT *, row_number() OVER (PARTITION BY num_departement ORDER BY num_departement,
+               libelle_departement NULLS FIRST, libelle_region NULLS FIRST) AS r
+        FROM departements) AS x WHERE r = 1) AS d
+  ON substr(f.code_lieu_deces, 1, 2) = d.num_departement
+WHERE f.annee = 2019 GROUP BY d.libelle_departement
+ORDER BY nb_deces DESC, d.libelle_departement""", "fait_deces")
+
+VISITS_BY_SEX_AGE_BAND_SQL = _sql(f"""
+SELECT p.sexe, {_VISIT_BAND_SQL.replace('age', 'p.age')} AS tranche_age, count(*) AS nb_consultations
+FROM fait_consultation AS f JOIN dim_patient AS p ON f.id_patient = p.id_patient
+GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2""", "fait_consultation", "dim_patient")
+
+VISITS_PER_PATIENT_SQL = _sql(f"""
+SELECT sexe, tranche_age, nb_patients, nb_consultations,
+       round(nb_consultations / nb_patients, 1) AS consultations_par_patient
+FROM (SELECT p.sexe, {_VISIT_BAND_SQL.replace('age', 'p.age')} AS tranche_age,
+             count(DISTINCT f.id_patient) AS nb_patients, count(*) AS nb_consultations
+      FROM fait_consultation AS f JOIN dim_patient AS p ON f.id_patient = p.id_patient
+      GROUP BY 1, 2) AS g
+ORDER BY sexe NULLS FIRST, tranche_age""", "fait_consultation", "dim_patient")
+
+ACTIVITY_RATE_SQL = _sql(f"""
+SELECT sexe, tranche_age, count(*) AS nb_inscrits, count(a.id_patient) AS nb_actifs,
+       round(count(a.id_patient) * 100.0 / count(*), 2) AS taux_activite
+FROM (SELECT id_patient, sexe, {_VISIT_BAND_SQL} AS tranche_age FROM dim_patient) AS p
+LEFT JOIN (SELECT DISTINCT id_patient FROM fait_consultation) AS a USING (id_patient)
+GROUP BY sexe, tranche_age ORDER BY sexe NULLS FIRST, tranche_age""",
+    "fait_consultation", "dim_patient")
+
+_MINUTES_SQL = ("CAST(trunc((epoch_us(heure_fin) - epoch_us(heure_debut)) / 60000000.0) "
+                "AS BIGINT)")
+
+HEADLINE_KPIS_SQL = _sql(f"""
+SELECT count(*) AS total_consultations, count(DISTINCT id_patient) AS patients_uniques,
+       avg({_MINUTES_SQL}) AS duree_moyenne_minutes
+FROM fait_consultation""", "fait_consultation")
+
+TOP_PATIENT_CITIES_SQL = """
+SELECT Ville AS ville, count(*) AS nb_patients FROM patient GROUP BY Ville
+ORDER BY nb_patients DESC, ville ASC NULLS FIRST LIMIT 10"""
+
+ENRICH_VISITS_WITH_PATIENT_SQL = _sql("""
+SELECT f.id_consultation, f.id_patient, f.date_consultation, f.code_diag, p.sexe, p.age, p.ville,
+       p.code_postal
+FROM fait_consultation AS f LEFT JOIN dim_patient AS p ON f.id_patient = p.id_patient""",
+    "fait_consultation", "dim_patient")
+
+MONTHLY_VISITS_PIVOT_SQL = _sql(
+    "SELECT m.mois, " + ", ".join(
+        f"CAST(coalesce(sum(CASE WHEN f.annee = {y} THEN 1 END), 0) AS BIGINT) AS \"{y}\""
+        for y in range(2013, 2026))
+    + """ FROM (SELECT CAST(range AS INTEGER) AS mois FROM range(1, 13)) AS m
+LEFT JOIN fait_consultation AS f ON f.mois = m.mois GROUP BY m.mois ORDER BY m.mois""",
+    "fait_consultation")
+
+VISIT_DURATIONS_SQL = _sql(f"""
+SELECT id_consultation, {_MINUTES_SQL} AS duree_minutes FROM fait_consultation""",
+    "fait_consultation")
+
+MONTHLY_VISIT_LABELS_SQL = _sql("""
+SELECT lpad(CAST(annee AS VARCHAR), 4, '0') || '-' || lpad(CAST(mois AS VARCHAR), 2, '0') AS mois_label,
+       count(*) AS nb_consultations, count(DISTINCT id_patient) AS patients_uniques
+FROM fait_consultation GROUP BY 1 ORDER BY 1""", "fait_consultation")
+
+DIAGNOSIS_CHAPTER_LABELS_SQL = _sql(
+    "SELECT d.categorie, CASE " + " ".join(
+        f"WHEN d.categorie = '{k}' THEN '{v}'" for k, v in CHAPTER_LABELS.items())
+    + f" ELSE '{OTHER_CHAPTER}' END AS libelle_categorie, count(*) AS nb_consultations"
+    + """ FROM fait_consultation AS f JOIN dim_diagnostic AS d ON f.code_diag = d.code_diag
+GROUP BY d.categorie ORDER BY nb_consultations DESC, d.categorie NULLS FIRST""",
+    "fait_consultation", "dim_diagnostic")
+
+TOP_DIAGNOSIS_LABELS_SQL = _sql("""
+SELECT diagnostic, nb_consultations,
+       round(nb_consultations * 100.0 / sum(nb_consultations) OVER (), 2) AS pourcentage
+FROM (SELECT d.libelle AS diagnostic, count(*) AS nb_consultations
+      FROM fait_consultation AS f JOIN dim_diagnostic AS d ON f.code_diag = d.code_diag
+      WHERE d.libelle IS NOT NULL GROUP BY d.libelle) AS g
+ORDER BY nb_consultations DESC, diagnostic LIMIT 10""", "fait_consultation", "dim_diagnostic")
+
+DIAGNOSIS_CATEGORY_SHARE_SQL = _sql("""
+SELECT categorie, nb_consultations,
+       round(nb_consultations * 100.0 / sum(nb_consultations) OVER (), 2) AS pourcentage
+FROM (SELECT d.categorie, count(*) AS nb_consultations
+      FROM fait_consultation AS f JOIN dim_diagnostic AS d ON f.code_diag = d.code_diag
+      WHERE d.categorie IS NOT NULL GROUP BY d.categorie) AS g
+ORDER BY nb_consultations DESC, categorie LIMIT 10""", "fait_consultation", "dim_diagnostic")
+
+FACILITIES_BY_REGION_SQL = _sql("""
+SELECT libelle_region AS region, abv_region, count(DISTINCT finess) AS nb_etablissements,
+       count(DISTINCT ville) AS nb_villes
+FROM dim_etablissement WHERE libelle_region IS NOT NULL GROUP BY 1, 2
+ORDER BY nb_etablissements DESC, region, abv_region""", "dim_etablissement")
+
+VISIT_SUMMARY_SQL = _sql("""
+SELECT count(*) AS total_consultations, count(DISTINCT id_patient) AS patients_uniques,
+       count(DISTINCT id_prof) AS professionnels_uniques, min(annee) AS annee_min,
+       max(annee) AS annee_max
+FROM fait_consultation""", "fait_consultation")
+
+DEATH_SUMMARY_SQL = _sql("""
+SELECT count(*) AS total_deces, avg(age_deces) AS age_moyen, min(age_deces) AS age_min,
+       max(age_deces) AS age_max
+FROM fait_deces""", "fait_deces")

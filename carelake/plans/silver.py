@@ -17,6 +17,8 @@ from pyspark.sql.types import StringType
 from carelake.functions.columns import (calendar_age, decimal_or_null, digits_only,
                                         integer_or_null, parse_date, sha256_hex,
                                         trim_spaces, truncated_int, upper_trim)
+from carelake.functions.sqltext import (decimal_sql, integer_sql, iso_sql, mdy_sql,
+                                        smallest_per_key_sql, trim_sql, upper_trim_sql)
 from carelake.operators.relational import keep_smallest_per_key
 
 LINEAGE = "ingestion_date"
@@ -204,3 +206,85 @@ def clean_reference_tables(tables: Mapping[str, Callable[[], DataFrame]],
         except Exception:
             records.append((lower, 0, "ERROR"))
     return records
+
+
+# Reference SQL (DuckDB, over the raw tables by name) stating what each
+# cleaner returns; the tests compare the Spark jobs with it.
+
+
+_PATIENT_COLUMNS = ["id_patient", "nom_hash", "prenom_hash", "sexe", "age", "date_naissance",
+                    "ville", "code_postal", "pays", "poids_kg", "taille_cm", "groupe_sanguin",
+                    "telephone_hash", "email_hash", "num_secu_hash"]
+
+CLEAN_PATIENTS_SQL = smallest_per_key_sql(f"""
+SELECT Id_patient AS id_patient, sha256(Nom) AS nom_hash, sha256(Prenom) AS prenom_hash,
+       Sexe AS sexe, TRY_CAST(trunc({decimal_sql('Age')}) AS INTEGER) AS age,
+       {mdy_sql('Date')} AS date_naissance, {upper_trim_sql('Ville')} AS ville,
+       Code_postal AS code_postal, {upper_trim_sql('Pays')} AS pays,
+       {decimal_sql('Poid')} AS poids_kg, {decimal_sql('Taille')} AS taille_cm,
+       {upper_trim_sql('Groupe_sanguin')} AS groupe_sanguin, sha256(Tel) AS telephone_hash,
+       sha256(EMail) AS email_hash, sha256(Num_Secu) AS num_secu_hash
+FROM patient""", ["id_patient"], _PATIENT_COLUMNS)
+
+_CONSULTATION_COLUMNS = ["id_consultation", "id_patient", "id_diagnostic", "id_professionnel",
+                         "id_mutuelle", "date_consultation", "annee", "mois", "jour",
+                         "heure_debut", "heure_fin", "motif"]
+
+CLEAN_CONSULTATIONS_SQL = smallest_per_key_sql(f"""
+SELECT Num_consultation AS id_consultation, Id_patient AS id_patient,
+       Code_diag AS id_diagnostic, Id_prof_sante AS id_professionnel, Id_mut AS id_mutuelle,
+       d AS date_consultation, CAST(year(d) AS INTEGER) AS annee,
+       CAST(month(d) AS INTEGER) AS mois, CAST(day(d) AS INTEGER) AS jour,
+       Heure_debut AS heure_debut, Heure_fin AS heure_fin, {trim_sql('Motif')} AS motif
+FROM (SELECT *, {mdy_sql('Date')} AS d FROM consultation) AS c
+WHERE year(d) BETWEEN 2013 AND 2025""", ["id_consultation"], _CONSULTATION_COLUMNS)
+
+CLEAN_FACILITIES_SQL = smallest_per_key_sql(f"""
+SELECT * FROM (
+SELECT {trim_sql('finess_site')} AS finess_site, {trim_sql('siret_site')} AS siret_site,
+       {trim_sql('siren_site')} AS siren_site, {trim_sql('raison_sociale_site')} AS raison_sociale,
+       {trim_sql('enseigne_commerciale_site')} AS enseigne_commerciale,
+       {trim_sql('numero_voie')} AS numero_voie, {upper_trim_sql('type_voie')} AS type_voie,
+       {upper_trim_sql('voie')} AS voie, {trim_sql('code_postal')} AS code_postal,
+       {upper_trim_sql('commune')} AS commune, {trim_sql('cedex')} AS cedex,
+       {upper_trim_sql('pays')} AS pays, regexp_replace(telephone, '[^0-9]', '', 'g') AS telephone,
+       {trim_sql('email')} AS email
+FROM etablissement) AS e WHERE finess_site IS NOT NULL OR siret_site IS NOT NULL""",
+    ["finess_site", "siret_site"], FACILITY_COLUMNS)
+
+_SATISFACTION_COLUMNS = ["finess", "finess_geo", "region", "raison_sociale_finess",
+                         "participation", "depot"] + [d for _, d in SCORE_COLUMNS] + [
+    "nb_reponses_global", "nb_recommandations", "taux_recommandation", "classement",
+    "evolution", "annee"]
+
+CLEAN_SATISFACTION_SQL = smallest_per_key_sql(f"""
+SELECT * FROM (
+SELECT {trim_sql('finess')} AS finess, {trim_sql('finess_geo')} AS finess_geo,
+       {trim_sql('region')} AS region, {trim_sql('rs_finess')} AS raison_sociale_finess,
+       {trim_sql('participation')} AS participation, {trim_sql('depot')} AS depot,
+       {', '.join(f"{decimal_sql(f'score_{s}_rea_ajust')} AS {d}" for s, d in SCORE_COLUMNS)},
+       {integer_sql('nb_rep_score_all_rea_ajust')} AS nb_reponses_global,
+       {integer_sql('nb_reco_brut')} AS nb_recommandations,
+       {decimal_sql('taux_reco_brut')} AS taux_recommandation,
+       {trim_sql('classement')} AS classement, {trim_sql('evolution')} AS evolution,
+       2019 AS annee
+FROM satisfaction) AS s WHERE score_global IS NOT NULL""", ["finess"], _SATISFACTION_COLUMNS)
+
+CLEAN_DEATHS_SQL = f"""
+SELECT * FROM (
+SELECT sha256(nom) AS nom_hash, sha256(prenom) AS prenom_hash,
+       sha256(numero_acte_deces) AS acte_deces_hash, sexe, b AS date_naissance,
+       d AS date_deces, CAST(year(d) - year(b) AS INTEGER) AS age_deces,
+       {trim_sql('code_lieu_naissance')} AS code_lieu_naissance,
+       {upper_trim_sql('lieu_naissance')} AS lieu_naissance,
+       {upper_trim_sql('pays_naissance')} AS pays_naissance,
+       {trim_sql('code_lieu_deces')} AS code_lieu_deces,
+       CAST(year(d) AS INTEGER) AS annee_deces, CAST(month(d) AS INTEGER) AS mois_deces
+FROM (SELECT *, {iso_sql('date_naissance')} AS b, {iso_sql('date_deces')} AS d FROM deces) AS r
+) AS x WHERE annee_deces = 2019 AND age_deces BETWEEN 0 AND 120"""
+
+DEATHS_FOR_YEAR_SQL = "SELECT * FROM deces WHERE starts_with(date_deces, '2019')"
+
+PRUNE_DEATH_REGISTER_YEARS_SQL = f"""
+SELECT * FROM deces
+WHERE NOT coalesce(year({iso_sql("trim(date_deces, ' ')")}) <> 2019, false)"""
