@@ -8,7 +8,7 @@ makes the result independent of partitioning and arrival order.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +29,9 @@ def _with_lineage(df: DataFrame, cols: list[Column]) -> list[Column]:
     return cols + ([F.col(LINEAGE)] if LINEAGE in df.columns else [])
 
 
-def clean_patients(patient: DataFrame) -> DataFrame:
-    """One pseudonymised, typed row per patient id; bad values never drop a row."""
-    out = patient.select(*_with_lineage(patient, [
+def patients_projection(patient: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The cleaner's typed and pseudonymised columns, plus ``keep`` columns."""
+    return patient.select(*_with_lineage(patient, [
         F.col("Id_patient").alias("id_patient"),
         sha256_hex("Nom").alias("nom_hash"),
         sha256_hex("Prenom").alias("prenom_hash"),
@@ -47,8 +47,12 @@ def clean_patients(patient: DataFrame) -> DataFrame:
         sha256_hex("Tel").alias("telephone_hash"),
         sha256_hex("EMail").alias("email_hash"),
         sha256_hex("Num_Secu").alias("num_secu_hash"),
-    ]))
-    return keep_smallest_per_key(out, ["id_patient"])
+    ]), *[F.col(c) for c in keep])
+
+
+def clean_patients(patient: DataFrame) -> DataFrame:
+    """One pseudonymised, typed row per patient id; bad values never drop a row."""
+    return keep_smallest_per_key(patients_projection(patient), ["id_patient"])
 
 
 def clean_consultations(consultation: DataFrame, first_year: int = 2013,
@@ -133,8 +137,9 @@ def clean_satisfaction(satisfaction: DataFrame, year: int = 2019) -> DataFrame:
     return keep_smallest_per_key(typed.where(F.col("score_global").isNotNull()), ["finess"])
 
 
-def deaths_typed(deces: DataFrame) -> DataFrame:
-    """Pseudonymised death records with parsed dates, before any filter."""
+def deaths_typed(deces: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Pseudonymised death records with parsed dates, before any filter,
+    plus ``keep`` columns."""
     birth = parse_date("date_naissance", "yyyy-MM-dd")
     death = parse_date("date_deces", "yyyy-MM-dd")
     return deces.select(*_with_lineage(deces, [
@@ -151,7 +156,7 @@ def deaths_typed(deces: DataFrame) -> DataFrame:
         trim_spaces("code_lieu_deces").alias("code_lieu_deces"),
         F.year(death).alias("annee_deces"),
         F.month(death).alias("mois_deces"),
-    ]))
+    ]), *[F.col(c) for c in keep])
 
 
 def clean_deaths(deces: DataFrame, year: int = 2019, min_age: int = 0,
