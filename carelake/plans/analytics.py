@@ -978,3 +978,23 @@ DEATH_SUMMARY_SQL = _sql("""
 SELECT count(*) AS total_deces, avg(age_deces) AS age_moyen, min(age_deces) AS age_min,
        max(age_deces) AS age_max
 FROM fait_deces""", "fait_deces")
+
+
+def approx_distinct_patients_by_year(fait_consultation: DataFrame) -> DataFrame:
+    from carelake.operators.sketches import approx_distinct
+    return (approx_distinct(fait_consultation, ["annee"], "id_patient", "patients_approx")
+            .withColumnRenamed("n", "nb_consultations").orderBy("annee"))
+
+
+def approx_stay_length_quantiles(stays: DataFrame) -> DataFrame:
+    from carelake.operators.sketches import approx_quantiles
+    out = approx_quantiles(stays, ["annee"], "duree_sejour_jours", [0.5, 0.9, 0.99],
+                           ["p50", "p90", "p99"])
+    return out.select("annee", F.col("n").alias("nb_hospitalisations"),
+                      *[F.col(c).cast("int").alias(c) for c in ("p50", "p90", "p99")]
+                      ).orderBy("annee")
+
+
+def approx_top_diagnoses(fait_consultation: DataFrame, support: float = 0.01) -> DataFrame:
+    from carelake.operators.sketches import heavy_hitters
+    return heavy_hitters(fait_consultation, "code_diag", support, "nb_consultations_approx")

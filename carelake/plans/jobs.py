@@ -7,10 +7,17 @@ layers lazily through ``Warehouse`` and hand the plan to Spark in one piece.
 
 from __future__ import annotations
 
+import datetime as dt
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.plans import analytics, silver
+from carelake.plans import analytics, gold, layers, model, privacy, quality, silver
 from carelake.plans.warehouse import Warehouse
+from carelake.session import run_dir
+from carelake.sources import schemas
+from carelake.sources.raw import RawSources, read_parquet_source
+from carelake.sources.sinks import publish, read_table
 
 
 # cleaned layer --------------------------------------------------------------
@@ -293,3 +300,205 @@ def visit_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def death_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.death_summary(Warehouse(spark, source_dir).fait_deces)
+
+
+# privacy ----------------------------------------------------------------------
+
+def configured_salt(spark: SparkSession) -> str:
+    """The pseudonymisation salt of the session (``carelake.salt``).
+
+    Without one, a random salt is drawn for this call: hashes are then
+    consistent within the result but cannot be joined across runs.
+    """
+    salt = spark.conf.get("carelake.salt", None)
+    return salt if salt else secrets.token_hex(16)
+
+
+def salted_pseudonyms(spark: SparkSession, source_dir: str, salt: str | None = None) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return privacy.salted_pseudonyms(w.raw.patient, salt or configured_salt(spark))
+
+
+def link_deaths_to_patients(spark: SparkSession, source_dir: str,
+                            salt: str | None = None) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return privacy.link_deaths_to_patients(w.raw.patient, w.raw.deces,
+                                           salt or configured_salt(spark))
+
+
+def release_patient_dimension(spark: SparkSession, source_dir: str,
+                              salt: str | None = None) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return privacy.release_patient_dimension(w.dim_patient, w.clean_consultations,
+                                             salt or configured_salt(spark))
+
+
+def suppress_small_groups(spark: SparkSession, source_dir: str, k: int = 5,
+                          salt: str | None = None) -> DataFrame:
+    return privacy.suppress_small_groups(release_patient_dimension(spark, source_dir, salt), k)
+
+
+def generalize_until_k_anonymous(spark: SparkSession, source_dir: str, k: int = 5,
+                                 salt: str | None = None) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    release = release_patient_dimension(spark, source_dir, salt)
+    return privacy.generalize_until_k_anonymous(release, w.raw.departements, k)
+
+
+def parse_birth_dates_mixed_formats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return privacy.parse_birth_dates(Warehouse(spark, source_dir).raw.patient)
+
+
+# approximate reports and model ----------------------------------------------------
+
+def approx_distinct_patients_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_distinct_patients_by_year(
+        Warehouse(spark, source_dir).fait_consultation)
+
+
+def approx_stay_length_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_stay_length_quantiles(Warehouse(spark, source_dir).fait_hospitalisation)
+
+
+def approx_top_diagnoses(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_top_diagnoses(Warehouse(spark, source_dir).fait_consultation)
+
+
+def predict_stay_length(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    model_path = f"{run_dir(spark, 'stay-length-model')}/model"
+    return model.predict_stay_length(w.fait_hospitalisation, w.dim_patient, w.dim_diagnostic,
+                                     model_path=model_path)
+
+
+# data quality -------------------------------------------------------------------
+
+def table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawSources(spark, source_dir)
+    return quality.table_profile({n: raw.table(n) for n in schemas.ALL_SOURCES})
+
+
+def layer_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.layer_inventory(Warehouse(spark, source_dir).gold_tables())
+
+
+def fact_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return quality.fact_coverage({
+        "fait_consultation": w.fait_consultation, "fait_hospitalisation": w.fait_hospitalisation,
+        "stays_from_admissions": w.stays_from_admissions, "fait_deces": w.fait_deces,
+        "fait_satisfaction": w.fait_satisfaction})
+
+
+def referential_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    fc, fh = w.fait_consultation, w.fait_hospitalisation
+    return quality.referential_integrity([
+        ("fait_consultation", fc, "id_patient", w.dim_patient, "id_patient"),
+        ("fait_consultation", fc, "id_prof", w.dim_professionnel, "id_prof"),
+        ("fait_consultation", fc, "code_diag", w.dim_diagnostic, "code_diag"),
+        ("fait_consultation", fc, "id_temps", w.dim_temps, "id_temps"),
+        ("fait_consultation", fc, "id_mutuelle", w.dim_mutuelle, "id_mut"),
+        ("fait_hospitalisation", fh, "id_patient", w.dim_patient, "id_patient"),
+        ("fait_hospitalisation", fh, "code_diag", w.dim_diagnostic, "code_diag"),
+        ("fait_deces", w.fait_deces, "id_temps", w.dim_temps, "id_temps"),
+        ("fait_satisfaction", w.fait_satisfaction, "finess", w.dim_etablissement, "finess"),
+    ])
+
+
+def rule_pass_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return quality.rule_pass_rates(w.fait_consultation, w.dim_patient, w.raw.deces,
+                                   w.dim_diagnostic)
+
+
+def cleaning_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawSources(spark, source_dir)
+    return quality.cleaning_report(raw.patient, raw.consultation, raw.etablissement,
+                                   raw.satisfaction, raw.deces)
+
+
+def validate_typed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawSources(spark, source_dir)
+    return quality.validate_typed_sources(raw.satisfaction, raw.deces)
+
+
+# layers on disk ---------------------------------------------------------------
+
+def _loaders(spark: SparkSession, source_dir: str):
+    return {n: (lambda n=n: read_parquet_source(spark, source_dir, n)) for n in schemas.ALL_SOURCES}
+
+
+def _run_time() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+
+
+def land_bronze_sources(spark: SparkSession, source_dir: str,
+                        bronze_dir: str | None = None) -> DataFrame:
+    """Lands all sources; fails after trying all of them if any failed."""
+    target = bronze_dir or f"{run_dir(spark, 'bronze')}"
+    records = layers.land_bronze(spark, _loaders(spark, source_dir), target, _run_time())
+    failed = [r[1] for r in records if r[3] != "SUCCESS"]
+    if failed:
+        raise RuntimeError(f"landing failed for {failed}")
+    return layers.run_record_frame(spark, records)
+
+
+def load_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.load_summary(land_bronze_sources(spark, source_dir))
+
+
+def rebuild_star_schema_end_to_end(spark: SparkSession, source_dir: str,
+                                   target_dir: str | None = None) -> DataFrame:
+    target = target_dir or run_dir(spark, "warehouse")
+    counts = layers.rebuild_star_schema(spark, source_dir, target)
+    rows = [(name, int(n)) for name, n in counts.items()]
+    return spark.createDataFrame(rows, "table_name string, rows bigint")
+
+
+def register_gold_catalog(spark: SparkSession, source_dir: str,
+                          target_dir: str | None = None) -> DataFrame:
+    target = target_dir or run_dir(spark, "warehouse")
+    layers.rebuild_star_schema(spark, source_dir, target)
+    tables = {n: f"{target}/gold/{n}" for n in layers.GOLD_TABLES}
+    rows = layers.register_tables(spark, tables)
+    return spark.createDataFrame(rows, "table_name string, partitions bigint, rows bigint")
+
+
+def write_bucketed_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    target = run_dir(spark, "bucketed")
+    facts = {"fait_consultation": w.fait_consultation,
+             "fait_hospitalisation": w.fait_hospitalisation,
+             "fait_deces": w.fait_deces, "fait_satisfaction": w.fait_satisfaction}
+    prefix = "b" + target.rsplit("-", 1)[-1] + "_"
+    rows = layers.write_bucketed(spark, facts, target, prefix)
+    return spark.createDataFrame(rows, "table_name string, bucket_column string, buckets int, "
+                                       "rows bigint")
+
+
+def compact_fact_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    path = f"{run_dir(spark, 'compaction')}/fait_consultation"
+    fact = Warehouse(spark, source_dir).fait_consultation
+    # Store the fact as many small files first, as successive loads would.
+    fact.repartition(16).write.partitionBy("annee", "mois").parquet(path)
+    layers.compact(spark, path)
+    return read_table(spark, path).select(*gold.FAIT_CONSULTATION_COLUMNS)
+
+
+def partition_census(spark: SparkSession, source_dir: str) -> DataFrame:
+    path = f"{run_dir(spark, 'census')}/fait_consultation"
+    publish(Warehouse(spark, source_dir).fait_consultation, path, ["annee", "mois"])
+    return layers.partition_files(spark, path)
+
+
+def mirror_bronze_to_object_store(spark: SparkSession, source_dir: str,
+                                  base_uri: str | None = None, fmt: str | None = None,
+                                  mode: str = "overwrite") -> DataFrame:
+    if base_uri is None:
+        local = run_dir(spark, "mirror")
+        base_uri = local if "://" in local or local.startswith("file:") else f"file://{local}"
+    base = base_uri
+    rows = layers.mirror_sources(spark, _loaders(spark, source_dir), base, _run_time(),
+                                 fmt=fmt, mode=mode)
+    return spark.createDataFrame(rows, "dataset string, rows bigint")

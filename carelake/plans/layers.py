@@ -196,14 +196,16 @@ BUCKETS = [("fait_consultation", "id_patient", 32), ("fait_hospitalisation", "id
            ("fait_deces", "code_lieu_deces", 16), ("fait_satisfaction", "finess", 8)]
 
 
-def write_bucketed(spark: SparkSession, facts: Mapping[str, DataFrame], prefix: str = "",
-                   layout=BUCKETS) -> list[tuple[str, str, int, int]]:
-    """Stores facts as bucketed catalog tables so joins and groupings on the
-    bucket column reuse the stored layout instead of shuffling."""
+def write_bucketed(spark: SparkSession, facts: Mapping[str, DataFrame], location: str,
+                   table_prefix: str = "", layout=BUCKETS) -> list[tuple[str, str, int, int]]:
+    """Stores facts as bucketed catalog tables over files under ``location``,
+    so joins and groupings on the bucket column reuse the stored layout
+    instead of shuffling. Returns (table, column, buckets, rows read back)."""
     out = []
     for name, column, n in layout:
-        table = f"{prefix}{name}"
+        table = f"{table_prefix}{name}"
         (facts[name].write.mode("overwrite").format("parquet")
+         .option("path", f"{location}/{name}")
          .bucketBy(n, column).sortBy(column).saveAsTable(table))
         out.append((name, column, n, spark.table(table).count()))
     return out
@@ -246,3 +248,53 @@ def partition_files(spark: SparkSession, path: str, partition_by=("annee", "mois
 
 def count_files(spark: SparkSession, path: str) -> int:
     return read_table(spark, path).select("_metadata.file_path").distinct().count()
+
+
+def versioned_format(spark: SparkSession) -> str:
+    """``delta`` when its connector is on the classpath, else ``parquet``."""
+    try:
+        spark._jvm.java.lang.Class.forName("io.delta.tables.DeltaTable")
+        return "delta"
+    except Exception:
+        return "parquet"
+
+
+def mirror_sources(spark: SparkSession, loaders: Mapping[str, Callable[[], DataFrame]],
+                   base_uri: str, run_time: dt.datetime, fmt: str | None = None,
+                   mode: str = "overwrite", partition_by: Mapping[str, list] | None = None
+                   ) -> list[tuple[str, int]]:
+    """Writes each raw snapshot with lineage to ``{base_uri}/{name}`` and reads
+    the latest snapshot back; returns (dataset, rows read)."""
+    fmt = fmt or versioned_format(spark)
+    out = []
+    for name, load in loaders.items():
+        uri = f"{base_uri.rstrip('/')}/{name}"
+        writer = with_ingestion(load(), run_time).write.mode(mode).format(fmt)
+        parts = (partition_by or {}).get(name)
+        if parts:
+            writer = writer.partitionBy(*parts)
+        writer.save(uri)
+        out.append((name, spark.read.format(fmt).load(uri).count()))
+    return out
+
+
+def export_tables(tables: Mapping[str, DataFrame], url: str, schema: str = "gold",
+                  properties: Mapping[str, str] | None = None, batch_size: int = 10_000,
+                  num_partitions: int = 8) -> list[tuple[str, int, int, str]]:
+    """Copies each table into ``{schema}.{name}`` of a database, replacing its
+    content in batched inserts from ``num_partitions`` parallel connections,
+    then reads each target's row count back from the database."""
+    out = []
+    for name, df in tables.items():
+        target = f"{schema}.{name}"
+        opts = {"url": url, "dbtable": target, "batchsize": str(batch_size), "truncate": "true",
+                "numPartitions": str(num_partitions), **(properties or {})}
+        source_rows = df.count()
+        df.write.format("jdbc").options(**opts).mode("overwrite").save()
+        count = (df.sparkSession.read.format("jdbc")
+                 .options(**{k: v for k, v in opts.items() if k not in ("dbtable", "batchsize",
+                                                                       "truncate")})
+                 .option("query", f"SELECT COUNT(*) AS n FROM {target}").load().first()[0])
+        out.append((name, source_rows, int(count), "OK" if int(count) == source_rows
+                    else "MISMATCH"))
+    return out

@@ -55,13 +55,13 @@ def clean_patients(patient: DataFrame) -> DataFrame:
     return keep_smallest_per_key(patients_projection(patient), ["id_patient"])
 
 
-def clean_consultations(consultation: DataFrame, first_year: int = 2013,
-                        last_year: int = 2025) -> DataFrame:
-    """Visits with a real ``M/d/yyyy`` date within the year range, once per id."""
-    parsed = consultation.select(
-        "*", parse_date("Date", "M/d/yyyy").alias("_d"))
+def consultations_projection(consultation: DataFrame, first_year: int = 2013,
+                             last_year: int = 2025, keep: Sequence[str] = ()) -> DataFrame:
+    """Visits with a real ``M/d/yyyy`` date within the year range, typed, plus
+    ``keep`` columns; before deduplication."""
+    parsed = consultation.select("*", parse_date("Date", "M/d/yyyy").alias("_d"))
     kept = parsed.where(F.year("_d").between(first_year, last_year))
-    out = kept.select(*_with_lineage(kept, [
+    return kept.select(*_with_lineage(kept, [
         F.col("Num_consultation").alias("id_consultation"),
         F.col("Id_patient").alias("id_patient"),
         F.col("Code_diag").alias("id_diagnostic"),
@@ -74,8 +74,17 @@ def clean_consultations(consultation: DataFrame, first_year: int = 2013,
         F.col("Heure_debut").alias("heure_debut"),
         F.col("Heure_fin").alias("heure_fin"),
         trim_spaces("Motif").alias("motif"),
-    ]))
-    return keep_smallest_per_key(out, ["id_consultation"])
+    ]), *[F.col(c) for c in keep])
+
+
+def clean_consultations(consultation: DataFrame, first_year: int = 2013,
+                        last_year: int = 2025, keep: Sequence[str] = ()) -> DataFrame:
+    """Visits with a real ``M/d/yyyy`` date within the year range, once per id.
+
+    ``keep`` columns of the source ride along after the cleaned columns.
+    """
+    return keep_smallest_per_key(
+        consultations_projection(consultation, first_year, last_year, keep), ["id_consultation"])
 
 
 FACILITY_COLUMNS = ["finess_site", "siret_site", "siren_site", "raison_sociale",
