@@ -11,6 +11,7 @@ import datetime as dt
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.plans import analytics, gold, layers, model, privacy, quality, silver
 from carelake.plans.warehouse import Warehouse
@@ -502,3 +503,20 @@ def mirror_bronze_to_object_store(spark: SparkSession, source_dir: str,
     rows = layers.mirror_sources(spark, _loaders(spark, source_dir), base, _run_time(),
                                  fmt=fmt, mode=mode)
     return spark.createDataFrame(rows, "dataset string, rows bigint")
+
+
+def clean_reference_tables(spark: SparkSession, source_dir: str,
+                           silver_dir: str | None = None) -> DataFrame:
+    """Trims the lookup and admission tables and stores each under its
+    lower-case name; one status row per table."""
+    target = silver_dir or run_dir(spark, "silver")
+    stamp = _run_time()
+    raw = RawSources(spark, source_dir)
+
+    def store(name: str, df: DataFrame) -> int:
+        return publish(df.withColumn("transformation_timestamp", F.lit(stamp).cast("timestamp")),
+                       f"{target}/{name}")
+
+    records = silver.clean_reference_tables(
+        {n: (lambda n=n: raw.table(n)) for n in silver.REFERENCE_TABLES}, store)
+    return spark.createDataFrame(records, "table_name string, rows bigint, status string")
