@@ -661,6 +661,39 @@ def regional_activity(fait_consultation: DataFrame, dim_etablissement: DataFrame
             .orderBy(F.col("nb_consultations").desc_nulls_last(), "libelle_region"))
 
 
+def readmissions_within_30_days(stays: DataFrame, days: int = 30) -> DataFrame:
+    """Per admission year: stays of known patients, those followed by another
+    stay of the same patient starting within ``days`` days of discharge, and
+    the readmission rate.
+
+    The window runs per patient over stays, which never overlap or touch, so
+    a patient holds at most one stay per two calendar days.
+    """
+    w = Window.partitionBy("id_patient").orderBy("date_entree")
+    nxt = F.lead("date_entree").over(w)
+    flagged = (stays.where(F.col("id_patient").isNotNull())
+               .select("id_patient", "annee", "date_entree", "date_sortie")
+               .withColumn("_readmitted",
+                           F.coalesce(F.datediff(nxt, F.col("date_sortie")) <= days,
+                                      F.lit(False))))
+    agg = flagged.groupBy("annee").agg(
+        F.count(F.lit(1)).alias("nb_hospitalisations"),
+        F.count_if("_readmitted").alias("nb_readmissions"))
+    return (agg.withColumn("taux_readmission",
+                           percent("nb_readmissions", "nb_hospitalisations", 2))
+            .orderBy("annee"))
+
+
+def visits_by_weekday(fait_consultation: DataFrame, dim_temps: DataFrame) -> DataFrame:
+    """Visits and distinct patients per day of the week, Monday first."""
+    cal = _calendar(dim_temps, "numero_jour_semaine", "jour_semaine", "est_weekend")
+    return (fait_consultation.select("id_temps", "id_patient").join(cal, "id_temps", "inner")
+            .groupBy("numero_jour_semaine", "jour_semaine", "est_weekend")
+            .agg(F.count(F.lit(1)).alias("nb_consultations"),
+                 _distinct_patients().alias("patients_uniques"))
+            .orderBy("numero_jour_semaine"))
+
+
 # Reference SQL (DuckDB, over the raw tables by name) stating what each report
 # returns; the tests compare the Spark reports with it.
 
@@ -998,3 +1031,17 @@ def approx_stay_length_quantiles(stays: DataFrame) -> DataFrame:
 def approx_top_diagnoses(fait_consultation: DataFrame, support: float = 0.01) -> DataFrame:
     from carelake.operators.sketches import heavy_hitters
     return heavy_hitters(fait_consultation, "code_diag", support, "nb_consultations_approx")
+
+READMISSIONS_WITHIN_30_DAYS_SQL = _sql("""
+SELECT annee, count(*) AS nb_hospitalisations, count(*) FILTER (WHERE r) AS nb_readmissions,
+       round(count(*) FILTER (WHERE r) * 100.0 / count(*), 2) AS taux_readmission
+FROM (SELECT annee, coalesce(date_diff('day', date_sortie,
+             lead(date_entree) OVER (PARTITION BY id_patient ORDER BY date_entree)) <= 30, false) AS r
+      FROM fait_hospitalisation WHERE id_patient IS NOT NULL) AS s
+GROUP BY annee ORDER BY annee""", "fait_hospitalisation")
+
+VISITS_BY_WEEKDAY_SQL = _sql("""
+SELECT t.numero_jour_semaine, t.jour_semaine, t.est_weekend, count(*) AS nb_consultations,
+       count(DISTINCT f.id_patient) AS patients_uniques
+FROM fait_consultation AS f JOIN dim_temps AS t ON f.id_temps = t.id_temps
+GROUP BY 1, 2, 3 ORDER BY 1""", "fait_consultation", "dim_temps")

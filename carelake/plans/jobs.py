@@ -303,6 +303,15 @@ def death_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.death_summary(Warehouse(spark, source_dir).fait_deces)
 
 
+def readmissions_within_30_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.readmissions_within_30_days(Warehouse(spark, source_dir).fait_hospitalisation)
+
+
+def visits_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return analytics.visits_by_weekday(w.fait_consultation, w.dim_temps)
+
+
 # privacy ----------------------------------------------------------------------
 
 def configured_salt(spark: SparkSession) -> str:
