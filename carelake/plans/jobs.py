@@ -43,8 +43,14 @@ def clean_deaths(spark: SparkSession, source_dir: str) -> DataFrame:
     return Warehouse(spark, source_dir).clean_deaths
 
 
-def deaths_for_year(spark: SparkSession, source_dir: str, year: int = 2019) -> DataFrame:
-    return silver.deaths_for_year(Warehouse(spark, source_dir).raw.deces, year)
+def deaths_for_year(spark: SparkSession, source_dir: str, year: int = 2019,
+                    target: str | None = None, files: int = 10) -> DataFrame:
+    """Lands the raw death rows of one year, with lineage, as a snapshot of
+    about ``files`` evenly sized files; returns the landed source columns."""
+    path = target or f"{run_dir(spark, 'deces')}/deces_{year}"
+    rows = silver.deaths_for_year(Warehouse(spark, source_dir).raw.deces, year)
+    publish(layers.with_ingestion(rows, _run_time()), path, files=files)
+    return read_table(spark, path).select(*schemas.DECES.fieldNames())
 
 
 def prune_death_register_years(spark: SparkSession, source_dir: str,

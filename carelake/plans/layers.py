@@ -19,6 +19,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from carelake.plans import gold, silver
 from carelake.sources import schemas
 from carelake.sources.raw import read_parquet_source
+import uuid
+
+from carelake.sources import sinks
 from carelake.sources.sinks import path_exists, publish, read_table
 
 RUN_RECORD = StructType([StructField("source", StringType()), StructField("dataset", StringType()),
@@ -120,13 +123,20 @@ def publish_gold(loaders: Mapping[str, Callable[[], DataFrame]], gold_dir: str,
                  skip_existing: bool = False) -> dict[str, int]:
     """Publishes each gold table with a staged replace; facts are partitioned.
 
-    With ``skip_existing``, tables already published are left as they are,
-    which is how an interrupted rebuild resumes.
+    Stays are derived from the visit fact once it is stored, instead of
+    recomputing the cleaning. With ``skip_existing``, tables already
+    published are left as they are, which is how an interrupted rebuild
+    resumes.
     """
     out = {}
     for name, load in loaders.items():
         path = f"{gold_dir}/{name}"
-        df = load()
+        fact_path = f"{gold_dir}/fait_consultation"
+        if name == "fait_hospitalisation" and "fait_consultation" in out:
+            spark = SparkSession.getActiveSession()
+            df = gold.build_stays_from_episodes(read_table(spark, fact_path))
+        else:
+            df = load()
         if skip_existing and path_exists(df.sparkSession, path):
             out[name] = read_table(df.sparkSession, path).count()
             continue
@@ -212,29 +222,22 @@ def write_bucketed(spark: SparkSession, facts: Mapping[str, DataFrame], location
 
 
 def compact(spark: SparkSession, path: str, partition_by=("annee", "mois"),
-            cluster_by=("annee", "mois", "id_patient"), files_per_partition: int = 1) -> int:
-    """Rewrites a partitioned table into few files per partition, rows
-    ordered by the common filter columns, through a staged replace."""
+            cluster_by=("annee", "mois", "id_patient")) -> int:
+    """Rewrites a partitioned table into fewer, larger files, rows ordered
+    within files by the common filter columns, through a staged replace.
+
+    The rebalance on the partition columns lets adaptive execution size the
+    write tasks: small periods are merged into one file, a period larger
+    than the advisory partition size is split over several tasks, so no
+    task ever holds a whole large period.
+    """
     df = read_table(spark, path)
-    salt = (F.pmod(F.xxhash64(*cluster_by[len(partition_by):]), F.lit(files_per_partition))
-            if files_per_partition > 1 and len(cluster_by) > len(partition_by) else F.lit(0))
-    clustered = (df.repartition(*[F.col(c) for c in partition_by], salt)
-                 .sortWithinPartitions(*cluster_by))
-    return _publish_clustered(clustered, path, list(partition_by))
-
-
-def _publish_clustered(df: DataFrame, path: str, partition_by) -> int:
-    # The rows are already clustered, so the writer must not repartition again.
-    from carelake.sources import sinks
-    spark = df.sparkSession
-    import uuid
+    clustered = df.hint("rebalance", *partition_by).sortWithinPartitions(*cluster_by)
     token = uuid.uuid4().hex[:12]
     staging, previous = f"{path}.staging-{token}", f"{path}.previous-{token}"
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
+    clustered.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
     rows = read_table(spark, staging).count()
-    sinks._rename(spark, path, previous)
-    sinks._rename(spark, staging, path)
-    sinks._delete(spark, previous)
+    sinks.replace_with(spark, staging, path, previous)
     return rows
 
 

@@ -30,3 +30,29 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def cluster_settings(executors: int, cores_per_executor: int,
+                     input_bytes: int | None = None) -> dict[str, str]:
+    """Settings for large runs of the jobs.
+
+    Shuffle partitions start at about three per core, or one per 256 MB of
+    input when that is larger, and adaptive execution coalesces them after
+    each stage to ~256 MB, splits skewed join and rebalance partitions, and
+    turns sort-merge joins into broadcasts only when a side measured at run
+    time is under the broadcast threshold.
+    """
+    cores = executors * cores_per_executor
+    partitions = max(3 * cores, (input_bytes or 0) // (256 << 20))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.session.timeZone": "UTC",
+    }

@@ -40,14 +40,20 @@ def _delete(spark: SparkSession, path: str) -> None:
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                mode: str = "overwrite", fmt: str = "parquet") -> None:
+                mode: str = "overwrite", fmt: str = "parquet", files: int | None = None) -> None:
     """Plain write, optionally in directories per partition value.
 
-    Before a partitioned write the rows are clustered by the partition
-    columns, so each task writes few directories and each directory gets few
-    files.
+    Rows are rebalanced on the partition columns first: adaptive execution
+    then sizes the write tasks from the measured data, splitting a large
+    partition value (one busy month) over several tasks and merging small
+    ones, so each directory gets few, reasonably sized files and no task
+    holds a whole period. ``files`` asks for that many evenly sized files
+    instead (round-robin), for snapshots read by tools that expect it.
     """
-    writer_df = df.repartition(*[F.col(c) for c in partition_by]) if partition_by else df
+    if files:
+        writer_df = df.repartition(files)
+    else:
+        writer_df = df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
     writer = writer_df.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -55,7 +61,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 
 def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-            fmt: str = "parquet") -> int:
+            fmt: str = "parquet", files: int | None = None) -> int:
     """Staged replace of the table at ``path``; returns the rows written.
 
     The row count is observed while writing, so the data is read once.
@@ -67,8 +73,15 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     from pyspark.sql import Observation
     obs = Observation(f"publish_{token}")
     write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), staging, partition_by,
-                "overwrite", fmt)
+                "overwrite", fmt, files)
     rows = int(obs.get.get("rows", 0))
+    replace_with(spark, staging, path, previous)
+    return rows
+
+
+def replace_with(spark: SparkSession, staging: str, path: str, previous: str) -> None:
+    """Moves ``staging`` into place at ``path``; the old table is moved to
+    ``previous`` first and deleted only once the new one is in place."""
     had_previous = path_exists(spark, path)
     if had_previous:
         _rename(spark, path, previous)
@@ -80,7 +93,6 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (),
         raise
     if had_previous:
         _delete(spark, previous)
-    return rows
 
 
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
