@@ -535,3 +535,64 @@ def clean_reference_tables(spark: SparkSession, source_dir: str,
     records = silver.clean_reference_tables(
         {n: (lambda n=n: raw.table(n)) for n in silver.REFERENCE_TABLES}, store)
     return spark.createDataFrame(records, "table_name string, rows bigint, status string")
+
+
+# Reference SQL (DuckDB, over the raw tables by name) of the jobs that land,
+# rebuild, register or store layers: what they report.
+
+def _counts_sql(rows: list[tuple[str, str]], head: str) -> str:
+    return "\nUNION ALL\n".join(f"SELECT {head.format(name=n)}, count(*) AS rows FROM ({sql}) AS t"
+                                for n, sql in rows)
+
+
+LAND_BRONZE_SOURCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{'postgres' if n in schemas.DATABASE_TABLES else 'csv'}' AS source, "
+    f"'{n}' AS dataset, count(*) AS rows, 'SUCCESS' AS status FROM {n}"
+    for n in schemas.ALL_SOURCES)
+
+LOAD_SUMMARY_SQL = f"""
+SELECT source, count(*) AS datasets, count(*) FILTER (WHERE status = 'SUCCESS') AS successes,
+       CAST(sum(rows) AS BIGINT) AS rows
+FROM ({LAND_BRONZE_SOURCES_SQL}) AS r GROUP BY source ORDER BY source"""
+
+CLEAN_REFERENCE_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, count(*) AS rows, 'SUCCESS' AS status FROM {n}"
+    for n in silver.REFERENCE_TABLES)
+
+MIRROR_BRONZE_TO_OBJECT_STORE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS dataset, count(*) AS rows FROM {n}" for n in schemas.ALL_SOURCES)
+
+
+def _gold_sql(name: str) -> str:
+    return {"dim_temps": gold.DIM_TEMPS_SQL, "dim_patient": gold.DIM_PATIENT_SQL,
+            "dim_diagnostic": gold.DIM_DIAGNOSTIC_SQL,
+            "dim_professionnel": gold.DIM_PROFESSIONNEL_SQL,
+            "dim_etablissement": gold.DIM_ETABLISSEMENT_SQL,
+            "fait_consultation": gold.FAIT_CONSULTATION_SQL,
+            "fait_hospitalisation": gold.STAYS_FROM_EPISODES_SQL,
+            "stays_from_admissions": gold.STAYS_FROM_ADMISSIONS_SQL,
+            "fait_deces": gold.FAIT_DECES_SQL,
+            "fait_satisfaction": gold.FAIT_SATISFACTION_SQL}[name]
+
+
+REBUILD_STAR_SCHEMA_END_TO_END_SQL = _counts_sql(
+    [(n, _gold_sql(n)) for n in layers.GOLD_TABLES + ("stays_from_admissions",)],
+    "'{name}' AS table_name")
+
+
+def _partitions_sql(name: str) -> str:
+    parts = layers.PARTITIONS.get(name, [])
+    if not parts:
+        return "0"
+    return f"(SELECT count(*) FROM (SELECT DISTINCT {', '.join(parts)} FROM ({_gold_sql(name)}) AS p) AS q)"
+
+
+REGISTER_GOLD_CATALOG_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, {_partitions_sql(n)} AS partitions, "
+    f"(SELECT count(*) FROM ({_gold_sql(n)}) AS c) AS rows" for n in layers.GOLD_TABLES)
+
+WRITE_BUCKETED_FACTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, '{c}' AS bucket_column, {b} AS buckets, count(*) AS rows "
+    f"FROM ({_gold_sql(n)}) AS t" for n, c, b in layers.BUCKETS)
+
+COMPACT_FACT_TABLE_SQL = gold.FAIT_CONSULTATION_SQL

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from carelake.functions.columns import (band, first_matching_date, person_token, prefix,
                                         salted_sha256, upper_trim)
 from carelake.operators.relational import keep_smallest_per_key, smallest_lookup
+from carelake.functions.sqltext import iso_sql, mdy_sql, smallest_per_key_sql, with_views
 from carelake.plans import silver
 
 RAW_IDENTIFIERS = ("Nom", "Prenom", "Tel", "EMail", "Num_Secu")
@@ -172,3 +173,14 @@ def link_deaths_to_patients(patient: DataFrame, deces: DataFrame, salt: str,
         "date_deces", "age_deces").where(F.col("person_token").isNotNull())
     return patients.join(tokens, "person_token", "inner").select(
         "id_patient", "person_token", "date_deces", "age_deces")
+
+
+# Reference SQL (DuckDB, over the raw tables by name).
+
+PARSE_BIRTH_DATES_MIXED_FORMATS_SQL = with_views(f"""
+SELECT id_patient, coalesce({mdy_sql('raw_Date')}, {iso_sql('raw_Date')}) AS date_naissance,
+       CASE WHEN {mdy_sql('raw_Date')} IS NOT NULL THEN 'M/d/yyyy'
+            WHEN {iso_sql('raw_Date')} IS NOT NULL THEN 'yyyy-MM-dd' END AS format_utilise
+FROM kept""", kept=smallest_per_key_sql(
+    silver.patients_projection_sql(", Date AS raw_Date"), ["id_patient"],
+    silver.PATIENT_COLUMNS + ["raw_Date"]))

@@ -226,3 +226,179 @@ def typed_load(df: DataFrame, declared: Mapping[str, str], strict: bool = True,
     casts = {"int": "int", "decimal": "decimal(5,2)", "date": "date"}
     return df.select(*[F.trim(F.col(c)).cast(casts[declared[c]]).alias(c) if c in declared
                        else F.col(c) for c in df.columns])
+
+
+# Reference SQL (DuckDB, over the raw tables by name) stating what each audit
+# returns.
+
+def _gold_sql() -> dict[str, str]:
+    from carelake.plans import gold
+    return {"dim_temps": gold.DIM_TEMPS_SQL, "dim_patient": gold.DIM_PATIENT_SQL,
+            "dim_diagnostic": gold.DIM_DIAGNOSTIC_SQL,
+            "dim_professionnel": gold.DIM_PROFESSIONNEL_SQL,
+            "dim_etablissement": gold.DIM_ETABLISSEMENT_SQL,
+            "dim_mutuelle": gold.DIM_MUTUELLE_SQL,
+            "fait_consultation": gold.FAIT_CONSULTATION_SQL,
+            "fait_hospitalisation": gold.STAYS_FROM_EPISODES_SQL,
+            "stays_from_admissions": gold.STAYS_FROM_ADMISSIONS_SQL,
+            "fait_deces": gold.FAIT_DECES_SQL, "fait_satisfaction": gold.FAIT_SATISFACTION_SQL}
+
+
+def _table_profile_sql() -> str:
+    from carelake.sources import schemas
+    parts = []
+    for table, schema in schemas.ALL_SOURCES.items():
+        for i, f in enumerate(schema.fields):
+            parts.append(f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, "
+                         f"{i + 1} AS ordinal, '{f.dataType.simpleString()}' AS data_type, "
+                         f"count(*) AS table_rows, count(*) - count(\"{f.name}\") AS nulls "
+                         f"FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+TABLE_PROFILE_SQL = _table_profile_sql()
+
+_GOLD_COLUMNS = {"dim_temps": 9, "dim_patient": 10, "dim_diagnostic": 3, "dim_professionnel": 5,
+                 "dim_etablissement": 12, "fait_consultation": 13, "fait_hospitalisation": 11,
+                 "fait_deces": 15, "fait_satisfaction": 16}
+
+
+def _layer_inventory_sql() -> str:
+    g = _gold_sql()
+    return "\nUNION ALL\n".join(
+        f"SELECT '{n}' AS table_name, '{'dimension' if n.startswith('dim_') else 'fact'}' AS kind, "
+        f"count(*) AS rows, {c} AS columns FROM ({g[n]}) AS t"
+        for n, c in _GOLD_COLUMNS.items())
+
+
+LAYER_INVENTORY_SQL = _layer_inventory_sql()
+
+
+def _fact_coverage_sql() -> str:
+    g = _gold_sql()
+    names = ["fait_consultation", "fait_hospitalisation", "stays_from_admissions", "fait_deces",
+             "fait_satisfaction"]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{n}' AS table_name, count(*) AS rows, min(annee) AS annee_min, "
+        f"max(annee) AS annee_max FROM ({g[n]}) AS t" for n in names)
+
+
+FACT_COVERAGE_SQL = _fact_coverage_sql()
+
+_INTEGRITY_CHECKS = [
+    ("fait_consultation", "id_patient", "dim_patient", "id_patient"),
+    ("fait_consultation", "id_prof", "dim_professionnel", "id_prof"),
+    ("fait_consultation", "code_diag", "dim_diagnostic", "code_diag"),
+    ("fait_consultation", "id_temps", "dim_temps", "id_temps"),
+    ("fait_consultation", "id_mutuelle", "dim_mutuelle", "id_mut"),
+    ("fait_hospitalisation", "id_patient", "dim_patient", "id_patient"),
+    ("fait_hospitalisation", "code_diag", "dim_diagnostic", "code_diag"),
+    ("fait_deces", "id_temps", "dim_temps", "id_temps"),
+    ("fait_satisfaction", "finess", "dim_etablissement", "finess"),
+]
+
+
+def _referential_integrity_sql() -> str:
+    g = _gold_sql()
+    return "\nUNION ALL\n".join(
+        f"SELECT '{fact}' AS fact, '{col}' AS column_name, count(*) AS rows, "
+        f"count(*) FILTER (WHERE f.{col} IS NULL) AS null_keys, "
+        f"count(*) FILTER (WHERE f.{col} IS NOT NULL AND d.k IS NULL) AS orphans "
+        f"FROM ({g[fact]}) AS f LEFT JOIN (SELECT DISTINCT {dcol} AS k FROM ({g[dim]}) AS x "
+        f"WHERE {dcol} IS NOT NULL) AS d ON f.{col} = d.k"
+        for fact, col, dim, dcol in _INTEGRITY_CHECKS)
+
+
+REFERENTIAL_INTEGRITY_SQL = _referential_integrity_sql()
+
+
+def _rule_pass_rates_sql() -> str:
+    from carelake.functions.sqltext import decimal_rounding, iso_sql
+    g = _gold_sql()
+    return decimal_rounding(f"""
+SELECT rule, checked, passed, CASE WHEN checked > 0 THEN round(passed * 100.0 / checked, 2) END
+       AS pass_rate
+FROM (
+  SELECT 1 AS o, 'visit_after_birth' AS rule, count(*) AS checked,
+         count(*) FILTER (WHERE f.date_consultation > p.date_naissance) AS passed
+  FROM ({g['fait_consultation']}) AS f JOIN ({g['dim_patient']}) AS p ON f.id_patient = p.id_patient
+  WHERE p.date_naissance IS NOT NULL
+  UNION ALL
+  SELECT 2, 'death_age_0_120', count(*),
+         count(*) FILTER (WHERE year(d) - year(b) BETWEEN 0 AND 120)
+  FROM (SELECT {iso_sql('date_naissance')} AS b, {iso_sql('date_deces')} AS d FROM deces) AS x
+  WHERE year(d) = 2019 AND b IS NOT NULL
+  UNION ALL
+  SELECT 3, 'valid_diagnosis_code', count(*), count(d.code_diag)
+  FROM ({g['fait_consultation']}) AS f
+  LEFT JOIN (SELECT DISTINCT code_diag FROM ({g['dim_diagnostic']}) AS x) AS d
+    ON f.code_diag = d.code_diag
+) AS r ORDER BY o""")
+
+
+RULE_PASS_RATES_SQL = _rule_pass_rates_sql()
+
+
+def _cleaning_report_sql() -> str:
+    from carelake.functions.sqltext import decimal_rounding, mdy_sql
+    from carelake.plans import silver as s
+
+    def completeness(sql: str, cols: list[str]) -> str:
+        cells = " + ".join(f"count({c})" for c in cols)
+        return (f"(SELECT CASE WHEN count(*) > 0 THEN round(({cells}) * 100.0 / "
+                f"(count(*) * {len(cols)}), 2) END FROM ({sql}) AS o)")
+
+    deaths_cols = ["nom_hash", "prenom_hash", "acte_deces_hash", "sexe", "date_naissance",
+                   "date_deces", "age_deces", "code_lieu_naissance", "lieu_naissance",
+                   "pays_naissance", "code_lieu_deces", "annee_deces", "mois_deces"]
+    rows = [
+        ("patient", "SELECT count(*) FROM patient", "SELECT count(*) FROM patient",
+         s.CLEAN_PATIENTS_SQL, s.PATIENT_COLUMNS),
+        ("consultation", "SELECT count(*) FROM consultation",
+         f"SELECT count(*) FROM consultation WHERE year({mdy_sql('Date')}) BETWEEN 2013 AND 2025",
+         s.CLEAN_CONSULTATIONS_SQL, s.CONSULTATION_COLUMNS),
+        ("etablissement", "SELECT count(*) FROM etablissement",
+         "SELECT count(*) FROM etablissement WHERE trim(finess_site, ' ') IS NOT NULL "
+         "OR trim(siret_site, ' ') IS NOT NULL", s.CLEAN_FACILITIES_SQL, s.FACILITY_COLUMNS),
+        ("satisfaction", "SELECT count(*) FROM satisfaction",
+         f"SELECT count(*) FROM ({s.SATISFACTION_TYPED_SQL}) AS t WHERE score_global IS NOT NULL",
+         s.CLEAN_SATISFACTION_SQL, s.SATISFACTION_COLUMNS),
+        ("deces", "SELECT count(*) FROM deces", f"SELECT count(*) FROM ({s.CLEAN_DEATHS_SQL}) AS t",
+         s.CLEAN_DEATHS_SQL, deaths_cols),
+    ]
+    parts = []
+    for name, n_in, n_valid, out, cols in rows:
+        parts.append(
+            f"SELECT '{name}' AS dataset, ({n_in}) AS rows_in, ({n_in}) - ({n_valid}) AS rejected, "
+            f"({n_valid}) - (SELECT count(*) FROM ({out}) AS o) AS duplicates_removed, "
+            f"(SELECT count(*) FROM ({out}) AS o) AS rows_out, {completeness(out, cols)} "
+            f"AS completeness")
+    return decimal_rounding("\nUNION ALL\n".join(parts))
+
+
+CLEANING_REPORT_SQL = _cleaning_report_sql()
+
+
+def _validate_typed_sources_sql() -> str:
+    from carelake.functions.sqltext import iso_sql
+
+    def misfit(dataset: str, col: str, fits: str) -> str:
+        bad = f"\"{col}\" IS NOT NULL AND NOT coalesce({fits}, false)"
+        return (f"SELECT '{dataset}' AS dataset, '{col}' AS column_name, "
+                f"count(*) FILTER (WHERE {bad}) AS bad_values, "
+                f"min(\"{col}\") FILTER (WHERE {bad}) AS example FROM {dataset}")
+
+    def t(c):
+        return f"trim(\"{c}\", ' ')"
+
+    parts = [misfit("satisfaction", c, f"regexp_full_match({t(c)}, '[+-]?[0-9]+') AND "
+                                       f"TRY_CAST({t(c)} AS INTEGER) IS NOT NULL")
+             for c in SURVEY_INTEGER_COLUMNS]
+    parts += [misfit("satisfaction", c, f"regexp_full_match({t(c)}, "
+                                        f"'[+-]?[0-9]{{1,3}}(\\.[0-9]{{1,2}})?')")
+              for c in SURVEY_DECIMAL_COLUMNS]
+    parts += [misfit("deces", c, f"{iso_sql(t(c))} IS NOT NULL") for c in DEATH_DATE_COLUMNS]
+    return "SELECT * FROM (" + "\nUNION ALL\n".join(parts) + ") AS m WHERE bad_values > 0"
+
+
+VALIDATE_TYPED_SOURCES_SQL = _validate_typed_sources_sql()

@@ -226,21 +226,27 @@ def clean_reference_tables(tables: Mapping[str, Callable[[], DataFrame]],
 # cleaner returns; the tests compare the Spark jobs with it.
 
 
-_PATIENT_COLUMNS = ["id_patient", "nom_hash", "prenom_hash", "sexe", "age", "date_naissance",
+PATIENT_COLUMNS = ["id_patient", "nom_hash", "prenom_hash", "sexe", "age", "date_naissance",
                     "ville", "code_postal", "pays", "poids_kg", "taille_cm", "groupe_sanguin",
                     "telephone_hash", "email_hash", "num_secu_hash"]
 
-CLEAN_PATIENTS_SQL = smallest_per_key_sql(f"""
+def patients_projection_sql(extra: str = "") -> str:
+    """The patient cleaner's projection in SQL, with ``extra`` select items."""
+    return f"""
 SELECT Id_patient AS id_patient, sha256(Nom) AS nom_hash, sha256(Prenom) AS prenom_hash,
        Sexe AS sexe, TRY_CAST(trunc({decimal_sql('Age')}) AS INTEGER) AS age,
        {mdy_sql('Date')} AS date_naissance, {upper_trim_sql('Ville')} AS ville,
        Code_postal AS code_postal, {upper_trim_sql('Pays')} AS pays,
        {decimal_sql('Poid')} AS poids_kg, {decimal_sql('Taille')} AS taille_cm,
        {upper_trim_sql('Groupe_sanguin')} AS groupe_sanguin, sha256(Tel) AS telephone_hash,
-       sha256(EMail) AS email_hash, sha256(Num_Secu) AS num_secu_hash
-FROM patient""", ["id_patient"], _PATIENT_COLUMNS)
+       sha256(EMail) AS email_hash, sha256(Num_Secu) AS num_secu_hash{extra}
+FROM patient"""
 
-_CONSULTATION_COLUMNS = ["id_consultation", "id_patient", "id_diagnostic", "id_professionnel",
+
+CLEAN_PATIENTS_SQL = smallest_per_key_sql(patients_projection_sql(), ["id_patient"],
+                                          PATIENT_COLUMNS)
+
+CONSULTATION_COLUMNS = ["id_consultation", "id_patient", "id_diagnostic", "id_professionnel",
                          "id_mutuelle", "date_consultation", "annee", "mois", "jour",
                          "heure_debut", "heure_fin", "motif"]
 
@@ -251,7 +257,7 @@ SELECT Num_consultation AS id_consultation, Id_patient AS id_patient,
        CAST(month(d) AS INTEGER) AS mois, CAST(day(d) AS INTEGER) AS jour,
        Heure_debut AS heure_debut, Heure_fin AS heure_fin, {trim_sql('Motif')} AS motif
 FROM (SELECT *, {mdy_sql('Date')} AS d FROM consultation) AS c
-WHERE year(d) BETWEEN 2013 AND 2025""", ["id_consultation"], _CONSULTATION_COLUMNS)
+WHERE year(d) BETWEEN 2013 AND 2025""", ["id_consultation"], CONSULTATION_COLUMNS)
 
 CLEAN_FACILITIES_SQL = smallest_per_key_sql(f"""
 SELECT * FROM (
@@ -266,13 +272,12 @@ SELECT {trim_sql('finess_site')} AS finess_site, {trim_sql('siret_site')} AS sir
 FROM etablissement) AS e WHERE finess_site IS NOT NULL OR siret_site IS NOT NULL""",
     ["finess_site", "siret_site"], FACILITY_COLUMNS)
 
-_SATISFACTION_COLUMNS = ["finess", "finess_geo", "region", "raison_sociale_finess",
+SATISFACTION_COLUMNS = ["finess", "finess_geo", "region", "raison_sociale_finess",
                          "participation", "depot"] + [d for _, d in SCORE_COLUMNS] + [
     "nb_reponses_global", "nb_recommandations", "taux_recommandation", "classement",
     "evolution", "annee"]
 
-CLEAN_SATISFACTION_SQL = smallest_per_key_sql(f"""
-SELECT * FROM (
+SATISFACTION_TYPED_SQL = f"""
 SELECT {trim_sql('finess')} AS finess, {trim_sql('finess_geo')} AS finess_geo,
        {trim_sql('region')} AS region, {trim_sql('rs_finess')} AS raison_sociale_finess,
        {trim_sql('participation')} AS participation, {trim_sql('depot')} AS depot,
@@ -282,7 +287,11 @@ SELECT {trim_sql('finess')} AS finess, {trim_sql('finess_geo')} AS finess_geo,
        {decimal_sql('taux_reco_brut')} AS taux_recommandation,
        {trim_sql('classement')} AS classement, {trim_sql('evolution')} AS evolution,
        2019 AS annee
-FROM satisfaction) AS s WHERE score_global IS NOT NULL""", ["finess"], _SATISFACTION_COLUMNS)
+FROM satisfaction"""
+
+CLEAN_SATISFACTION_SQL = smallest_per_key_sql(
+    f"SELECT * FROM ({SATISFACTION_TYPED_SQL}) AS s WHERE score_global IS NOT NULL",
+    ["finess"], SATISFACTION_COLUMNS)
 
 CLEAN_DEATHS_SQL = f"""
 SELECT * FROM (

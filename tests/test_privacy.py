@@ -3,7 +3,6 @@
 import datetime as dt
 import hashlib
 
-from pyspark.sql import functions as F
 
 from carelake.plans import privacy
 from carelake.sources import schemas
@@ -87,4 +86,3 @@ def test_birth_dates_first_format(spark):
            for r in privacy.parse_birth_dates(df).collect()}
     assert out == {1: (dt.date(1980, 3, 7), "M/d/yyyy"), 2: (dt.date(1980, 7, 3), "yyyy-MM-dd"),
                    3: (None, None)}
-    assert F is not None

@@ -1,6 +1,5 @@
 """Audit reports against counts computed another way."""
 
-from pyspark.sql import functions as F
 
 from carelake.plans import quality, silver
 from carelake.plans.warehouse import Warehouse
@@ -56,4 +55,3 @@ def test_rule_pass_rates_and_inventory(spark, odd_dir):
     totals = {r.kind: r.tables for r in quality.inventory_totals(
         quality.layer_inventory(w.gold_tables())).collect()}
     assert totals == {"dimension": 5, "fact": 4}
-    assert F is not None

@@ -5,7 +5,7 @@ import pytest
 
 from oracle import assert_same, data_dir, duck
 
-from carelake.plans import analytics, gold, jobs, silver
+from carelake.plans import analytics, gold, jobs, privacy, quality, silver
 
 # (job, reference SQL, columns left open by the job's definition)
 CASES = [
@@ -27,9 +27,23 @@ CASES = [
     (jobs.stays_from_admissions, gold.STAYS_FROM_ADMISSIONS_SQL, ()),
     (jobs.fait_deces, gold.FAIT_DECES_SQL, ("id_deces",)),
     (jobs.fait_satisfaction, gold.FAIT_SATISFACTION_SQL, ("id_satisfaction",)),
+    (jobs.parse_birth_dates_mixed_formats, privacy.PARSE_BIRTH_DATES_MIXED_FORMATS_SQL, ()),
 ] + [
-    (getattr(jobs, name[:-4].lower()), getattr(analytics, name), ())
-    for name in sorted(dir(analytics)) if name.endswith("_SQL") and not name.startswith("_")
+    (getattr(jobs, name[:-4].lower()), getattr(module, name), ())
+    for module in (analytics, quality)
+    for name in sorted(dir(module)) if name.endswith("_SQL") and not name.startswith("_")
+]
+
+# Jobs that write layers to a fresh folder and report what they stored.
+WRITING_CASES = [
+    (jobs.land_bronze_sources, jobs.LAND_BRONZE_SOURCES_SQL),
+    (jobs.load_summary, jobs.LOAD_SUMMARY_SQL),
+    (jobs.clean_reference_tables, jobs.CLEAN_REFERENCE_TABLES_SQL),
+    (jobs.mirror_bronze_to_object_store, jobs.MIRROR_BRONZE_TO_OBJECT_STORE_SQL),
+    (jobs.rebuild_star_schema_end_to_end, jobs.REBUILD_STAR_SCHEMA_END_TO_END_SQL),
+    (jobs.register_gold_catalog, jobs.REGISTER_GOLD_CATALOG_SQL),
+    (jobs.write_bucketed_facts, jobs.WRITE_BUCKETED_FACTS_SQL),
+    (jobs.compact_fact_table, jobs.COMPACT_FACT_TABLE_SQL),
 ]
 
 
@@ -42,3 +56,8 @@ def test_sample(spark, job, sql, open_cols):
 @pytest.mark.parametrize("job,sql,open_cols", CASES, ids=[c[0].__name__ for c in CASES])
 def test_odd_rows(spark, odd_dir, job, sql, open_cols):
     assert_same(job(spark, odd_dir), duck(odd_dir), sql, open_cols)
+
+
+@pytest.mark.parametrize("job,sql", WRITING_CASES, ids=[c[0].__name__ for c in WRITING_CASES])
+def test_writing_jobs_on_odd_rows(spark, odd_dir, job, sql):
+    assert_same(job(spark, odd_dir), duck(odd_dir), sql)
