@@ -160,3 +160,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def extract_dimension(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A small dimension derived from a wider table: its distinct value
+    combinations (aggregated map-side before the shuffle)."""
+    return df.select(*columns).distinct()
+
+
+def preview(df: DataFrame, n: int = 20) -> list:
+    """First ``n`` rows, in no particular order, for a quick look."""
+    return df.limit(n).collect()

@@ -301,3 +301,29 @@ def export_tables(tables: Mapping[str, DataFrame], url: str, schema: str = "gold
         out.append((name, source_rows, int(count), "OK" if int(count) == source_rows
                     else "MISMATCH"))
     return out
+
+
+def register_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
+    """Names tables for SQL in this session."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+
+
+def run_sql(spark: SparkSession, text: str, args: Mapping[str, object] | None = None) -> DataFrame:
+    """SQL over registered tables, with named parameters bound as literals."""
+    return spark.sql(text, args=dict(args or {}))
+
+
+def list_tables(spark: SparkSession, database: str | None = None) -> list[str]:
+    return [t.name for t in spark.catalog.listTables(database)]
+
+
+def read_versioned(spark: SparkSession, uri: str, fmt: str | None = None) -> DataFrame:
+    """Latest snapshot of a table written by ``mirror_sources``."""
+    return spark.read.format(fmt or versioned_format(spark)).load(uri)
+
+
+def describe(df: DataFrame, sample: int = 5) -> dict:
+    """Row count, column count, schema and a few rows of a table."""
+    return {"rows": df.count(), "columns": len(df.columns), "schema": df.schema.simpleString(),
+            "sample": [r.asDict() for r in df.limit(sample).collect()]}

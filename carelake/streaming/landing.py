@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators.relational import keep_smallest_per_key
 from carelake.plans import silver
+from carelake.session import shared_dir
 from carelake.sources.schemas import CONSULTATION
 from carelake.sources.sinks import path_exists, read_table
 
@@ -33,6 +34,7 @@ def id_bucket(buckets: int = ID_BUCKETS) -> F.Column:
 def merge_cleaned_batch(spark: SparkSession, batch: DataFrame, table_path: str,
                         buckets: int = ID_BUCKETS) -> None:
     """Cleans one batch of raw visits and stores the copies that matter."""
+    shared_dir(spark)
     candidates = silver.clean_consultations(batch).select(*CLEAN_COLUMNS, id_bucket(buckets))
     candidates = candidates.checkpoint(eager=True)
     if path_exists(spark, table_path):
