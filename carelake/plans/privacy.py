@@ -133,8 +133,11 @@ def generalize_until_k_anonymous(release: DataFrame, departements: DataFrame,
     """Lowest generalisation level at which every (age group, sex, location)
     group holds at least k rows; at the top level, rows of groups still
     smaller than k are withheld."""
+    # A department number listed twice takes the region of its smallest row.
     regions = smallest_lookup(departements.select(
-        F.col("num_departement").alias("_num"), "libelle_region"), "_num", ["libelle_region"])
+        F.col("num_departement").alias("_num"), "libelle_departement", "libelle_region",
+        "abv_region"), "_num", ["libelle_departement", "libelle_region", "abv_region"]).select(
+        "_num", "libelle_region")
     base = release.join(F.broadcast(regions.withColumnRenamed("libelle_region", "_region")),
                         F.col("departement_residence") == F.col("_num"), "left").drop("_num")
     levels = _levels()

@@ -57,7 +57,8 @@ def current_visits(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def land_consultation_stream(spark: SparkSession, input_dir: str, table_path: str,
-                             checkpoint_dir: str, max_files_per_trigger: int | None = None):
+                             checkpoint_dir: str, max_files_per_trigger: int | None = None,
+                             buckets: int = ID_BUCKETS):
     """Processes every file available in ``input_dir`` and returns when done.
 
     Run it again after more files arrive (or after a stop): the checkpoint
@@ -68,7 +69,7 @@ def land_consultation_stream(spark: SparkSession, input_dir: str, table_path: st
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (reader.load(input_dir).writeStream
-             .foreachBatch(lambda df, _: merge_cleaned_batch(spark, df, table_path))
+             .foreachBatch(lambda df, _: merge_cleaned_batch(spark, df, table_path, buckets))
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()

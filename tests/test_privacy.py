@@ -86,3 +86,15 @@ def test_birth_dates_first_format(spark):
            for r in privacy.parse_birth_dates(df).collect()}
     assert out == {1: (dt.date(1980, 3, 7), "M/d/yyyy"), 2: (dt.date(1980, 7, 3), "yyyy-MM-dd"),
                    3: (None, None)}
+
+
+def test_generalize_uses_region_of_smallest_department_row(spark):
+    rows = [(f"a{i}", "18-29", "F", "75", "adherent") for i in range(3)]
+    # The smaller row of the repeated number names the larger region.
+    deps = spark.createDataFrame([("75", "Aaa", "Zone Z", "ZZ"), ("75", "Bbb", "Zone A", "AA")],
+                                 schemas.DEPARTEMENTS)
+    out = privacy.generalize_until_k_anonymous(_release(spark, rows), deps, 3).collect()
+    assert {r.niveau for r in out} == {0}
+    out = privacy.generalize_until_k_anonymous(
+        _release(spark, rows + [("b", "18-29", "F", "76", "adherent")]), deps, 2).collect()
+    assert {(r.niveau, r.localisation) for r in out} == {(3, "Zone Z")}
