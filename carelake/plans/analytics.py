@@ -67,10 +67,12 @@ def _distinct_patients() -> F.Column:
 
 
 def count_visits(fait_consultation: DataFrame) -> DataFrame:
+    """Total number of visits in the visit fact (0 when empty)."""
     return fait_consultation.agg(F.count(F.lit(1)).alias("total_consultations"))
 
 
 def visits_by_year(fait_consultation: DataFrame) -> DataFrame:
+    """Visits, distinct patients and distinct practitioners per visit year."""
     return (fait_consultation.groupBy("annee")
             .agg(F.count(F.lit(1)).alias("nb_consultations"),
                  _distinct_patients().alias("patients_uniques"),
@@ -80,6 +82,7 @@ def visits_by_year(fait_consultation: DataFrame) -> DataFrame:
 
 def top_diagnoses(fait_consultation: DataFrame, dim_diagnostic: DataFrame,
                   k: int = 10) -> DataFrame:
+    """The k diagnosis codes with most visits, with label, category and distinct patients."""
     per_code = (fait_consultation.where(F.col("code_diag").isNotNull())
                 .groupBy("code_diag")
                 .agg(F.count(F.lit(1)).alias("nb_consultations"),
@@ -105,6 +108,7 @@ def _visits_with_specialty(fait_consultation: DataFrame,
 
 def visits_by_specialty_share(fait_consultation: DataFrame, dim_professionnel: DataFrame,
                               k: int = 15) -> DataFrame:
+    """Visits, patients and share of visits per practitioner specialty; top k."""
     joined = _visits_with_specialty(fait_consultation, dim_professionnel).where(
         F.col("nom_specialite").isNotNull())
     agg = joined.groupBy("nom_specialite").agg(
@@ -116,6 +120,7 @@ def visits_by_specialty_share(fait_consultation: DataFrame, dim_professionnel: D
 
 def top_specialties(fait_consultation: DataFrame, dim_professionnel: DataFrame,
                     k: int = 10) -> DataFrame:
+    """The k specialties with most visits, with distinct patients."""
     joined = _visits_with_specialty(fait_consultation, dim_professionnel).where(
         F.col("nom_specialite").isNotNull())
     agg = joined.groupBy(F.col("nom_specialite").alias("specialite")).agg(
@@ -126,6 +131,7 @@ def top_specialties(fait_consultation: DataFrame, dim_professionnel: DataFrame,
 
 def monthly_visits_with_names(fait_consultation: DataFrame, dim_temps: DataFrame,
                               year: int = 2019) -> DataFrame:
+    """Visits and patients per month of one calendar year, with the month name."""
     cal = _calendar(dim_temps, F.col("annee").alias("cal_annee"),
                     F.col("mois").alias("cal_mois"), "nom_mois").where(F.col("cal_annee") == year)
     visits = fait_consultation.where(F.col("annee") == year).select("id_temps", "id_patient")
@@ -139,11 +145,13 @@ def monthly_visits_with_names(fait_consultation: DataFrame, dim_temps: DataFrame
 
 def monthly_visits(fait_consultation: DataFrame, dim_temps: DataFrame,
                    year: int = 2019) -> DataFrame:
+    """Visits and patients per month number of one calendar year."""
     return monthly_visits_with_names(fait_consultation, dim_temps, year).select(
         "mois", "nb_consultations", "patients_uniques").orderBy("mois")
 
 
 def visits_by_calendar_year(fait_consultation: DataFrame, dim_temps: DataFrame) -> DataFrame:
+    """Visits and patients per calendar year, through the calendar dimension."""
     cal = _calendar(dim_temps, F.col("annee").alias("cal_annee"))
     return (fait_consultation.select("id_temps", "id_patient").join(cal, "id_temps", "inner")
             .groupBy(F.col("cal_annee").alias("annee"))
@@ -153,6 +161,7 @@ def visits_by_calendar_year(fait_consultation: DataFrame, dim_temps: DataFrame)
 
 
 def stay_stats_by_year(stays: DataFrame) -> DataFrame:
+    """Episode stays per admission year: count, mean, shortest and longest length, patients."""
     return (stays.groupBy("annee")
             .agg(F.count(F.lit(1)).alias("nb_hospitalisations"),
                  round_half_up(F.avg("duree_sejour_jours"), 2).alias("duree_moyenne_jours"),
@@ -163,6 +172,7 @@ def stay_stats_by_year(stays: DataFrame) -> DataFrame:
 
 
 def deaths_by_age_band(fait_deces: DataFrame) -> DataFrame:
+    """Deaths per age band with mean age and share of all deaths, youngest band first."""
     banded = fait_deces.select(
         band("age_deces", DEATH_AGE_BOUNDS, DEATH_AGE_LABELS).alias("tranche_age"),
         band_rank("age_deces", DEATH_AGE_BOUNDS).alias("_rank"), "age_deces")
@@ -180,6 +190,7 @@ def _satisfaction_with_facility(fait_satisfaction: DataFrame,
 
 def satisfaction_by_region(fait_satisfaction: DataFrame,
                            dim_etablissement: DataFrame) -> DataFrame:
+    """Surveyed facilities and unweighted mean scores per region, best first."""
     joined = _satisfaction_with_facility(fait_satisfaction, dim_etablissement,
                                          "libelle_region").where(
         F.col("libelle_region").isNotNull())
@@ -207,6 +218,9 @@ def visits_by_quarter_sex_category(fait_consultation: DataFrame, dim_temps: Data
                                    dim_patient: DataFrame, dim_diagnostic: DataFrame,
                                    first_year: int = 2018, last_year: int = 2020,
                                    threshold: int = 100, k: int = 20) -> DataFrame:
+    """Star query: visits and patients by year, quarter, sex and diagnosis category over a year
+    range; large groups only, first k.
+    """
     counts = _quarter_patient_code_counts(fait_consultation, dim_temps, first_year, last_year)
     joined = (counts.join(dim_patient.select("id_patient", "sexe"), "id_patient", "inner")
               .join(dim_diagnostic.select("code_diag", "categorie"), "code_diag", "inner"))
@@ -224,6 +238,9 @@ def top_quarter_sex_label(fait_consultation: DataFrame, dim_temps: DataFrame,
                           dim_patient: DataFrame, dim_diagnostic: DataFrame,
                           first_year: int = 2018, last_year: int = 2020,
                           threshold: int = 50, k: int = 20) -> DataFrame:
+    """Star query: the k largest groups of visits by year, quarter, sex and diagnosis label
+    over a year range.
+    """
     counts = _quarter_patient_code_counts(fait_consultation, dim_temps, first_year, last_year)
     joined = (counts.join(dim_patient.select("id_patient", "sexe"), "id_patient", "inner")
               .join(dim_diagnostic.select("code_diag", "libelle"), "code_diag", "inner"))
@@ -237,6 +254,9 @@ def top_quarter_sex_label(fait_consultation: DataFrame, dim_temps: DataFrame,
 
 def stays_by_category(stays: DataFrame, dim_diagnostic: DataFrame, threshold: int = 100,
                       k: int = 10) -> DataFrame:
+    """Episode stays per diagnosis category: count, mean length, patients; frequent categories,
+    top k.
+    """
     joined = stays.join(dim_diagnostic.select("code_diag", "categorie"), "code_diag", "inner")
     agg = (joined.groupBy("categorie")
            .agg(F.count(F.lit(1)).alias("nb_hospitalisations"),
@@ -248,6 +268,7 @@ def stays_by_category(stays: DataFrame, dim_diagnostic: DataFrame, threshold: in
 
 def stay_length_by_diagnosis(stays: DataFrame, dim_diagnostic: DataFrame,
                              threshold: int = 100, k: int = 20) -> DataFrame:
+    """Episode stay length statistics per category and label; frequent groups, top k."""
     joined = stays.join(dim_diagnostic.select("code_diag", "categorie", "libelle"),
                         "code_diag", "inner")
     agg = (joined.groupBy("categorie", "libelle")
@@ -262,12 +283,14 @@ def stay_length_by_diagnosis(stays: DataFrame, dim_diagnostic: DataFrame,
 
 
 def stay_length_distribution(stays: DataFrame) -> DataFrame:
+    """Episode stays per exact length in days."""
     return (stays.groupBy("duree_sejour_jours")
             .agg(F.count(F.lit(1)).alias("nb_hospitalisations"))
             .orderBy("duree_sejour_jours"))
 
 
 def admission_stay_summary(stays: DataFrame) -> DataFrame:
+    """One-row summary of admission-record stays."""
     return stays.agg(
         F.count(F.lit(1)).alias("total_hospitalisations"),
         _distinct_patients().alias("patients_uniques"),
@@ -280,6 +303,7 @@ def admission_stay_summary(stays: DataFrame) -> DataFrame:
 
 
 def admission_stays_by_year(stays: DataFrame) -> DataFrame:
+    """Admission-record stays and unrounded mean length per admission year."""
     return (stays.groupBy("annee")
             .agg(F.count(F.lit(1)).alias("nb_hospitalisations"),
                  F.avg("duree_sejour_jours").alias("duree_moyenne"))
@@ -292,6 +316,7 @@ STAY_BAND_REST = "7+ jours"
 
 
 def stay_length_bands(stays: DataFrame) -> DataFrame:
+    """Admission-record stays per length band (same day, one day, two to seven, longer)."""
     length = F.col("duree_sejour_jours")
     label = None
     for name, lo, hi in STAY_BANDS:
@@ -304,6 +329,7 @@ def stay_length_bands(stays: DataFrame) -> DataFrame:
 
 
 def satisfaction_summary(fait_satisfaction: DataFrame) -> DataFrame:
+    """One-row summary of the satisfaction fact."""
     return fait_satisfaction.agg(
         F.count(F.lit(1)).alias("total_evaluations"),
         F.avg("score_global").alias("score_global_moyen"),
@@ -313,6 +339,7 @@ def satisfaction_summary(fait_satisfaction: DataFrame) -> DataFrame:
 
 def specialty_share_by_year(fait_consultation: DataFrame, dim_professionnel: DataFrame,
                             dim_temps: DataFrame) -> DataFrame:
+    """Visits and patients per specialty and year, with the specialty's share of the year."""
     cal = _calendar(dim_temps, F.col("annee").alias("cal_annee"))
     pairs = (fait_consultation.where(F.col("id_prof").isNotNull())
              .select("id_temps", "id_prof", "id_patient")
@@ -330,6 +357,7 @@ def specialty_share_by_year(fait_consultation: DataFrame, dim_professionnel: Dat
 
 
 def deaths_by_month(fait_deces: DataFrame, dim_temps: DataFrame) -> DataFrame:
+    """Deaths and mean age at death per month of death."""
     cal = _calendar(dim_temps, F.col("mois").alias("cal_mois"), "nom_mois")
     return (fait_deces.select("id_temps", "age_deces").join(cal, "id_temps", "inner")
             .groupBy(F.col("cal_mois").alias("mois"), "nom_mois")
@@ -339,6 +367,7 @@ def deaths_by_month(fait_deces: DataFrame, dim_temps: DataFrame) -> DataFrame:
 
 
 def deaths_by_month_age_band(fait_deces: DataFrame, dim_temps: DataFrame) -> DataFrame:
+    """Deaths and mean age at death per month and age band."""
     cal = _calendar(dim_temps, F.col("mois").alias("cal_mois"), "nom_mois")
     banded = fait_deces.select(
         "id_temps", "age_deces",
@@ -352,6 +381,7 @@ def deaths_by_month_age_band(fait_deces: DataFrame, dim_temps: DataFrame) -> Dat
 
 def satisfaction_by_facility(fait_satisfaction: DataFrame, dim_etablissement: DataFrame,
                              threshold: int = 5) -> DataFrame:
+    """Mean global score and evaluations per facility name; names above a threshold."""
     joined = _satisfaction_with_facility(fait_satisfaction, dim_etablissement, "nom")
     return (joined.groupBy("nom")
             .agg(F.avg("score_global").alias("satisfaction_moy"),
@@ -362,6 +392,7 @@ def satisfaction_by_facility(fait_satisfaction: DataFrame, dim_etablissement: Da
 
 def satisfaction_by_department(fait_satisfaction: DataFrame,
                                dim_etablissement: DataFrame) -> DataFrame:
+    """Mean scores, recommendation rate and respondents per facility department."""
     joined = _satisfaction_with_facility(fait_satisfaction, dim_etablissement,
                                          "libelle_departement").where(
         F.col("libelle_departement").isNotNull())
@@ -420,6 +451,7 @@ def _visits_per_patient_counts(fait_consultation: DataFrame) -> DataFrame:
 
 
 def visits_by_sex_age_band(fait_consultation: DataFrame, dim_patient: DataFrame) -> DataFrame:
+    """Visits by patient sex and age band of the stored age (NULL ages in the last band)."""
     joined = _visits_per_patient_counts(fait_consultation).join(
         _with_visit_age_band(dim_patient.select("id_patient", "sexe", "age")), "id_patient",
         "inner")
@@ -429,6 +461,7 @@ def visits_by_sex_age_band(fait_consultation: DataFrame, dim_patient: DataFrame)
 
 
 def visits_per_patient(fait_consultation: DataFrame, dim_patient: DataFrame) -> DataFrame:
+    """Patients, visits and visits per patient by sex and age band."""
     joined = _visits_per_patient_counts(fait_consultation).join(
         _with_visit_age_band(dim_patient.select("id_patient", "sexe", "age")), "id_patient",
         "inner")
@@ -441,6 +474,7 @@ def visits_per_patient(fait_consultation: DataFrame, dim_patient: DataFrame) ->
 
 
 def activity_rate(dim_patient: DataFrame, fait_consultation: DataFrame) -> DataFrame:
+    """Share of registered patients with at least one visit, by sex and age band."""
     active = (fait_consultation.where(F.col("id_patient").isNotNull())
               .select("id_patient").distinct().withColumn("_active", F.lit(1)))
     registered = _with_visit_age_band(dim_patient.select("id_patient", "sexe", "age"))
@@ -452,6 +486,7 @@ def activity_rate(dim_patient: DataFrame, fait_consultation: DataFrame) -> DataF
 
 
 def headline_kpis(fait_consultation: DataFrame) -> DataFrame:
+    """Visits, distinct patients and mean visit duration in minutes."""
     return fait_consultation.agg(
         F.count(F.lit(1)).alias("total_consultations"),
         _distinct_patients().alias("patients_uniques"),
@@ -459,6 +494,7 @@ def headline_kpis(fait_consultation: DataFrame) -> DataFrame:
 
 
 def top_patient_cities(patient: DataFrame, k: int = 10) -> DataFrame:
+    """The k towns with most raw patient records, town text taken as given."""
     agg = patient.groupBy(F.col("Ville").alias("ville")).agg(
         F.count(F.lit(1)).alias("nb_patients"))
     return top_k(agg, [F.col("nb_patients").desc(), F.col("ville").asc_nulls_first()], k)
@@ -481,6 +517,7 @@ def enrich_visits_with_patient(fait_consultation: DataFrame, dim_patient: DataFr
 
 def monthly_visits_pivot(fait_consultation: DataFrame,
                          years: Sequence[int] = tuple(range(2013, 2026))) -> DataFrame:
+    """Month-by-year matrix of visit counts, twelve rows, one column per year."""
     years = list(years)
     counts = (fait_consultation.where(F.col("annee").isin(years))
               .groupBy("mois").pivot("annee", years).agg(F.count(F.lit(1))))
@@ -491,11 +528,13 @@ def monthly_visits_pivot(fait_consultation: DataFrame,
 
 
 def visit_durations(fait_consultation: DataFrame) -> DataFrame:
+    """Duration in whole minutes of each visit."""
     return fait_consultation.select(
         "id_consultation", minutes_between("heure_debut", "heure_fin").alias("duree_minutes"))
 
 
 def monthly_visit_labels(fait_consultation: DataFrame) -> DataFrame:
+    """Visits and patients per 'YYYY-MM' label."""
     return (fait_consultation.groupBy(month_label("annee", "mois").alias("mois_label"))
             .agg(F.count(F.lit(1)).alias("nb_consultations"),
                  _distinct_patients().alias("patients_uniques"))
@@ -516,6 +555,7 @@ def _visits_per_code(fait_consultation: DataFrame) -> DataFrame:
 
 
 def diagnosis_chapter_labels(fait_consultation: DataFrame, dim_diagnostic: DataFrame) -> DataFrame:
+    """Visits per diagnosis category with a readable chapter label."""
     joined = _visits_per_code(fait_consultation).join(
         dim_diagnostic.select("code_diag", "categorie"), "code_diag", "inner")
     return (joined.groupBy("categorie")
@@ -527,6 +567,7 @@ def diagnosis_chapter_labels(fait_consultation: DataFrame, dim_diagnostic: DataF
 
 def top_diagnosis_labels(fait_consultation: DataFrame, dim_diagnostic: DataFrame,
                          k: int = 10) -> DataFrame:
+    """The k diagnosis labels with most visits and their share of labelled visits."""
     joined = _visits_per_code(fait_consultation).join(
         dim_diagnostic.select("code_diag", "libelle"), "code_diag", "inner").where(
         F.col("libelle").isNotNull())
@@ -538,6 +579,7 @@ def top_diagnosis_labels(fait_consultation: DataFrame, dim_diagnostic: DataFrame
 
 def diagnosis_category_share(fait_consultation: DataFrame, dim_diagnostic: DataFrame,
                              k: int = 10) -> DataFrame:
+    """Visits and share of visits per one-letter category; top k."""
     joined = _visits_per_code(fait_consultation).join(
         dim_diagnostic.select("code_diag", "categorie"), "code_diag", "inner").where(
         F.col("categorie").isNotNull())
@@ -547,6 +589,7 @@ def diagnosis_category_share(fait_consultation: DataFrame, dim_diagnostic: DataF
 
 
 def facilities_by_region(dim_etablissement: DataFrame) -> DataFrame:
+    """Distinct facilities and towns per region of the facility dimension."""
     return (dim_etablissement.where(F.col("libelle_region").isNotNull())
             .groupBy(F.col("libelle_region").alias("region"), "abv_region")
             .agg(F.count_distinct("finess").alias("nb_etablissements"),
@@ -556,6 +599,7 @@ def facilities_by_region(dim_etablissement: DataFrame) -> DataFrame:
 
 
 def visit_summary(fait_consultation: DataFrame) -> DataFrame:
+    """One-row summary of the visit fact: visits, patients, practitioners, year range."""
     return fait_consultation.agg(
         F.count(F.lit(1)).alias("total_consultations"),
         _distinct_patients().alias("patients_uniques"),
@@ -564,6 +608,7 @@ def visit_summary(fait_consultation: DataFrame) -> DataFrame:
 
 
 def death_summary(fait_deces: DataFrame) -> DataFrame:
+    """One-row summary of the death fact: deaths and mean, youngest and oldest age."""
     return fait_deces.agg(
         F.count(F.lit(1)).alias("total_deces"), F.avg("age_deces").alias("age_moyen"),
         F.min("age_deces").alias("age_min"), F.max("age_deces").alias("age_max"))
@@ -1014,12 +1059,14 @@ FROM fait_deces""", "fait_deces")
 
 
 def approx_distinct_patients_by_year(fait_consultation: DataFrame) -> DataFrame:
+    """Exact visits and HyperLogLog estimate of distinct patients per year."""
     from carelake.operators.sketches import approx_distinct
     return (approx_distinct(fait_consultation, ["annee"], "id_patient", "patients_approx")
             .withColumnRenamed("n", "nb_consultations").orderBy("annee"))
 
 
 def approx_stay_length_quantiles(stays: DataFrame) -> DataFrame:
+    """Exact stays and approximate median, 90th and 99th percentile length per year."""
     from carelake.operators.sketches import approx_quantiles
     out = approx_quantiles(stays, ["annee"], "duree_sejour_jours", [0.5, 0.9, 0.99],
                            ["p50", "p90", "p99"])
@@ -1029,6 +1076,7 @@ def approx_stay_length_quantiles(stays: DataFrame) -> DataFrame:
 
 
 def approx_top_diagnoses(fait_consultation: DataFrame, support: float = 0.01) -> DataFrame:
+    """Diagnosis codes holding at least ``support`` of coded visits, with counts."""
     from carelake.operators.sketches import heavy_hitters
     return heavy_hitters(fait_consultation, "code_diag", support, "nb_consultations_approx")
 
