@@ -95,9 +95,10 @@ def _bucket_boundaries(df: DataFrame, column: str, buckets: int) -> list:
     return sorted(set(b for b in bounds if b is not None))
 
 
-def with_ordinal(df: DataFrame, order: Sequence[str], name: str = "ordinal",
-                 buckets: int | None = None) -> DataFrame:
-    """Adds the 1-based position of each row in the total order ``order``.
+def numbered(df: DataFrame, order: Sequence[str], name: str = "ordinal",
+             buckets: int | None = None) -> tuple[DataFrame, int]:
+    """Adds the 1-based position of each row in the total order ``order`` and
+    returns it with the row count.
 
     The first order column (numeric) is cut into range buckets at approximate
     quantiles; rows are numbered inside their bucket and shifted by the number
@@ -126,8 +127,16 @@ def with_ordinal(df: DataFrame, order: Sequence[str], name: str = "ordinal",
     else:
         offset = F.lit(0)
     w = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    return (tagged.withColumn(name, (offset + F.row_number().over(w)).cast("bigint"))
-            .drop("_bucket"))
+    out = (tagged.withColumn(name, (offset + F.row_number().over(w)).cast("bigint"))
+           .drop("_bucket"))
+    return out, running
+
+
+def with_ordinal(df: DataFrame, order: Sequence[str], name: str = "ordinal",
+                 buckets: int | None = None) -> DataFrame:
+    """Adds the 1-based position of each row in the total order ``order``
+    (see ``numbered``)."""
+    return numbered(df, order, name, buckets)[0]
 
 
 def positional_pairs(left: DataFrame, right: DataFrame, left_order: Sequence[str],
@@ -138,10 +147,8 @@ def positional_pairs(left: DataFrame, right: DataFrame, left_order: Sequence[str
     The pairing is an equi-join on the ordinal, so it is balanced whatever
     the data size.
     """
-    lo = with_ordinal(left, left_order, "_pos")
-    ro = with_ordinal(right, right_order, "_pos")
-    n_left = lo.count()
-    n_right = ro.count()
+    lo, n_left = numbered(left, left_order, "_pos")
+    ro, n_right = numbered(right, right_order, "_pos")
     if n_left != n_right:
         raise ValueError(f"positional pairing needs equal row counts, got {n_left} and {n_right}")
     return lo.join(ro, "_pos", "inner").drop("_pos")
