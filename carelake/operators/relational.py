@@ -51,6 +51,22 @@ def lookup(df: DataFrame, ref: DataFrame, left_key: Column | str, right_key: str
     return df.join(small, left == F.col("_lookup_key"), "left").drop("_lookup_key")
 
 
+def planned_size(df: DataFrame) -> int:
+    """Catalyst's size estimate of a DataFrame's result, in bytes, computed
+    from the files read and the plan without running a job. It is the
+    estimate the planner uses for its own broadcast decisions; joins multiply
+    the estimates of their sides, so tables derived through joins come out
+    large and are not broadcast on this basis."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether a join side may be broadcast: its planned size is under the
+    session's broadcast threshold (a threshold of -1 disables broadcasts)."""
+    limit = int(df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
+    return limit > 0 and planned_size(df) <= limit
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first k rows in a total order (planned as TakeOrderedAndProject)."""
     return df.orderBy(*order).limit(k)

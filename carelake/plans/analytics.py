@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.columns import (band, band_rank, minutes_between, month_label,
                                         percent, prefix, round_half_up)
-from carelake.operators.relational import lookup, top_k, with_share
+from carelake.operators.relational import fits_broadcast, lookup, top_k, with_share
 
 # Age bands of visit reports (upper bounds are exclusive; NULL ages land last).
 VISIT_AGE_BOUNDS = [18, 30, 50, 65]
@@ -94,16 +94,23 @@ def top_diagnoses(fait_consultation: DataFrame, dim_diagnostic: DataFrame,
     return top_k(out, [F.col("nb_consultations").desc(), F.col("code_diag").asc()], k)
 
 
-def _visits_with_specialty(fait_consultation: DataFrame,
-                           dim_professionnel: DataFrame) -> DataFrame:
-    """Distinct (practitioner, patient) visit counts joined to the specialty.
+def _visits_with_specialty(fait_consultation: DataFrame, dim_professionnel: DataFrame,
+                           *keys: str) -> DataFrame:
+    """Visit counts per (``keys``, practitioner, patient) with the practitioner's
+    specialty, in a column ``n``.
 
-    Reducing visits to practitioner-patient pairs first keeps both the join
-    and the distinct-patient count on far fewer rows than the visit fact.
+    When the practitioner table's planned size fits the broadcast threshold,
+    it is broadcast and visits keep one row each (``n`` = 1); otherwise the
+    visits are first reduced to practitioner-patient counts so that the
+    sort-merge join shuffles far fewer rows than the visit fact holds.
     """
-    pairs = (fait_consultation.where(F.col("id_prof").isNotNull())
-             .groupBy("id_prof", "id_patient").agg(F.count(F.lit(1)).alias("n")))
-    return pairs.join(dim_professionnel.select("id_prof", "nom_specialite"), "id_prof", "inner")
+    prof = dim_professionnel.select("id_prof", "nom_specialite")
+    visits = fait_consultation.where(F.col("id_prof").isNotNull())
+    if fits_broadcast(prof):
+        return (visits.select(*keys, "id_prof", "id_patient", F.lit(1).alias("n"))
+                .join(F.broadcast(prof), "id_prof", "inner"))
+    pairs = visits.groupBy(*keys, "id_prof", "id_patient").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.join(prof, "id_prof", "inner")
 
 
 def visits_by_specialty_share(fait_consultation: DataFrame, dim_professionnel: DataFrame,
@@ -341,12 +348,9 @@ def specialty_share_by_year(fait_consultation: DataFrame, dim_professionnel: Dat
                             dim_temps: DataFrame) -> DataFrame:
     """Visits and patients per specialty and year, with the specialty's share of the year."""
     cal = _calendar(dim_temps, F.col("annee").alias("cal_annee"))
-    pairs = (fait_consultation.where(F.col("id_prof").isNotNull())
-             .select("id_temps", "id_prof", "id_patient")
-             .join(cal, "id_temps", "inner")
-             .groupBy("cal_annee", "id_prof", "id_patient").agg(F.count(F.lit(1)).alias("n")))
-    joined = pairs.join(dim_professionnel.select("id_prof", "nom_specialite"), "id_prof",
-                        "inner")
+    dated = fait_consultation.select("id_temps", "id_prof", "id_patient").join(
+        cal, "id_temps", "inner")
+    joined = _visits_with_specialty(dated, dim_professionnel, "cal_annee")
     agg = joined.groupBy(F.col("nom_specialite").alias("specialite"),
                          F.col("cal_annee").alias("annee")).agg(
         F.sum("n").cast("bigint").alias("nb_consultations"),

@@ -45,3 +45,17 @@ def test_no_python_or_cartesian(spark, sf001, name):
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                 "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_specialty_reports_agree_with_and_without_broadcast(spark, stored_gold):
+    fc, prof = stored_gold["fait_consultation"], stored_gold["dim_professionnel"]
+    small = analytics.visits_by_specialty_share(fc, prof)
+    assert "BroadcastHashJoin" in _plan(small)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = analytics.visits_by_specialty_share(fc, prof)
+        assert "BroadcastHashJoin" not in _plan(large)
+        assert sorted(map(tuple, large.collect())) == sorted(map(tuple, small.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
