@@ -72,23 +72,38 @@ def read_bronze(spark: SparkSession, bronze_dir: str, name: str) -> DataFrame:
     return read_table(spark, f"{bronze_dir}/{name}")
 
 
+# Cleaned tables: name, raw source and cleaner.
+SILVER_TABLES = {
+    "patient": ("patient", silver.clean_patients),
+    "consultation": ("consultation", silver.clean_consultations),
+    "etablissement_sante": ("etablissement", silver.clean_facilities),
+    "satisfaction_2019": ("satisfaction", silver.clean_satisfaction),
+    "deces_2019": ("deces", silver.clean_deaths),
+}
+
+
 def silver_tables(raw: Callable[[str], DataFrame]) -> dict[str, Callable[[], DataFrame]]:
     """Loaders of the cleaned tables from a raw-table reader."""
-    return {
-        "patient": lambda: silver.clean_patients(raw("patient")),
-        "consultation": lambda: silver.clean_consultations(raw("consultation")),
-        "etablissement_sante": lambda: silver.clean_facilities(raw("etablissement")),
-        "satisfaction_2019": lambda: silver.clean_satisfaction(raw("satisfaction")),
-        "deces_2019": lambda: silver.clean_deaths(raw("deces")),
-    }
+    return {name: (lambda src=src, clean=clean: clean(raw(src)))
+            for name, (src, clean) in SILVER_TABLES.items()}
+
 
+def write_silver(raw: Callable[[str], DataFrame], silver_dir: str, run_time: dt.datetime,
+                 names=None) -> dict[str, tuple[int, int]]:
+    """Cleans and stores each table; returns (rows in, rows out) per table.
 
-def write_silver(loaders: Mapping[str, Callable[[], DataFrame]], silver_dir: str,
-                 run_time: dt.datetime) -> dict[str, int]:
+    Both counts are observed while the table is written, so the raw input is
+    read once.
+    """
+    from pyspark.sql import Observation
     out = {}
-    for name, load in loaders.items():
-        df = load().withColumn("transformation_timestamp", F.lit(run_time).cast("timestamp"))
-        out[name] = publish(df, f"{silver_dir}/{name}")
+    for name in (names or SILVER_TABLES):
+        src, clean = SILVER_TABLES[name]
+        seen = Observation(f"rows_in_{name}_{uuid.uuid4().hex[:8]}")
+        cleaned = clean(raw(src).observe(seen, F.count(F.lit(1)).alias("rows")))
+        df = cleaned.withColumn("transformation_timestamp", F.lit(run_time).cast("timestamp"))
+        rows_out = publish(df, f"{silver_dir}/{name}")
+        out[name] = (int(seen.get.get("rows", 0)), rows_out)
     return out
 
 
@@ -171,9 +186,8 @@ def rebuild_star_schema(spark: SparkSession, source_dir: str, target_dir: str,
     def raw(name):
         return read_bronze(spark, bronze_dir, name).drop("ingestion_timestamp", "ingestion_date")
 
-    cleaners = {n: l for n, l in silver_tables(raw).items()
-                if not path_exists(spark, f"{silver_dir}/{n}")}
-    write_silver(cleaners, silver_dir, run_time)
+    missing_clean = [n for n in SILVER_TABLES if not path_exists(spark, f"{silver_dir}/{n}")]
+    write_silver(raw, silver_dir, run_time, missing_clean)
     return publish_gold(gold_from_silver(spark, silver_dir, raw), gold_dir, skip_existing=True)
 
 

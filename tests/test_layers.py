@@ -96,3 +96,14 @@ def test_mirror_round_trip(spark, odd_dir, tmp_path):
     assert rows == [("mutuelle", Warehouse(spark, odd_dir).raw.mutuelle.count())]
     with pytest.raises(Exception):
         layers.mirror_sources(spark, {"x": lambda: 1 / 0}, base, dt.datetime(2024, 1, 1))
+
+
+def test_silver_write_reports_rows_in_and_out(spark, odd_dir, tmp_path):
+    import datetime as dt
+    w = Warehouse(spark, odd_dir)
+    out = layers.write_silver(w.raw.table, str(tmp_path / "silver"), dt.datetime(2024, 1, 1),
+                              ["consultation", "deces_2019"])
+    assert out["consultation"] == (w.raw.consultation.count(), w.clean_consultations.count())
+    assert out["deces_2019"] == (w.raw.deces.count(), w.clean_deaths.count())
+    stored = read_table(spark, str(tmp_path / "silver" / "consultation"))
+    assert "transformation_timestamp" in stored.columns
