@@ -1,10 +1,11 @@
 """Writers of layer tables.
 
 Tables are replaced through a staging folder: the new version is written
-beside the target, the old version is moved aside, the new one is renamed
-into place, and only then is the old one deleted. Readers see either the old
-or the new table, never a partial one (on file systems with atomic rename;
-object stores give no such guarantee).
+beside the target, the old version is moved aside to
+``<table>.previous-<token>``, and the new one is renamed into place. Readers
+see either the old or the new table, never a partial one (on file systems
+with atomic rename; object stores give no such guarantee). Previous versions
+are kept for rollback; removing them is left to the storage retention policy.
 """
 
 from __future__ import annotations
@@ -34,11 +35,6 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
-def _delete(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
-
-
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 mode: str = "overwrite", fmt: str = "parquet", files: int | None = None) -> None:
     """Plain write, optionally in directories per partition value.
@@ -80,8 +76,8 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 
 def replace_with(spark: SparkSession, staging: str, path: str, previous: str) -> None:
-    """Moves ``staging`` into place at ``path``; the old table is moved to
-    ``previous`` first and deleted only once the new one is in place."""
+    """Moves ``staging`` into place at ``path``; an existing table there is
+    first moved aside to ``previous`` and kept."""
     had_previous = path_exists(spark, path)
     if had_previous:
         _rename(spark, path, previous)
@@ -91,8 +87,6 @@ def replace_with(spark: SparkSession, staging: str, path: str, previous: str) ->
         if had_previous:
             _rename(spark, previous, path)
         raise
-    if had_previous:
-        _delete(spark, previous)
 
 
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

@@ -15,24 +15,39 @@ def test_publish_replaces_whole_table(spark, tmp_path):
     assert publish(spark.range(3).withColumn("annee", F.lit(2020)), path, ["annee"]) == 3
     back = read_table(spark, path)
     assert back.count() == 3 and {r.annee for r in back.collect()} == {2020}
-    assert sorted(p.name for p in tmp_path.iterdir()) == ["t"]
+    names = sorted(p.name for p in tmp_path.iterdir())
+    assert names[0] == "t" and len(names) == 2 and names[1].startswith("t.previous-")
+    assert read_table(spark, str(tmp_path / names[1])).count() == 5
 
 
 def test_rebuild_resumes_and_repeats(spark, odd_dir, tmp_path):
-    target = str(tmp_path / "wh")
-    first = layers.rebuild_star_schema(spark, odd_dir, target)
+    import datetime as dt
+
+    from carelake.sources import schemas
+    from carelake.sources.raw import read_parquet_source
     w = Warehouse(spark, odd_dir)
+    full = str(tmp_path / "full")
+    first = layers.rebuild_star_schema(spark, odd_dir, full)
     assert first["fait_consultation"] == w.fait_consultation.count()
     assert first["fait_hospitalisation"] == w.fait_hospitalisation.count()
     assert first["dim_patient"] == w.dim_patient.count()
-    before = read_table(spark, f"{target}/gold/fait_consultation").collect()
-    # Simulate a stop before the last steps: remove two published tables.
-    import shutil
-    shutil.rmtree(f"{target}/gold/fait_deces")
-    shutil.rmtree(f"{target}/silver/deces_2019")
-    second = layers.rebuild_star_schema(spark, odd_dir, target)
-    assert second == first
-    after = read_table(spark, f"{target}/gold/fait_consultation").collect()
+    # A run stopped after landing half the sources and cleaning one table.
+    partial = str(tmp_path / "partial")
+    run = dt.datetime(2024, 1, 1)
+    half = {n: (lambda n=n: read_parquet_source(spark, odd_dir, n))
+            for n in list(schemas.ALL_SOURCES)[:6]}
+    layers.land_bronze(spark, half, f"{partial}/bronze", run)
+    layers.write_silver(lambda n: layers.read_bronze(spark, f"{partial}/bronze", n).drop(
+        "ingestion_timestamp", "ingestion_date"), f"{partial}/silver", run, ["patient"])
+    resumed = layers.rebuild_star_schema(spark, odd_dir, partial)
+    assert resumed == first
+    for name in ("fait_consultation", "fait_deces", "dim_etablissement"):
+        a = read_table(spark, f"{full}/gold/{name}").drop("id_deces")
+        b = read_table(spark, f"{partial}/gold/{name}").drop("id_deces")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    before = read_table(spark, f"{full}/gold/fait_consultation").collect()
+    assert layers.rebuild_star_schema(spark, odd_dir, full) == first
+    after = read_table(spark, f"{full}/gold/fait_consultation").collect()
     assert sorted(map(tuple, before), key=repr) == sorted(map(tuple, after), key=repr)
 
 
