@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.columns import band
+from carelake.session import shared_dir
 
 AGE_BOUNDS = [18, 30, 50, 65, 80]
 AGE_LABELS = ["0-17", "18-29", "30-49", "50-64", "65-79", "80+"]
@@ -56,13 +57,17 @@ def group_medians(train: DataFrame, features: Sequence[str], name: str = "predic
             .groupBy(*keys).agg(F.min("duree_sejour_jours").cast("double").alias(name)))
 
 
-def _predict(df: DataFrame, train: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Prediction from the finest matching group, falling back level by level."""
+def _predict(df: DataFrame, medians: dict, features: Sequence[str]) -> DataFrame:
+    """Prediction from the finest matching group, falling back level by level.
+
+    ``medians`` maps each prefix of ``features`` (as a tuple) to its table of
+    group medians, as built by ``_median_tables``.
+    """
     out = df
     cols = []
     for i in range(len(features), -1, -1):
-        keys = list(features[:i])
-        med = group_medians(train, keys, f"_p{i}")
+        keys = tuple(features[:i])
+        med = medians[keys].withColumnRenamed("prediction", f"_p{i}")
         if keys:
             cond = None
             for k in keys:
@@ -80,6 +85,12 @@ def _predict(df: DataFrame, train: DataFrame, features: Sequence[str]) -> DataFr
                                                       F.lit(2.0))).drop(*cols)
 
 
+def _median_tables(train: DataFrame) -> dict:
+    """Group medians of every prefix of every candidate feature set."""
+    prefixes = {tuple(f[:i]) for f in CANDIDATE_FEATURES for i in range(len(f) + 1)}
+    return {p: group_medians(train, p) for p in prefixes}
+
+
 def _mae(df: DataFrame) -> float | None:
     v = df.agg(F.avg(F.abs(F.col("duree_predite") - F.col("duree_sejour_jours")))).first()[0]
     return None if v is None else float(v)
@@ -94,18 +105,23 @@ def predict_stay_length(stays: DataFrame, dim_patient: DataFrame, dim_diagnostic
     the learnt medians are stored there with the feature list; ``report``
     receives the test error next to the error of the overall median.
     """
-    data = admission_features(stays, dim_patient, dim_diagnostic)
+    shared_dir(stays.sparkSession)
+    # The features are read by every step below; checkpointing them to the
+    # shared folder cuts the lineage back to the raw visits once.
+    data = admission_features(stays, dim_patient, dim_diagnostic).checkpoint(eager=True)
     train = data.where(F.col("date_entree") < F.lit(cutoff))
     test = data.where(F.col("date_entree") >= F.lit(cutoff))
     valid_from = dt.date(cutoff.year - 1, cutoff.month, cutoff.day)
     fit = train.where(F.col("date_entree") < F.lit(valid_from))
     valid = train.where(F.col("date_entree") >= F.lit(valid_from))
+    fit_medians = _median_tables(fit)
     scores = []
     for feats in CANDIDATE_FEATURES:
-        err = _mae(_predict(valid, fit, feats))
+        err = _mae(_predict(valid, fit_medians, feats))
         scores.append((float("inf") if err is None else err, len(feats), feats))
     best = min(scores)[2]
-    predicted = _predict(test, train, best)
+    train_medians = _median_tables(train)
+    predicted = _predict(test, train_medians, best)
     if model_path is not None:
         (group_medians(train, best, "duree_predite")
          .withColumn("features", F.lit(json.dumps(list(best))))
@@ -113,6 +129,6 @@ def predict_stay_length(stays: DataFrame, dim_patient: DataFrame, dim_diagnostic
     if report is not None:
         report["features"] = list(best)
         report["test_mae"] = _mae(predicted)
-        report["baseline_mae"] = _mae(_predict(test, train, ()))
+        report["baseline_mae"] = _mae(_predict(test, train_medians, ()))
     return predicted.select("id_patient", "date_entree",
                             F.col("duree_sejour_jours").alias("duree_reelle"), "duree_predite")
