@@ -58,7 +58,7 @@ def digits_only(c: ColumnLike) -> Column:
     return F.regexp_replace(col(c), "[^0-9]", "")
 
 
-def _pattern_regex(fmt: str) -> str:
+def pattern_regex(fmt: str) -> str:
     """Regular expression of the exact text shape a datetime pattern accepts.
 
     Single letters (``M``, ``d``) take one or two digits, doubled letters
@@ -84,7 +84,7 @@ def parse_date(c: ColumnLike, fmt: str) -> Column:
     error, so the job also runs with ANSI mode on.
     """
     value = col(c)
-    return F.when(value.rlike(_pattern_regex(fmt)), F.try_to_date(value, fmt))
+    return F.when(value.rlike(pattern_regex(fmt)), F.try_to_date(value, fmt))
 
 
 def first_matching_date(c: ColumnLike, formats: Sequence[str]) -> tuple[Column, Column]:

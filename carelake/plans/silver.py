@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from carelake.functions.columns import (calendar_age, decimal_or_null, digits_only,
-                                        integer_or_null, parse_date, sha256_hex,
+                                        integer_or_null, parse_date, pattern_regex, sha256_hex,
                                         trim_spaces, truncated_int, upper_trim)
 from carelake.functions.sqltext import (decimal_sql, integer_sql, iso_sql, mdy_sql,
                                         smallest_per_key_sql, trim_sql, upper_trim_sql)
@@ -59,8 +59,14 @@ def consultations_projection(consultation: DataFrame, first_year: int = 2013,
                              last_year: int = 2025, keep: Sequence[str] = ()) -> DataFrame:
     """Visits with a real ``M/d/yyyy`` date within the year range, typed, plus
     ``keep`` columns; before deduplication."""
-    parsed = consultation.select("*", parse_date("Date", "M/d/yyyy").alias("_d"))
-    kept = parsed.where(F.year("_d").between(first_year, last_year))
+    # The year range is tested on the year's text, which the date shape puts
+    # last, so the filter parses no date; only rows in range are parsed, and
+    # those naming no real day (2/30/2019) are dropped by the NULL test.
+    text_year = F.substring_index("Date", "/", -1).try_cast("int")
+    in_range = consultation.where(F.col("Date").rlike(pattern_regex("M/d/yyyy"))
+                                  & text_year.between(first_year, last_year))
+    kept = (in_range.select("*", F.try_to_date("Date", "M/d/yyyy").alias("_d"))
+            .where(F.col("_d").isNotNull()))
     return kept.select(*_with_lineage(kept, [
         F.col("Num_consultation").alias("id_consultation"),
         F.col("Id_patient").alias("id_patient"),
