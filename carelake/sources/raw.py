@@ -50,6 +50,9 @@ def read_csv_source(spark: SparkSession, path: str, name: str, *, sep: str | Non
             .option("encoding", encoding)
             .option("mode", mode)
             .option("multiLine", False)
+            # Padding is data here: the cleaning rules decide what to trim.
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 
 
@@ -77,6 +80,14 @@ def read_jdbc_query(spark: SparkSession, url: str, sql: str, *,
     return reader.load()
 
 
+def csv_extract_loaders(spark: SparkSession, folder: str, *, encoding: str = "UTF-8",
+                        mode: str = "PERMISSIVE") -> dict:
+    """Loaders of the four file extracts stored as ``{folder}/{name}.csv``."""
+    return {name: (lambda name=name: read_csv_source(
+        spark, f"{folder.rstrip('/')}/{name}.csv", name, encoding=encoding, mode=mode))
+        for name in schemas.FILE_SOURCES}
+
+
 @dataclass
 class RawSources:
     """The twelve raw sources of one landing, read lazily from a folder."""
