@@ -477,16 +477,21 @@ def visits_per_patient(fait_consultation: DataFrame, dim_patient: DataFrame) ->
             .orderBy(F.col("sexe").asc_nulls_first(), "tranche_age"))
 
 
-def activity_rate(dim_patient: DataFrame, fait_consultation: DataFrame) -> DataFrame:
-    """Share of registered patients with at least one visit, by sex and age band."""
+def activity_rate(dim_patient: DataFrame, fait_consultation: DataFrame,
+                  by: Sequence[str] = ("sexe", "tranche_age")) -> DataFrame:
+    """Share of registered patients with at least one visit, per group of
+    patient attributes ``by`` (sex and age band by default; overall when
+    empty). Visits of unknown patients count nowhere."""
     active = (fait_consultation.where(F.col("id_patient").isNotNull())
               .select("id_patient").distinct().withColumn("_active", F.lit(1)))
-    registered = _with_visit_age_band(dim_patient.select("id_patient", "sexe", "age"))
+    registered = _with_visit_age_band(dim_patient)
     joined = registered.join(active, "id_patient", "left")
-    agg = joined.groupBy("sexe", "tranche_age").agg(
-        F.count(F.lit(1)).alias("nb_inscrits"), F.count("_active").alias("nb_actifs"))
-    return (agg.withColumn("taux_activite", percent("nb_actifs", "nb_inscrits", 2))
-            .orderBy(F.col("sexe").asc_nulls_first(), "tranche_age"))
+    keys = list(by)
+    grouped = joined.groupBy(*keys) if keys else joined.groupBy()
+    agg = grouped.agg(F.count(F.lit(1)).alias("nb_inscrits"),
+                      F.count("_active").alias("nb_actifs"))
+    out = agg.withColumn("taux_activite", percent("nb_actifs", "nb_inscrits", 2))
+    return out.orderBy(*[F.col(k).asc_nulls_first() for k in keys]) if keys else out
 
 
 def headline_kpis(fait_consultation: DataFrame) -> DataFrame:

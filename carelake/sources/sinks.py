@@ -71,6 +71,10 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), staging, partition_by,
                 "overwrite", fmt, files)
     rows = int(obs.get.get("rows", 0))
+    if rows == 0 and partition_by:
+        # A partitioned write of no rows leaves no data file to read a schema
+        # from; an unpartitioned empty file keeps the table readable and typed.
+        df.limit(0).coalesce(1).write.mode("overwrite").format(fmt).save(staging)
     replace_with(spark, staging, path, previous)
     return rows
 

@@ -58,14 +58,16 @@ def current_visits(spark: SparkSession, table_path: str) -> DataFrame:
 
 def land_consultation_stream(spark: SparkSession, input_dir: str, table_path: str,
                              checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                             buckets: int = ID_BUCKETS):
+                             buckets: int = ID_BUCKETS, fmt: str = "parquet",
+                             options: dict | None = None):
     """Processes every file available in ``input_dir`` and returns when done.
 
     Run it again after more files arrive (or after a stop): the checkpoint
-    makes it resume with the files not yet committed.
+    makes it resume with the files not yet committed. ``fmt`` and
+    ``options`` describe the extracts (for CSV: header, separator, encoding).
     """
-    reader = (spark.readStream.schema(CONSULTATION).format("parquet")
-              .option("recursiveFileLookup", True))
+    reader = (spark.readStream.schema(CONSULTATION).format(fmt)
+              .option("recursiveFileLookup", True).options(**(options or {})))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (reader.load(input_dir).writeStream

@@ -81,3 +81,25 @@ def test_no_clear_identifier_reaches_gold(spark, odd_dir):
             assert all(r[i] is None or (len(r[i]) == 64 and int(r[i], 16) >= 0) for r in rows)
         pairs = {(r.asDict().get("nom_hash"), r.asDict().get("prenom_hash")) for r in rows}
         assert not (pairs & people)
+
+
+def test_empty_visits_publish_an_empty_typed_stay_table(spark, tmp_path):
+    from carelake.sources.sinks import publish, read_table
+    empty = spark.createDataFrame([], "id_consultation bigint, id_patient bigint, "
+                                      "date_consultation date, code_diag string")
+    stays = gold.build_stays_from_episodes(empty)
+    assert publish(stays, str(tmp_path / "stays"), ["annee", "mois"]) == 0
+    back = read_table(spark, str(tmp_path / "stays"))
+    assert back.count() == 0
+    assert set(back.columns) == {"id_hospitalisation", *gold.STAY_COLUMNS}
+
+
+def test_activity_rate_overall_and_by_sex(spark):
+    patients = spark.createDataFrame([(1, "F", 30), (2, "F", 40), (3, "M", None)],
+                                     "id_patient bigint, sexe string, age int")
+    visits = spark.createDataFrame([(1,), (1,), (3,), (None,), (9,)], "id_patient bigint")
+    overall = analytics.activity_rate(patients, visits, by=()).first()
+    assert (overall.nb_inscrits, overall.nb_actifs, overall.taux_activite) == (3, 2, 66.67)
+    by_sex = {r.sexe: r.taux_activite for r in analytics.activity_rate(patients, visits, ["sexe"])
+              .collect()}
+    assert by_sex == {"F": 50.0, "M": 100.0}
