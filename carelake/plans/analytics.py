@@ -289,8 +289,11 @@ def stay_length_by_diagnosis(stays: DataFrame, dim_diagnostic: DataFrame,
     return top_k(agg, order, k)
 
 
-def stay_length_distribution(stays: DataFrame) -> DataFrame:
-    """Episode stays per exact length in days."""
+def stay_length_distribution(stays: DataFrame, banded: bool = False) -> DataFrame:
+    """Stays per exact length in days, or per length band (same day, one
+    day, two to seven days, longer) when ``banded``."""
+    if banded:
+        return stay_length_bands(stays)
     return (stays.groupBy("duree_sejour_jours")
             .agg(F.count(F.lit(1)).alias("nb_hospitalisations"))
             .orderBy("duree_sejour_jours"))
@@ -360,8 +363,11 @@ def specialty_share_by_year(fait_consultation: DataFrame, dim_professionnel: Dat
                           F.col("specialite").asc_nulls_first())
 
 
-def deaths_by_month(fait_deces: DataFrame, dim_temps: DataFrame) -> DataFrame:
-    """Deaths and mean age at death per month of death."""
+def deaths_by_month(fait_deces: DataFrame, dim_temps: DataFrame, by_age: bool = False) -> DataFrame:
+    """Deaths and mean age at death per month of death (and per age band
+    when ``by_age``)."""
+    if by_age:
+        return deaths_by_month_age_band(fait_deces, dim_temps)
     cal = _calendar(dim_temps, F.col("mois").alias("cal_mois"), "nom_mois")
     return (fait_deces.select("id_temps", "age_deces").join(cal, "id_temps", "inner")
             .groupBy(F.col("cal_mois").alias("mois"), "nom_mois")
