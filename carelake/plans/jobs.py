@@ -350,8 +350,15 @@ def release_patient_dimension(spark: SparkSession, source_dir: str,
 
 
 def suppress_small_groups(spark: SparkSession, source_dir: str, k: int = 5,
-                          salt: str | None = None) -> DataFrame:
-    return privacy.suppress_small_groups(release_patient_dimension(spark, source_dir, salt), k)
+                          salt: str | None = None, target: str | None = None) -> DataFrame:
+    """Release rows whose quasi-identifiers are shared by at least k rows; the
+    number of withheld rows is stored under ``target/report``."""
+    release = release_patient_dimension(spark, source_dir, salt)
+    base = target or run_dir(spark, "release")
+    withheld = privacy.withheld_rows(release, k)
+    spark.createDataFrame([(k, withheld)], "k int, withheld_rows bigint") \
+        .write.mode("overwrite").parquet(f"{base}/report")
+    return privacy.suppress_small_groups(release, k)
 
 
 def generalize_until_k_anonymous(spark: SparkSession, source_dir: str, k: int = 5,
@@ -380,11 +387,22 @@ def approx_top_diagnoses(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.approx_top_diagnoses(Warehouse(spark, source_dir).fait_consultation)
 
 
-def predict_stay_length(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
-    model_path = f"{run_dir(spark, 'stay-length-model')}/model"
-    return model.predict_stay_length(w.fait_hospitalisation, w.dim_patient, w.dim_diagnostic,
-                                     model_path=model_path)
+def predict_stay_length(spark: SparkSession, source_dir: str,
+                        target: str | None = None) -> DataFrame:
+    """Predicted length of recent stays; the model (group medians with their
+    feature list) is stored under ``target/model`` and the test error next to
+    the error of the overall median under ``target/report``."""
+    w = Warehouse(spark, source_dir)
+    base = target or run_dir(spark, "stay-length-model")
+    report: dict = {}
+    predicted = model.predict_stay_length(w.fait_hospitalisation, w.dim_patient,
+                                          w.dim_diagnostic, model_path=f"{base}/model",
+                                          report=report)
+    spark.createDataFrame(
+        [(",".join(report["features"]), report["test_mae"], report["baseline_mae"])],
+        "features string, test_mae double, baseline_mae double",
+    ).write.mode("overwrite").parquet(f"{base}/report")
+    return predicted
 
 
 # data quality -------------------------------------------------------------------
