@@ -452,6 +452,10 @@ def cleaning_report(spark: SparkSession, source_dir: str) -> DataFrame:
                                    raw.satisfaction, raw.deces)
 
 
+def late_visit_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.late_visit_arrivals(Warehouse(spark, source_dir).fait_consultation)
+
+
 def validate_typed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = RawSources(spark, source_dir)
     return quality.validate_typed_sources(raw.satisfaction, raw.deces)

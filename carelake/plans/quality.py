@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.columns import parse_date, percent
@@ -228,6 +228,30 @@ def typed_load(df: DataFrame, declared: Mapping[str, str], strict: bool = True,
                        else F.col(c) for c in df.columns])
 
 
+def late_visit_arrivals(fait_consultation: DataFrame, lag_days: int = 365) -> DataFrame:
+    """Visits that arrived after visits dated much later, per visit year.
+
+    Visit ids grow with arrival, so a visit is late when a visit dated at
+    least ``lag_days`` after it has a smaller id. Visits are first reduced to
+    the smallest id per day (map-side); the minimum over the days at least
+    ``lag_days`` later is a window over those per-day rows, bounded by the
+    number of days in the data, and is broadcast back to the visits.
+    """
+    per_day = fait_consultation.groupBy("date_consultation").agg(
+        F.min("id_consultation").alias("_day_min"))
+    day = F.datediff(F.col("date_consultation"), F.lit("1970-01-01").cast("date"))
+    later = Window.orderBy(day).rangeBetween(lag_days, Window.unboundedFollowing)
+    thresholds = per_day.select("date_consultation",
+                                F.min("_day_min").over(later).alias("_later_min"))
+    flagged = fait_consultation.select("annee", "date_consultation", "id_consultation").join(
+        F.broadcast(thresholds), "date_consultation", "inner")
+    late = F.coalesce(F.col("id_consultation") > F.col("_later_min"), F.lit(False))
+    agg = flagged.groupBy("annee").agg(F.count(F.lit(1)).alias("nb_consultations"),
+                                       F.count_if(late).alias("nb_tardives"))
+    return (agg.withColumn("pct_tardives", percent("nb_tardives", "nb_consultations", 2))
+            .orderBy("annee"))
+
+
 # Reference SQL (DuckDB, over the raw tables by name) stating what each audit
 # returns.
 
@@ -402,3 +426,23 @@ def _validate_typed_sources_sql() -> str:
 
 
 VALIDATE_TYPED_SOURCES_SQL = _validate_typed_sources_sql()
+
+
+def _late_visit_arrivals_sql() -> str:
+    from carelake.functions.sqltext import decimal_rounding
+    g = _gold_sql()
+    return decimal_rounding(f"""
+WITH f AS ({g['fait_consultation']}),
+d AS (SELECT date_consultation, min(id_consultation) AS m FROM f GROUP BY date_consultation),
+t AS (SELECT d1.date_consultation, min(d2.m) AS later_min FROM d AS d1
+      LEFT JOIN d AS d2 ON d2.date_consultation >= d1.date_consultation + INTERVAL 365 DAY
+      GROUP BY d1.date_consultation)
+SELECT f.annee, count(*) AS nb_consultations,
+       count(*) FILTER (WHERE f.id_consultation > t.later_min) AS nb_tardives,
+       round(count(*) FILTER (WHERE f.id_consultation > t.later_min) * 100.0 / count(*), 2)
+         AS pct_tardives
+FROM f JOIN t ON f.date_consultation = t.date_consultation
+GROUP BY f.annee ORDER BY f.annee""")
+
+
+LATE_VISIT_ARRIVALS_SQL = _late_visit_arrivals_sql()

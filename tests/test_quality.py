@@ -55,3 +55,23 @@ def test_rule_pass_rates_and_inventory(spark, odd_dir):
     totals = {r.kind: r.tables for r in quality.inventory_totals(
         quality.layer_inventory(w.gold_tables())).collect()}
     assert totals == {"dimension": 5, "fact": 4}
+
+
+def test_late_arrivals_against_brute_force(spark):
+    import datetime as dt
+    import random
+    rng = random.Random(5)
+    start = dt.date(2019, 1, 1)
+    rows = []
+    for i in range(300):
+        day = start + dt.timedelta(days=rng.randint(0, 900))
+        # Ids follow arrival: most visits arrive on their day, a few much later.
+        arrival = (day - start).days + (rng.randint(400, 800) if rng.random() < 0.05 else 0)
+        rows.append((arrival * 1000 + i, day, day.year))
+    fact = spark.createDataFrame(rows, "id_consultation bigint, date_consultation date, annee int")
+    got = {r.annee: r.nb_tardives for r in quality.late_visit_arrivals(fact).collect()}
+    want = {}
+    for vid, day, year in rows:
+        late = any(other < vid and (d2 - day).days >= 365 for other, d2, _ in rows)
+        want[year] = want.get(year, 0) + int(late)
+    assert got == want and sum(want.values()) > 0
