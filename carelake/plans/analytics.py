@@ -1108,3 +1108,9 @@ SELECT t.numero_jour_semaine, t.jour_semaine, t.est_weekend, count(*) AS nb_cons
        count(DISTINCT f.id_patient) AS patients_uniques
 FROM fait_consultation AS f JOIN dim_temps AS t ON f.id_temps = t.id_temps
 GROUP BY 1, 2, 3 ORDER BY 1""", "fait_consultation", "dim_temps")
+
+APPROX_TOP_DIAGNOSES_SQL = _sql("""
+SELECT code_diag, CAST(n AS DOUBLE) AS nb_consultations_approx
+FROM (SELECT code_diag, count(*) AS n, sum(count(*)) OVER () AS total
+      FROM fait_consultation WHERE code_diag IS NOT NULL GROUP BY code_diag) AS c
+WHERE n >= 0.01 * total ORDER BY n DESC, code_diag""", "fait_consultation")
