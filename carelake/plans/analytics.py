@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 from carelake.functions.columns import (band, band_rank, minutes_between, month_label,
                                         percent, prefix, round_half_up)
+from carelake.functions.sqltext import decimal_rounding, with_views
 from carelake.operators.relational import fits_broadcast, lookup, top_k, with_share
+from carelake.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
+from carelake.plans import gold
 
 # Age bands of visit reports (upper bounds are exclusive; NULL ages land last).
 VISIT_AGE_BOUNDS = [18, 30, 50, 65]
@@ -758,7 +761,6 @@ def visits_by_weekday(fait_consultation: DataFrame, dim_temps: DataFrame) -> Dat
 # returns; the tests compare the Spark reports with it.
 
 def _views(*names: str) -> dict[str, str]:
-    from carelake.plans import gold
     layer = {
         "fait_consultation": gold.FAIT_CONSULTATION_SQL,
         "dim_temps": gold.DIM_TEMPS_SQL,
@@ -775,7 +777,6 @@ def _views(*names: str) -> dict[str, str]:
 
 
 def _sql(body: str, *names: str) -> str:
-    from carelake.functions.sqltext import decimal_rounding, with_views
     return with_views(decimal_rounding(body), **_views(*names))
 
 
@@ -1075,14 +1076,12 @@ FROM fait_deces""", "fait_deces")
 
 def approx_distinct_patients_by_year(fait_consultation: DataFrame) -> DataFrame:
     """Exact visits and HyperLogLog estimate of distinct patients per year."""
-    from carelake.operators.sketches import approx_distinct
     return (approx_distinct(fait_consultation, ["annee"], "id_patient", "patients_approx")
             .withColumnRenamed("n", "nb_consultations").orderBy("annee"))
 
 
 def approx_stay_length_quantiles(stays: DataFrame) -> DataFrame:
     """Exact stays and approximate median, 90th and 99th percentile length per year."""
-    from carelake.operators.sketches import approx_quantiles
     out = approx_quantiles(stays, ["annee"], "duree_sejour_jours", [0.5, 0.9, 0.99],
                            ["p50", "p90", "p99"])
     return out.select("annee", F.col("n").alias("nb_hospitalisations"),
@@ -1092,7 +1091,6 @@ def approx_stay_length_quantiles(stays: DataFrame) -> DataFrame:
 
 def approx_top_diagnoses(fait_consultation: DataFrame, support: float = 0.01) -> DataFrame:
     """Diagnosis codes holding at least ``support`` of coded visits, with counts."""
-    from carelake.operators.sketches import heavy_hitters
     return heavy_hitters(fait_consultation, "code_diag", support, "nb_consultations_approx")
 
 READMISSIONS_WITHIN_30_DAYS_SQL = _sql("""

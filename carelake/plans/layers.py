@@ -10,18 +10,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from carelake.plans import gold, silver
 from carelake.sources import schemas
-from carelake.sources.raw import read_parquet_source
-import uuid
-
 from carelake.sources import sinks
+from carelake.sources.raw import read_parquet_source
 from carelake.sources.sinks import path_exists, publish, read_table
 
 RUN_RECORD = StructType([StructField("source", StringType()), StructField("dataset", StringType()),
@@ -95,7 +94,6 @@ def write_silver(raw: Callable[[str], DataFrame], silver_dir: str, run_time: dt.
     Both counts are observed while the table is written, so the raw input is
     read once.
     """
-    from pyspark.sql import Observation
     out = {}
     for name in (names or SILVER_TABLES):
         src, clean = SILVER_TABLES[name]

@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.columns import parse_date, percent
+from carelake.functions.sqltext import decimal_rounding, iso_sql, mdy_sql
 from carelake.operators.relational import union_all
-from carelake.plans import silver
+from carelake.plans import gold, silver
+from carelake.sources import schemas
 
 
 def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -256,7 +258,6 @@ def late_visit_arrivals(fait_consultation: DataFrame, lag_days: int = 365) -> Da
 # returns.
 
 def _gold_sql() -> dict[str, str]:
-    from carelake.plans import gold
     return {"dim_temps": gold.DIM_TEMPS_SQL, "dim_patient": gold.DIM_PATIENT_SQL,
             "dim_diagnostic": gold.DIM_DIAGNOSTIC_SQL,
             "dim_professionnel": gold.DIM_PROFESSIONNEL_SQL,
@@ -269,7 +270,6 @@ def _gold_sql() -> dict[str, str]:
 
 
 def _table_profile_sql() -> str:
-    from carelake.sources import schemas
     parts = []
     for table, schema in schemas.ALL_SOURCES.items():
         for i, f in enumerate(schema.fields):
@@ -337,7 +337,6 @@ REFERENTIAL_INTEGRITY_SQL = _referential_integrity_sql()
 
 
 def _rule_pass_rates_sql() -> str:
-    from carelake.functions.sqltext import decimal_rounding, iso_sql
     g = _gold_sql()
     return decimal_rounding(f"""
 SELECT rule, checked, passed, CASE WHEN checked > 0 THEN round(passed * 100.0 / checked, 2) END
@@ -364,8 +363,7 @@ RULE_PASS_RATES_SQL = _rule_pass_rates_sql()
 
 
 def _cleaning_report_sql() -> str:
-    from carelake.functions.sqltext import decimal_rounding, mdy_sql
-    from carelake.plans import silver as s
+    s = silver
 
     def completeness(sql: str, cols: list[str]) -> str:
         cells = " + ".join(f"count({c})" for c in cols)
@@ -404,7 +402,6 @@ CLEANING_REPORT_SQL = _cleaning_report_sql()
 
 
 def _validate_typed_sources_sql() -> str:
-    from carelake.functions.sqltext import iso_sql
 
     def misfit(dataset: str, col: str, fits: str) -> str:
         bad = f"\"{col}\" IS NOT NULL AND NOT coalesce({fits}, false)"
@@ -429,7 +426,6 @@ VALIDATE_TYPED_SOURCES_SQL = _validate_typed_sources_sql()
 
 
 def _late_visit_arrivals_sql() -> str:
-    from carelake.functions.sqltext import decimal_rounding
     g = _gold_sql()
     return decimal_rounding(f"""
 WITH f AS ({g['fait_consultation']}),

@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -66,7 +66,6 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     token = uuid.uuid4().hex[:12]
     staging = f"{path.rstrip('/')}.staging-{token}"
     previous = f"{path.rstrip('/')}.previous-{token}"
-    from pyspark.sql import Observation
     obs = Observation(f"publish_{token}")
     write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), staging, partition_by,
                 "overwrite", fmt, files)
