@@ -44,3 +44,11 @@ def test_sketches_within_bounds(spark, sf001):
     assert {c for c, n in counts.items() if n >= 0.01 * total} <= set(got)
     assert all(counts[c] >= 0.005 * total and abs(v - counts[c]) <= 0.005 * total
                for c, v in got.items())
+
+
+def test_distinct_estimate_ignores_partitioning(spark, sf001):
+    fact = Warehouse(spark, sf001).fait_consultation
+    a = sorted(map(tuple, analytics.approx_distinct_patients_by_year(fact).collect()))
+    shuffled = fact.repartition(7).sortWithinPartitions("id_prof")
+    b = sorted(map(tuple, analytics.approx_distinct_patients_by_year(shuffled).collect()))
+    assert a == b
