@@ -109,12 +109,6 @@ def _variants(lines: DataFrame) -> DataFrame:
         run, f"hash long, first {first}, variant long, role string")
 
 
-def _at(position: Column, lines: DataFrame, name: str) -> tuple[DataFrame, Column]:
-    """The text of the lines, to be joined at a (doc_id, place) position."""
-    texts = lines.select(F.struct("doc_id", "place").alias(f"_{name}"), F.col("line").alias(name))
-    return texts, position == F.col(f"_{name}")
-
-
 def _repeats(lines: DataFrame) -> DataFrame:
     """(doc_id, place) of the lines that an earlier one stands for."""
     position = F.struct("doc_id", "place")
@@ -124,8 +118,10 @@ def _repeats(lines: DataFrame) -> DataFrame:
     keyed = distinct.select("hash", F.explode(F.array_distinct("keys")).alias("key"))
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     near = distinct.select("hash", "first").join(keyed.join(shared, "key", "left_semi").select("hash").distinct(), "hash")
-    texts, here = _at(F.col("first"), lines, "line")
-    emitted = stored(_variants(near.join(texts, here).select("hash", "first", "line")), "line-variants")
+    # both lines of any pair are among these, so texts are shuffled only here
+    texts = lines.select(position.alias("at"), "line")
+    near = stored(near.join(texts, F.col("first") == F.col("at")).select("hash", "first", "line"), "near-lines")
+    emitted = stored(_variants(near), "line-variants")
 
     def earliest(role: str) -> Column:
         return F.min(F.when(F.col("role") == role, F.col("first"))).alias(f"first_{role}")
@@ -135,9 +131,9 @@ def _repeats(lines: DataFrame) -> DataFrame:
     partner = (F.when(F.col("role") == "hole", F.col("first_hole"))
                .when(F.col("role") == "whole", F.col("first_less")).otherwise(F.col("first_whole")))
     candidates = (emitted.join(groups.where("n > 1"), "variant").withColumn("partner", partner)
-                  .where("partner < first").groupBy("hash").agg(F.min("first").alias("first"), F.min("partner").alias("partner")))
-    own, here = _at(F.col("first"), lines, "own")
-    other, there = _at(F.col("partner"), lines, "other")
+                  .where("partner < first").groupBy("hash").agg(F.min("partner").alias("partner")))
+    own = near.select("hash", F.col("line").alias("own"))
+    other = near.select(F.col("first").alias("partner"), F.col("line").alias("other"))
 
     def verify(batches):
         for batch in batches:
@@ -145,7 +141,7 @@ def _repeats(lines: DataFrame) -> DataFrame:
                 batch.column(1).to_pylist(), batch.column(2).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(pa.array(keep, pa.bool_()))], ["hash"])
 
-    edited = (candidates.join(own, here).join(other, there).select("hash", "own", "other")
+    edited = (candidates.join(own, "hash").join(other, "partner").select("hash", "own", "other")
               .mapInArrow(verify, "hash long").withColumn("edited", F.lit(True)))
     marked = distinct.select("hash", "first").join(edited, "hash", "left")
     return (lines.select("doc_id", "place", "hash").join(marked, "hash")

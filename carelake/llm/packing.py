@@ -43,7 +43,7 @@ class WordEncoder:
     def __init__(self, path: str, most_words: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-        self.whole = Tokenizer.from_file(path)
+        self.path, self.whole = path, None
         with open(path, encoding="utf-8") as file:
             plain = json.load(file)
         #: With these, a text's words can't be encoded one by one.
@@ -52,7 +52,7 @@ class WordEncoder:
             "type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, {
                 "type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}}
         self.words = Tokenizer.from_str(json.dumps(plain))
-        vocabulary = self.whole.get_vocab()
+        vocabulary = plain["model"]["vocab"]
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.most_words, self.pieces, self.chunks = most_words, {}, {}
@@ -74,6 +74,8 @@ class WordEncoder:
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         if any(name in text for name in self.special):
+            if self.whole is None:
+                self.whole = type(self.words).from_file(self.path)
             return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         chunks = text.split()
         if len(self.chunks) > self.most_words:
