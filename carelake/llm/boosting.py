@@ -9,7 +9,7 @@ class BoostedTrees:
     """Trees of a fixed depth, fitted to the logistic loss by Newton steps on
     features cut into at most 32 bins."""
 
-    def __init__(self, trees: int = 24, depth: int = 4, rate: float = 0.3, ridge: float = 1.0):
+    def __init__(self, trees: int = 40, depth: int = 4, rate: float = 0.3, ridge: float = 1.0):
         self.trees, self.depth, self.rate, self.ridge = trees, depth, rate, ridge
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> BoostedTrees:

@@ -282,7 +282,7 @@ def training_page(draw: random.Random) -> str:
 
 
 @cache
-def trained(pages: int = 300, seed: int = 7) -> Extractor:
+def trained(pages: int = 400, seed: int = 7) -> Extractor:
     """The extractor fitted on ``pages`` made-up pages."""
     draw = random.Random(seed)
     sources = [training_page(draw) for _ in range(pages)]

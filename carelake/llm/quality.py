@@ -125,7 +125,9 @@ def judged(measured: DataFrame, limits: DataFrame, name: str = "measures") -> Da
     return (measured.join(limits, F.col("lang").eqNullSafe(F.col("_lang"))
                           & F.col("source").eqNullSafe(F.col("_source")), "left")
             .withColumn("base_failed", base_failed(m))
-            .withColumn("kept", ~base_failed(m) & F.coalesce(fits, F.lit(False)))
+            # one condition over both sides: the planner would measure a text again
+            # to test a part of it before the join
+            .withColumn("kept", F.when(base_failed(m), False).otherwise(F.coalesce(fits, F.lit(False))))
             .drop("_lang", "_source", "_cutoffs"))
 
 
@@ -150,7 +152,8 @@ def accepted(docs: DataFrame) -> DataFrame:
     cutoffs.
     """
     name = "_measures"
-    limits = cutoffs(with_measures(docs.select("text", "lang", "source"), name).drop("text"), name)
+    measured = with_measures(docs.select("text", "lang", "source"), name).drop("text")
+    limits = cutoffs(stored(measured, "quality-measures"), name)
     rows = docs.select(F.struct("*").alias("_row"), "text", "lang", "source")
     kept = judged(with_measures(rows, name), limits, name).where("kept")
     return kept.select("_row.*")

@@ -106,11 +106,14 @@ class Network:
         chosen = flat[np.arange(len(flat)), targets.ravel()]
         return (chosen - np.log(np.exp(flat).sum(axis=1))).reshape(targets.shape)
 
-    def train(self, lanes: Lanes, passes: int = 2, window: int = 24, rate: float = 0.01) -> Network:
+    def train(self, lanes: Lanes, least_steps: int = 500, window: int = 24, rate: float = 0.01) -> Network:
         """Truncated backpropagation: gradients stop at the start of a window,
-        the state is carried into it."""
+        the state is carried into it. The documents are read twice or more,
+        until the weights have been changed ``least_steps`` times."""
         n, moments = self.hidden, [(np.zeros_like(w), np.zeros_like(w)) for w in self.weights]
-        steps, done = passes * sum(1 for _ in lanes.windows(window)), 0
+        windows = sum(1 for _ in lanes.windows(window))
+        passes = max(2, -(-least_steps // windows))
+        steps, done = passes * windows, 0
         for _ in range(passes):
             state = np.zeros((lanes.read.shape[1], n), np.float32)
             for part in lanes.windows(window):
