@@ -12,8 +12,10 @@ Design notes for large inputs:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,22 +53,6 @@ def lookup(df: DataFrame, ref: DataFrame, left_key: Column | str, right_key: str
     return df.join(small, left == F.col("_lookup_key"), "left").drop("_lookup_key")
 
 
-def planned_size(df: DataFrame) -> int:
-    """Catalyst's size estimate of a DataFrame's result, in bytes, computed
-    from the files read and the plan without running a job. It is the
-    estimate the planner uses for its own broadcast decisions; joins multiply
-    the estimates of their sides, so tables derived through joins come out
-    large and are not broadcast on this basis."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether a join side may be broadcast: its planned size is under the
-    session's broadcast threshold (a threshold of -1 disables broadcasts)."""
-    limit = int(df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
-    return limit > 0 and planned_size(df) <= limit
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first k rows in a total order (planned as TakeOrderedAndProject)."""
     return df.orderBy(*order).limit(k)
@@ -105,10 +91,8 @@ def with_surrogate_key(df: DataFrame, name: str, order: Sequence[str] | None = N
     return df.select(F.monotonically_increasing_id().alias(name), *df.columns)
 
 
-def _bucket_boundaries(df: DataFrame, column: str, buckets: int) -> list:
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.approxQuantile(column, probs, 0.001) if probs else []
-    return sorted(set(b for b in bounds if b is not None))
+#: Rows that one task numbers when a table gets ordinals.
+ROWS_PER_BUCKET = 1_000_000
 
 
 def numbered(df: DataFrame, order: Sequence[str], name: str = "ordinal",
@@ -117,34 +101,31 @@ def numbered(df: DataFrame, order: Sequence[str], name: str = "ordinal",
     returns it with the row count.
 
     The first order column (numeric) is cut into range buckets at approximate
-    quantiles; rows are numbered inside their bucket and shifted by the number
-    of rows of all lower buckets. Only the bucket boundaries and per-bucket
-    counts (one value per bucket) reach the driver, and the numbering is exact
+    quantiles, one for each ``ROWS_PER_BUCKET`` rows by default. Rows are
+    numbered inside their bucket and shifted by the number of rows of all lower
+    buckets, which come from a small joined table. The numbering is exact
     whatever the boundaries are, because a bucket holds a contiguous range.
     """
-    spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     first = order[0]
-    bounds = _bucket_boundaries(df.where(F.col(first).isNotNull()), first, max(n, 1))
-    bucket = F.lit(0)
-    for b in bounds:
-        bucket = bucket + (F.col(first) > F.lit(b)).cast("int")
+    known = df.where(F.col(first).isNotNull())
+    n = buckets or -(-known.count() // ROWS_PER_BUCKET)
+    bounds = known.approxQuantile(first, [i / n for i in range(1, n)], 0.25 / n) if n > 1 else []
+    splits = [-math.inf, *(sorted(set(bounds)) or [0.0]), math.inf]
     # NULL order values sort first, so they take a bucket of their own below 0.
-    bucket = F.when(F.col(first).isNull(), F.lit(-1)).otherwise(bucket)
-    tagged = df.withColumn("_bucket", bucket)
-    counts = sorted((r["_bucket"], r["count"]) for r in tagged.groupBy("_bucket").count().collect())
-    offsets, running = {}, 0
-    for b, c in counts:
-        offsets[b] = running
-        running += c
-    if offsets:
-        offset_map = F.create_map(*[F.lit(x) for kv in offsets.items() for x in kv])
-        offset = offset_map[F.col("_bucket")]
-    else:
-        offset = F.lit(0)
+    tagged = df.withColumn("_place", F.col(first).cast("double"))
+    cut = Bucketizer(splits=splits, inputCol="_place", outputCol="_bucket", handleInvalid="keep")
+    tagged = cut.transform(tagged).withColumn(
+        "_bucket", F.when(F.col(first).isNull(), -1).otherwise(F.col("_bucket")).cast("int")).drop("_place")
+    offsets, running = [], 0
+    for row in tagged.groupBy("_bucket").count().orderBy("_bucket").collect():
+        offsets.append((row["_bucket"], running))
+        running += row["count"]
+    shift = df.sparkSession.createDataFrame(offsets, "_lower int, _offset bigint")
     w = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    out = (tagged.withColumn(name, (offset + F.row_number().over(w)).cast("bigint"))
-           .drop("_bucket"))
+    ranked = tagged.withColumn("_rank", F.row_number().over(w))
+    out = (ranked.join(shift, F.col("_bucket") == F.col("_lower"))
+           .withColumn(name, (F.col("_offset") + F.col("_rank")).cast("bigint"))
+           .drop("_bucket", "_lower", "_offset", "_rank"))
     return out, running
 
 
@@ -183,14 +164,3 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
-
-
-def extract_dimension(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A small dimension derived from a wider table: its distinct value
-    combinations (aggregated map-side before the shuffle)."""
-    return df.select(*columns).distinct()
-
-
-def preview(df: DataFrame, n: int = 20) -> list:
-    """First ``n`` rows, in no particular order, for a quick look."""
-    return df.limit(n).collect()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from carelake.functions.columns import (band, band_rank, minutes_between, month_label,
                                         percent, prefix, round_half_up)
 from carelake.functions.sqltext import decimal_rounding, with_views
-from carelake.operators.relational import fits_broadcast, lookup, top_k, with_share
+from carelake.operators.relational import lookup, top_k, with_share
 from carelake.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from carelake.plans import gold
 
@@ -102,16 +102,11 @@ def _visits_with_specialty(fait_consultation: DataFrame, dim_professionnel: Data
     """Visit counts per (``keys``, practitioner, patient) with the practitioner's
     specialty, in a column ``n``.
 
-    When the practitioner table's planned size fits the broadcast threshold,
-    it is broadcast and visits keep one row each (``n`` = 1); otherwise the
-    visits are first reduced to practitioner-patient counts so that the
-    sort-merge join shuffles far fewer rows than the visit fact holds.
+    The visits are first reduced to practitioner-patient counts, so the join
+    handles far fewer rows than the visit fact holds.
     """
     prof = dim_professionnel.select("id_prof", "nom_specialite")
     visits = fait_consultation.where(F.col("id_prof").isNotNull())
-    if fits_broadcast(prof):
-        return (visits.select(*keys, "id_prof", "id_patient", F.lit(1).alias("n"))
-                .join(F.broadcast(prof), "id_prof", "inner"))
     pairs = visits.groupBy(*keys, "id_prof", "id_patient").agg(F.count(F.lit(1)).alias("n"))
     return pairs.join(prof, "id_prof", "inner")
 

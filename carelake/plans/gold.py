@@ -173,18 +173,18 @@ def build_fait_satisfaction(clean_satisfaction: DataFrame, year: int = 2019) ->
 
 
 def build_fact_medication(prescriptions: DataFrame, fait_consultation: DataFrame) -> DataFrame:
-    """Medication fact: one row per prescription line of a known visit.
+    """Medication fact: one row per prescription line.
 
     ``prescriptions`` carries ``id_consultation, code_medicament, quantite,
-    prix_unitaire``; patient and calendar keys come from the visit fact, and
-    lines of unknown visits are dropped.
+    prix_unitaire``; patient and calendar keys come from the visit fact and
+    are NULL for lines of unknown visits.
     """
     visits = fait_consultation.select("id_consultation", "id_patient", "id_temps", "annee",
                                       "mois")
     lines = prescriptions.select(
         "id_consultation", F.col("code_medicament").cast("string"),
         F.col("quantite").cast("int"), F.col("prix_unitaire").cast("double"))
-    fact = lines.join(visits, "id_consultation", "inner").select(
+    fact = lines.join(visits, "id_consultation", "left").select(
         "id_consultation", "code_medicament", "id_patient", "id_temps", "quantite",
         "prix_unitaire", (F.col("quantite") * F.col("prix_unitaire")).alias("montant"),
         "annee", "mois")

@@ -8,6 +8,7 @@ layers lazily through ``Warehouse`` and hand the plan to Spark in one piece.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,27 +21,46 @@ from carelake.sources import schemas
 from carelake.sources.raw import RawSources, read_parquet_source
 from carelake.sources.sinks import publish, read_table
 
+log = logging.getLogger(__name__)
+
+
+def _cleaned(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Cleans one source, stores the table with its lineage columns, and
+    returns the stored table without them."""
+    target = run_dir(spark, "silver")
+    layers.write_silver(lambda source: read_parquet_source(spark, source_dir, source), target,
+                        _run_time(), [name])
+    return read_table(spark, f"{target}/{name}").drop("ingestion_date", "transformation_timestamp")
+
+
+def _published(df: DataFrame, name: str) -> DataFrame:
+    """Publishes a gold table in its partitions and returns it as stored."""
+    path = f"{run_dir(df.sparkSession, 'gold')}/{name}"
+    rows = publish(df, path, layers.PARTITIONS.get(name, []))
+    log.info("%s: %d rows published", name, rows)
+    return read_table(df.sparkSession, path).select(df.columns)
+
 
 # cleaned layer --------------------------------------------------------------
 
 def clean_patients(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).clean_patients
+    return _cleaned(spark, source_dir, "patient")
 
 
 def clean_consultations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).clean_consultations
+    return _cleaned(spark, source_dir, "consultation")
 
 
 def clean_facilities(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).clean_facilities
+    return _cleaned(spark, source_dir, "etablissement_sante")
 
 
 def clean_satisfaction(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).clean_satisfaction
+    return _cleaned(spark, source_dir, "satisfaction_2019")
 
 
 def clean_deaths(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).clean_deaths
+    return _cleaned(spark, source_dir, "deces_2019")
 
 
 def deaths_for_year(spark: SparkSession, source_dir: str, year: int = 2019,
@@ -65,43 +85,43 @@ def dim_temps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_patient(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).dim_patient
+    return _published(Warehouse(spark, source_dir).dim_patient, "dim_patient")
 
 
 def dim_diagnostic(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).dim_diagnostic
+    return _published(Warehouse(spark, source_dir).dim_diagnostic, "dim_diagnostic")
 
 
 def dim_professionnel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).dim_professionnel
+    return _published(Warehouse(spark, source_dir).dim_professionnel, "dim_professionnel")
 
 
 def dim_etablissement(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).dim_etablissement
+    return _published(Warehouse(spark, source_dir).dim_etablissement, "dim_etablissement")
 
 
 def dim_mutuelle(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).dim_mutuelle
+    return _published(Warehouse(spark, source_dir).dim_mutuelle, "dim_mutuelle")
 
 
 def fait_consultation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).fait_consultation
+    return _published(Warehouse(spark, source_dir).fait_consultation, "fait_consultation")
 
 
 def stays_from_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).fait_hospitalisation
+    return _published(Warehouse(spark, source_dir).fait_hospitalisation, "fait_hospitalisation")
 
 
 def stays_from_admissions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).stays_from_admissions
+    return _published(Warehouse(spark, source_dir).stays_from_admissions, "stays_from_admissions")
 
 
 def fait_deces(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).fait_deces
+    return _published(Warehouse(spark, source_dir).fait_deces, "fait_deces")
 
 
 def fait_satisfaction(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).fait_satisfaction
+    return _published(Warehouse(spark, source_dir).fait_satisfaction, "fait_satisfaction")
 
 
 # reports ----------------------------------------------------------------------
@@ -345,8 +365,8 @@ def link_deaths_to_patients(spark: SparkSession, source_dir: str,
 def release_patient_dimension(spark: SparkSession, source_dir: str,
                               salt: str | None = None) -> DataFrame:
     w = Warehouse(spark, source_dir)
-    return privacy.release_patient_dimension(w.dim_patient, w.clean_consultations,
-                                             salt or configured_salt(spark))
+    return _published(privacy.release_patient_dimension(
+        w.dim_patient, w.clean_consultations, salt or configured_salt(spark)), "release_patients")
 
 
 def suppress_small_groups(spark: SparkSession, source_dir: str, k: int = 5,
@@ -531,14 +551,13 @@ def partition_census(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mirror_bronze_to_object_store(spark: SparkSession, source_dir: str,
-                                  base_uri: str | None = None, fmt: str | None = None,
-                                  mode: str = "overwrite") -> DataFrame:
+                                  base_uri: str | None = None) -> DataFrame:
+    """Adds a snapshot of every raw table under ``base_uri`` and reports the
+    rows of the latest one as read back."""
     if base_uri is None:
         local = run_dir(spark, "mirror")
         base_uri = local if "://" in local or local.startswith("file:") else f"file://{local}"
-    base = base_uri
-    rows = layers.mirror_sources(spark, _loaders(spark, source_dir), base, _run_time(),
-                                 fmt=fmt, mode=mode)
+    rows = layers.mirror_sources(spark, _loaders(spark, source_dir), base_uri, _run_time())
     return spark.createDataFrame(rows, "dataset string, rows bigint")
 
 

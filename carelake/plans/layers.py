@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from collections.abc import Callable, Mapping
 
@@ -26,6 +27,8 @@ from carelake.sources.sinks import path_exists, publish, read_table
 RUN_RECORD = StructType([StructField("source", StringType()), StructField("dataset", StringType()),
                          StructField("rows", LongType()), StructField("status", StringType())])
 
+log = logging.getLogger(__name__)
+
 # Partition columns of the stored facts.
 PARTITIONS = {
     "fait_consultation": ["annee", "mois"],
@@ -41,7 +44,10 @@ GOLD_TABLES = ("dim_temps", "dim_patient", "dim_diagnostic", "dim_professionnel"
 
 
 def with_ingestion(df: DataFrame, run_time: dt.datetime) -> DataFrame:
-    """Adds the run's timestamp and its date to every row."""
+    """Adds the run's timestamp and its date to every row. A ``run_time``
+    without a zone is in UTC."""
+    if run_time.tzinfo is None:
+        run_time = run_time.replace(tzinfo=dt.timezone.utc)
     ts = F.lit(run_time).cast("timestamp")
     return df.withColumn("ingestion_timestamp", ts).withColumn("ingestion_date", F.to_date(ts))
 
@@ -59,6 +65,7 @@ def land_bronze(spark: SparkSession, loaders: Mapping[str, Callable[[], DataFram
             rows = publish(df, f"{bronze_dir}/{name}", parts)
             records.append((origin, name, rows, "SUCCESS"))
         except Exception:
+            log.exception("landing %s failed", name)
             records.append((origin, name, 0, "ERROR"))
     return records
 
@@ -88,8 +95,9 @@ def silver_tables(raw: Callable[[str], DataFrame]) -> dict[str, Callable[[], Dat
 
 
 def write_silver(raw: Callable[[str], DataFrame], silver_dir: str, run_time: dt.datetime,
-                 names=None) -> dict[str, tuple[int, int]]:
-    """Cleans and stores each table; returns (rows in, rows out) per table.
+                 names=None, landed: dt.datetime | None = None) -> dict[str, tuple[int, int]]:
+    """Cleans and stores each table with the date on which its source was
+    ``landed``; returns (rows in, rows out) per table.
 
     Both counts are observed while the table is written, so the raw input is
     read once.
@@ -99,9 +107,11 @@ def write_silver(raw: Callable[[str], DataFrame], silver_dir: str, run_time: dt.
         src, clean = SILVER_TABLES[name]
         seen = Observation(f"rows_in_{name}_{uuid.uuid4().hex[:8]}")
         cleaned = clean(raw(src).observe(seen, F.count(F.lit(1)).alias("rows")))
-        df = cleaned.withColumn("transformation_timestamp", F.lit(run_time).cast("timestamp"))
+        df = (with_ingestion(cleaned, landed or run_time).drop("ingestion_timestamp")
+              .withColumn("transformation_timestamp", F.lit(run_time.replace(tzinfo=dt.timezone.utc)).cast("timestamp")))
         rows_out = publish(df, f"{silver_dir}/{name}")
         out[name] = (int(seen.get.get("rows", 0)), rows_out)
+        log.info("%s: %d rows in, %d rows out", name, *out[name])
     return out
 
 
@@ -185,7 +195,10 @@ def rebuild_star_schema(spark: SparkSession, source_dir: str, target_dir: str,
         return read_bronze(spark, bronze_dir, name).drop("ingestion_timestamp", "ingestion_date")
 
     missing_clean = [n for n in SILVER_TABLES if not path_exists(spark, f"{silver_dir}/{n}")]
-    write_silver(raw, silver_dir, run_time, missing_clean)
+    if missing_clean:
+        day = read_bronze(spark, bronze_dir, "patient").agg(F.max("ingestion_date")).first()[0]
+        landed = dt.datetime.combine(day, dt.time(12)) if day else run_time
+        write_silver(raw, silver_dir, run_time, missing_clean, landed)
     return publish_gold(gold_from_silver(spark, silver_dir, raw), gold_dir, skip_existing=True)
 
 
@@ -207,12 +220,6 @@ def register_tables(spark: SparkSession, tables: Mapping[str, str],
     return out
 
 
-def drop_tables(spark: SparkSession, names, database: str | None = None) -> None:
-    """Removes catalog entries; the files of external tables stay."""
-    for name in names:
-        spark.sql(f"DROP TABLE IF EXISTS {database + '.' if database else ''}{name}")
-
-
 # Bucket layout of the facts: (table, bucket column, buckets).
 BUCKETS = [("fait_consultation", "id_patient", 32), ("fait_hospitalisation", "id_patient", 16),
            ("fait_deces", "code_lieu_deces", 16), ("fait_satisfaction", "finess", 8)]
@@ -265,34 +272,32 @@ def count_files(spark: SparkSession, path: str) -> int:
     return read_table(spark, path).select("_metadata.file_path").distinct().count()
 
 
-def versioned_format(spark: SparkSession) -> str:
-    """``delta`` when its connector is on the classpath, else ``parquet``."""
-    try:
-        spark._jvm.java.lang.Class.forName("io.delta.tables.DeltaTable")
-        return "delta"
-    except Exception:
-        return "parquet"
-
-
 def mirror_sources(spark: SparkSession, loaders: Mapping[str, Callable[[], DataFrame]],
-                   base_uri: str, run_time: dt.datetime, fmt: str | None = None,
-                   mode: str = "overwrite", partition_by: Mapping[str, list] | None = None
-                   ) -> list[tuple[str, int]]:
-    """Writes each raw snapshot with lineage to ``{base_uri}/{name}`` and reads
-    the latest snapshot back; returns (dataset, rows read)."""
-    fmt = fmt or versioned_format(spark)
+                   base_uri: str, run_time: dt.datetime) -> list[tuple[str, int]]:
+    """Writes each raw table with lineage as a new snapshot under
+    ``{base_uri}/{name}`` and reads the latest one back; returns (dataset,
+    rows read). Earlier snapshots stay as they are."""
     out = []
     for name, load in loaders.items():
         uri = f"{base_uri.rstrip('/')}/{name}"
-        writer = with_ingestion(load(), run_time).write.mode(mode).format(fmt)
-        parts = (partition_by or {}).get(name)
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.save(uri)
-        out.append((name, spark.read.format(fmt).load(uri).count()))
+        version = f"{run_time:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        with_ingestion(load(), run_time).write.parquet(f"{uri}/{version}")
+        out.append((name, read_snapshot(spark, uri).count()))
     return out
 
 
+def snapshots(spark: SparkSession, uri: str) -> list[str]:
+    """The complete snapshots of a mirrored table, oldest first."""
+    fs, path = sinks._fs(spark, uri)
+    names = [s.getPath().getName() for s in fs.listStatus(path)]
+    return sorted(n for n in names if path_exists(spark, f"{uri}/{n}/_SUCCESS"))
+
+
+def read_snapshot(spark: SparkSession, uri: str, version: str | None = None) -> DataFrame:
+    """A mirrored table as of ``version``, by default the latest."""
+    return spark.read.parquet(f"{uri}/{version or snapshots(spark, uri)[-1]}")
+
+
 def export_tables(tables: Mapping[str, DataFrame], url: str, schema: str = "gold",
                   properties: Mapping[str, str] | None = None, batch_size: int = 10_000,
                   num_partitions: int = 8) -> list[tuple[str, int, int, str]]:
@@ -315,26 +320,6 @@ def export_tables(tables: Mapping[str, DataFrame], url: str, schema: str = "gold
     return out
 
 
-def register_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
-    """Names tables for SQL in this session."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-
-
-def run_sql(spark: SparkSession, text: str, args: Mapping[str, object] | None = None) -> DataFrame:
-    """SQL over registered tables, with named parameters bound as literals."""
-    return spark.sql(text, args=dict(args or {}))
-
-
-def list_tables(spark: SparkSession, database: str | None = None) -> list[str]:
-    return [t.name for t in spark.catalog.listTables(database)]
-
-
-def read_versioned(spark: SparkSession, uri: str, fmt: str | None = None) -> DataFrame:
-    """Latest snapshot of a table written by ``mirror_sources``."""
-    return spark.read.format(fmt or versioned_format(spark)).load(uri)
-
-
 def describe(df: DataFrame, sample: int = 5) -> dict:
     """Row count, column count, schema and a few rows of a table."""
     return {"rows": df.count(), "columns": len(df.columns), "schema": df.schema.simpleString(),

@@ -17,19 +17,26 @@ from carelake.sources import schemas
 
 
 def _conform(df: DataFrame, name: str) -> DataFrame:
-    """Selects the declared columns in declared order with declared types."""
+    """The source with its declared columns first, in their declared types,
+    and any others behind them.
+
+    A missing declared column is an error, and so is a value that its declared
+    type can't hold; the error names the column. No value is changed in silence.
+    """
     schema = schemas.schema_of(name)
     present = {c.lower(): c for c in df.columns}
+    missing = [f.name for f in schema.fields if f.name.lower() not in present]
+    if missing:
+        raise ValueError(f"source {name} lacks the columns {', '.join(missing)}")
     cols = []
     for f in schema.fields:
-        src = present.get(f.name.lower())
-        if src is None:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        elif df.schema[src].dataType == f.dataType:
-            cols.append(F.col(src).alias(f.name))
-        else:
-            cols.append(F.col(src).try_cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+        value = F.col(f"`{present.pop(f.name.lower())}`")
+        typed = value.try_cast(f.dataType)
+        if df.select(value).schema[0].dataType != f.dataType:
+            misfit = F.concat(F.lit(f"column {f.name} of {name} can't hold the value "), value.cast("string"))
+            value = F.when(value.isNotNull() & typed.isNull(), F.raise_error(misfit)).otherwise(typed)
+        cols.append(value.alias(f.name))
+    return df.select(*cols, *[F.col(f"`{c}`") for c in present.values()])
 
 
 def read_parquet_source(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -13,8 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -58,22 +57,19 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (),
             fmt: str = "parquet", files: int | None = None) -> int:
-    """Staged replace of the table at ``path``; returns the rows written.
-
-    The row count is observed while writing, so the data is read once.
-    """
+    """Staged replace of the table at ``path``; returns the rows written,
+    counted from the footers of the staged files."""
     spark = df.sparkSession
     token = uuid.uuid4().hex[:12]
     staging = f"{path.rstrip('/')}.staging-{token}"
     previous = f"{path.rstrip('/')}.previous-{token}"
-    obs = Observation(f"publish_{token}")
-    write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), staging, partition_by,
-                "overwrite", fmt, files)
-    rows = int(obs.get.get("rows", 0))
-    if rows == 0 and partition_by:
-        # A partitioned write of no rows leaves no data file to read a schema
-        # from; an unpartitioned empty file keeps the table readable and typed.
-        df.limit(0).coalesce(1).write.mode("overwrite").format(fmt).save(staging)
+    write_table(df, staging, partition_by, "overwrite", fmt, files)
+    rows = spark.read.format(fmt).schema(df.schema).load(staging).count()
+    if rows == 0:
+        # A write of no rows may leave no data file to read a schema from; an
+        # unpartitioned empty file keeps the table readable and typed.
+        empty = spark.createDataFrame([], df.schema).coalesce(1)
+        empty.write.mode("overwrite").format(fmt).save(staging)
     replace_with(spark, staging, path, previous)
     return rows
 
@@ -92,11 +88,6 @@ def replace_with(spark: SparkSession, staging: str, path: str, previous: str) ->
         raise
 
 
-def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Appends files to a table; readers merge schemas of old and new files."""
-    write_table(df, path, partition_by, mode="append")
-
-
 def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
     """Reads a stored table, discovering its partition columns."""
     return spark.read.option("mergeSchema", merge_schema).parquet(path)

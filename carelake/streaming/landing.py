@@ -37,10 +37,11 @@ def merge_cleaned_batch(spark: SparkSession, batch: DataFrame, table_path: str,
     shared_dir(spark)
     candidates = silver.clean_consultations(batch).select(*CLEAN_COLUMNS, id_bucket(buckets))
     candidates = candidates.checkpoint(eager=True)
+    # a declared schema also reads a table whose first batches had no valid visit
     if path_exists(spark, table_path):
         touched = [r["bucket"] for r in candidates.select("bucket").distinct().collect()]
         stored = keep_smallest_per_key(
-            read_table(spark, table_path).where(F.col("bucket").isin(touched))
+            spark.read.schema(candidates.schema).parquet(table_path).where(F.col("bucket").isin(touched))
             .select(*CLEAN_COLUMNS), ["id_consultation"])
         stored = stored.select("id_consultation",
                                F.struct(*CLEAN_COLUMNS).alias("_stored"))

@@ -69,7 +69,7 @@ def test_urgency_counts(spark):
             for r in out] == [(2019, 1, 2, 2, 50.0)]
 
 
-def test_medication_fact_keeps_lines_of_known_visits(spark):
+def test_medication_fact_keeps_lines_of_unknown_visits(spark):
     visits = spark.createDataFrame([_visit(1, 10, "P1", 15, None), _visit(2, 11, "P1", 15, None)],
                                    FACT).drop("cout")
     lines = spark.createDataFrame([(1, "M1", 2, 3.5), (1, "M2", 1, 10.0), (9, "M1", 1, 1.0)],
@@ -77,5 +77,5 @@ def test_medication_fact_keeps_lines_of_known_visits(spark):
                                   "prix_unitaire double")
     out = gold.build_fact_medication(lines, visits).collect()
     assert sorted((r.id_consultation, r.code_medicament, r.id_patient, r.montant) for r in out) == \
-        [(1, "M1", 10, 7.0), (1, "M2", 10, 10.0)]
-    assert len({r.id_ligne for r in out}) == 2
+        [(1, "M1", 10, 7.0), (1, "M2", 10, 10.0), (9, "M1", None, 1.0)]
+    assert len({r.id_ligne for r in out}) == 3
