@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.common import let, stored
+from carelake.llm.common import stored
 
 _hash = xxhash.xxh64_intdigest
 
@@ -68,24 +68,51 @@ def within_one_edit(a: list[bytes], b: list[bytes]) -> bool:
 def _lines(docs: DataFrame, least_words: int) -> DataFrame:
     def run(batches):
         for batch in batches:
-            rows, places, hashes, keys, lines = [], [], [], [], []
-            for row, text in enumerate(batch.column(1)):
+            rows, places, hashes, keys = [], [], [], []
+            for row, text in enumerate(batch.column(2)):
                 for place, line in enumerate((text.as_py() or "").split("\n")):
                     parts = words(line)
                     if len(parts) >= least_words:
                         rows.append(row)
                         places.append(place)
-                        lines.append(line)
                         hashes.append(_signed(_hash(b" ".join(parts))))
                         keys.append(half_keys(parts))
+            at = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()),
-                 pa.array(hashes, pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(lines, pa.string())],
-                ["doc_id", "place", "hash", "keys", "line"])
+                [batch.column(0).take(at), batch.column(1).take(at), pa.array(places, pa.int32()),
+                 pa.array(hashes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+                ["doc_id", "version", "place", "hash", "keys"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text").mapInArrow(
-        run, f"doc_id {key}, place int, hash long, keys array<long>, line string")
+    return docs.mapInArrow(run, f"doc_id {key}, version long, place int, hash long, keys array<long>")
+
+
+def _texts(docs: DataFrame, near: DataFrame) -> DataFrame:
+    """``near`` lines with their words. Only documents that hold some are read
+    again, so no other line is ever stored or shuffled as text."""
+    def run(batches):
+        for batch in batches:
+            rows, places, hashes, lines = [], [], [], []
+            for row, (text, wanted) in enumerate(zip(batch.column(2), batch.column(3).to_pylist())):
+                text = text.as_py().split("\n")
+                for line in wanted:
+                    rows.append(row)
+                    places.append(line["place"])
+                    hashes.append(line["hash"])
+                    lines.append(b" ".join(words(text[line["place"]])))
+            at = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(at), batch.column(1).take(at), pa.array(places, pa.int32()),
+                 pa.array(hashes, pa.int64()), pa.array(lines, pa.binary())],
+                ["doc_id", "version", "place", "hash", "line"])
+
+    wanted = near.groupBy("first.doc_id", "first.version").agg(
+        F.collect_list(F.struct("first.place", "hash")).alias("wanted"))
+    key = docs.schema["doc_id"].dataType.simpleString()
+    found = docs.join(wanted, ["doc_id", "version"]).select("doc_id", "version", "text", "wanted").mapInArrow(
+        run, f"doc_id {key}, version long, place int, hash long, line binary")
+    # repeated rows give a line more than once
+    return found.dropDuplicates(["hash"]).select("hash", F.struct("doc_id", "version", "place").alias("first"), "line")
 
 
 def _variants(lines: DataFrame) -> DataFrame:
@@ -95,7 +122,7 @@ def _variants(lines: DataFrame) -> DataFrame:
                 part = batch.slice(lo, 2000)
                 rows, keys, roles = [], [], []
                 for row, line in enumerate(part.column(2).to_pylist()):
-                    for key, role in variants(words(line)):
+                    for key, role in variants(line.split()):
                         rows.append(row)
                         keys.append(key)
                         roles.append(role)
@@ -109,18 +136,18 @@ def _variants(lines: DataFrame) -> DataFrame:
         run, f"hash long, first {first}, variant long, role string")
 
 
-def _repeats(lines: DataFrame) -> DataFrame:
-    """(doc_id, place) of the lines that an earlier one stands for."""
-    position = F.struct("doc_id", "place")
+def _repeats(docs: DataFrame, least_words: int) -> DataFrame:
+    """(doc_id, version, place) of the lines that an earlier one stands for."""
+    lines = stored(_lines(docs, least_words), "lines")
+    position = F.struct("doc_id", "version", "place")
     # copies first: from here on a line is one row, at its earliest position
     distinct = stored(lines.groupBy("hash").agg(
-        F.min(position).alias("first"), F.min("keys").alias("keys")), "distinct-lines")
+        F.min(position).alias("first"), F.min("keys").alias("keys"), F.count(F.lit(1)).alias("n")), "distinct-lines")
     keyed = distinct.select("hash", F.explode(F.array_distinct("keys")).alias("key"))
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    # both lines of any pair are among these
     near = distinct.select("hash", "first").join(keyed.join(shared, "key", "left_semi").select("hash").distinct(), "hash")
-    # both lines of any pair are among these, so texts are shuffled only here
-    texts = lines.select(position.alias("at"), "line")
-    near = stored(near.join(texts, F.col("first") == F.col("at")).select("hash", "first", "line"), "near-lines")
+    near = stored(_texts(docs, near), "near-lines")
     emitted = stored(_variants(near), "line-variants")
 
     def earliest(role: str) -> Column:
@@ -137,15 +164,15 @@ def _repeats(lines: DataFrame) -> DataFrame:
 
     def verify(batches):
         for batch in batches:
-            keep = [within_one_edit(words(a), words(b)) for a, b in zip(
+            keep = [within_one_edit(a.split(), b.split()) for a, b in zip(
                 batch.column(1).to_pylist(), batch.column(2).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(pa.array(keep, pa.bool_()))], ["hash"])
 
     edited = (candidates.join(own, "hash").join(other, "partner").select("hash", "own", "other")
               .mapInArrow(verify, "hash long").withColumn("edited", F.lit(True)))
-    marked = distinct.select("hash", "first").join(edited, "hash", "left")
-    return (lines.select("doc_id", "place", "hash").join(marked, "hash")
-            .where(F.col("edited") | (F.col("first") != position)).select("doc_id", "place"))
+    marked = distinct.select("hash", "first", "n").join(edited, "hash", "left").where("edited or n > 1")
+    return (lines.select("doc_id", "version", "place", "hash").join(marked, "hash")
+            .where(F.col("edited") | (F.col("first") != position)).select("doc_id", "version", "place"))
 
 
 def deduplicated(docs: DataFrame, least_words: int = 5) -> DataFrame:
@@ -155,15 +182,22 @@ def deduplicated(docs: DataFrame, least_words: int = 5) -> DataFrame:
     A line goes if an earlier one, by doc_id and place, equals it or differs in
     one word (inserted, missing or replaced; A-Z in any case). Lines of fewer
     than ``least_words`` words stay: in a shorter one a word is too much. Rows
-    without a doc_id or text are returned as they are, and rows that share a
-    doc_id count as one document.
+    without a doc_id or text are returned as they are. Rows that share doc_id
+    and text count as one document; those that share only the doc_id are
+    documents of their own, in the order of their texts' hashes.
     """
-    repeats = _repeats(stored(_lines(docs, least_words), "lines"))
-    per_doc = repeats.groupBy(F.col("doc_id").alias("_doc_id")).agg(F.sort_array(F.collect_set("place")).alias("removed"))
-    lines = F.split("text", "\n")
-    places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed"))
-    joined = docs.drop("n_lines", "removed").join(per_doc, F.col("doc_id") == F.col("_doc_id"), "left")
-    kept = let(lines, lambda x: F.transform(places, lambda i: F.get(x, i)))
-    return (joined.withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)))
+    version = F.xxhash64("text")
+    repeats = _repeats(docs.where("doc_id is not null and text is not null").select(
+        "doc_id", version.alias("version"), "text"), least_words)
+    per_doc = repeats.groupBy(F.col("doc_id").alias("_doc_id"), F.col("version").alias("_version")).agg(
+        F.sort_array(F.collect_set("place")).alias("removed"))
+    joined = docs.drop("n_lines", "removed").join(
+        per_doc, (F.col("doc_id") == F.col("_doc_id")) & (version == F.col("_version")), "left")
+    # a column of its own, so that a text is split once
+    split = joined.withColumn("_lines", F.split("text", "\n"))
+    places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("removed"))
+    kept = F.transform(places, lambda i: F.get("_lines", i))
+    return (split.withColumn("n_lines", F.coalesce(F.size("_lines"), F.lit(0)))
             .withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-            .withColumn("removed", F.coalesce("removed", F.array().cast("array<int>"))).drop("_doc_id"))
+            .withColumn("removed", F.coalesce("removed", F.array().cast("array<int>")))
+            .drop("_doc_id", "_version", "_lines"))

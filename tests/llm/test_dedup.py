@@ -67,6 +67,13 @@ def test_lines_of_odd_rows(spark):
     assert lines.deduplicated(docs.limit(0)).count() == 0
 
 
+def test_lines_of_documents_that_share_an_id(spark):
+    common, own = "a line that both of them hold", "a line of its own in this place"
+    rows = [(1, f"{common}\nx"), (2, f"{common}\nfirst"), (2, f"{own}\nsecond"), (2, f"{own}\nsecond")]
+    found = lines.deduplicated(spark.createDataFrame(rows, DOCS))
+    assert sorted(r["text"] for r in found.collect()) == sorted([f"{common}\nx", "first", *[f"{own}\nsecond"] * 2])
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_within_one_edit(seed):
     made = [x.encode().split() for x in made_up_lines(seed)]
