@@ -88,8 +88,8 @@ def _lines(docs: DataFrame, least_words: int) -> DataFrame:
 
 
 def _texts(docs: DataFrame, near: DataFrame) -> DataFrame:
-    """``near`` lines with their words. Only documents that hold some are read
-    again, so no other line is ever stored or shuffled as text."""
+    """``near`` lines with their words, and a number that grows with their
+    position. No other line is ever stored or shuffled as text."""
     def run(batches):
         for batch in batches:
             rows, places, hashes, lines = [], [], [], []
@@ -112,7 +112,8 @@ def _texts(docs: DataFrame, near: DataFrame) -> DataFrame:
     found = docs.join(wanted, ["doc_id", "version"]).select("doc_id", "version", "text", "wanted").mapInArrow(
         run, f"doc_id {key}, version long, place int, hash long, line binary")
     # repeated rows give a line more than once
-    return found.dropDuplicates(["hash"]).select("hash", F.struct("doc_id", "version", "place").alias("first"), "line")
+    return found.dropDuplicates(["hash"]).orderBy("doc_id", "version", "place").select(
+        "hash", F.monotonically_increasing_id().alias("number"), "line")
 
 
 def _variants(lines: DataFrame) -> DataFrame:
@@ -121,19 +122,16 @@ def _variants(lines: DataFrame) -> DataFrame:
             for lo in range(0, batch.num_rows, 2000):
                 part = batch.slice(lo, 2000)
                 rows, keys, roles = [], [], []
-                for row, line in enumerate(part.column(2).to_pylist()):
+                for row, line in enumerate(part.column(1).to_pylist()):
                     for key, role in variants(line.split()):
                         rows.append(row)
                         keys.append(key)
                         roles.append(role)
                 at = pa.array(rows, pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(at), part.column(1).take(at), pa.array(keys, pa.int64()), pa.array(roles)],
-                    ["hash", "first", "variant", "role"])
+                    [part.column(0).take(at), pa.array(keys, pa.int64()), pa.array(roles)], ["number", "variant", "role"])
 
-    first = lines.schema["first"].dataType.simpleString()
-    return lines.select("hash", "first", "line").mapInArrow(
-        run, f"hash long, first {first}, variant long, role string")
+    return lines.select("number", "line").mapInArrow(run, "number long, variant long, role string")
 
 
 def _repeats(docs: DataFrame, least_words: int) -> DataFrame:
@@ -151,16 +149,16 @@ def _repeats(docs: DataFrame, least_words: int) -> DataFrame:
     emitted = stored(_variants(near), "line-variants")
 
     def earliest(role: str) -> Column:
-        return F.min(F.when(F.col("role") == role, F.col("first"))).alias(f"first_{role}")
+        return F.min(F.when(F.col("role") == role, F.col("number"))).alias(f"first_{role}")
 
     groups = emitted.groupBy("variant").agg(*map(earliest, ("whole", "less", "hole")), F.count(F.lit(1)).alias("n"))
     # each role's neighbours: lines with the same hole, or the other of whole and less
     partner = (F.when(F.col("role") == "hole", F.col("first_hole"))
                .when(F.col("role") == "whole", F.col("first_less")).otherwise(F.col("first_whole")))
     candidates = (emitted.join(groups.where("n > 1"), "variant").withColumn("partner", partner)
-                  .where("partner < first").groupBy("hash").agg(F.min("partner").alias("partner")))
-    own = near.select("hash", F.col("line").alias("own"))
-    other = near.select(F.col("first").alias("partner"), F.col("line").alias("other"))
+                  .where("partner < number").groupBy("number").agg(F.min("partner").alias("partner")))
+    own = near.select("hash", "number", F.col("line").alias("own"))
+    other = near.select(F.col("number").alias("partner"), F.col("line").alias("other"))
 
     def verify(batches):
         for batch in batches:
@@ -168,7 +166,7 @@ def _repeats(docs: DataFrame, least_words: int) -> DataFrame:
                 batch.column(1).to_pylist(), batch.column(2).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(pa.array(keep, pa.bool_()))], ["hash"])
 
-    edited = (candidates.join(own, "hash").join(other, "partner").select("hash", "own", "other")
+    edited = (candidates.join(own, "number").join(other, "partner").select("hash", "own", "other")
               .mapInArrow(verify, "hash long").withColumn("edited", F.lit(True)))
     marked = distinct.select("hash", "first", "n").join(edited, "hash", "left").where("edited or n > 1")
     return (lines.select("doc_id", "version", "place", "hash").join(marked, "hash")
