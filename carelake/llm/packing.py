@@ -14,6 +14,7 @@ import json
 import os
 import unicodedata
 import zlib
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,7 @@ class WordEncoder:
     #: The tokenizer's own split pattern.
     PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
-    def __init__(self, path: str, most_words: int = 600_000):
+    def __init__(self, path: str, most_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.path, self.whole = path, None
@@ -55,21 +56,23 @@ class WordEncoder:
         vocabulary = plain["model"]["vocab"]
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.most_words, self.pieces, self.chunks = most_words, {}, {}
+        self.most_words, self.known = most_words, {}
 
     def _learn(self, chunks: list[str]) -> None:
-        split = [self.PIECES.findall(unicodedata.normalize("NFC", x).lower()) for x in chunks]
-        new = list({p for pieces in split for p in pieces if p not in self.pieces})
+        # chunks hold no white space, so they can be normalized together
+        plain = unicodedata.normalize("NFC", "\n".join(chunks)).lower().split("\n")
+        split = [(x,) if x.isalpha() else self.PIECES.findall(x) for x in plain]
+        new = list(set(chain.from_iterable(split)).difference(self.known))
         lines = [" ".join(new[i:i + 200]) for i in range(0, len(new), 200)]
         for i, line in enumerate(self.words.encode_batch_fast(lines, add_special_tokens=False)):
             ids = np.array(line.ids, np.uint32)
             cuts = ((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()
             raw, words = ids.tobytes(), new[i * 200:i * 200 + 200]
             for word, a, b in zip(words, [0, *cuts], cuts, strict=False):
-                self.pieces[word] = raw[a:b]
-        known = self.pieces
-        for chunk, pieces in zip(chunks, split):
-            self.chunks[chunk] = known[pieces[0]] if len(pieces) == 1 else b"".join([known[p] for p in pieces])
+                self.known[word] = raw[a:b]
+        ids_of = self.known.__getitem__
+        self.known.update([(chunk, b"".join(map(ids_of, pieces))) for chunk, pieces in zip(chunks, split)
+                           if len(pieces) != 1 or pieces[0] != chunk])
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
@@ -78,12 +81,11 @@ class WordEncoder:
                 self.whole = type(self.words).from_file(self.path)
             return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         chunks = text.split()
-        if len(self.chunks) > self.most_words:
-            self.pieces, self.chunks = {}, {}
-        known = self.chunks
-        if new := [x for x in set(chunks) if x not in known]:
+        if len(self.known) > self.most_words:
+            self.known = {}
+        if new := list(set(chunks).difference(self.known)):
             self._learn(new)
-        return b"".join([known[x] for x in chunks])
+        return b"".join(map(self.known.__getitem__, chunks))
 
 
 _encoders: dict[str, WordEncoder] = {}
