@@ -14,7 +14,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.plans import analytics, gold, layers, model, privacy, quality, silver
+from carelake.plans import analytics, gold, layers, model, monitoring, privacy, quality, silver
 from carelake.plans.warehouse import Warehouse
 from carelake.session import run_dir
 from carelake.sources import schemas
@@ -338,6 +338,36 @@ def visits_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.visits_by_weekday(w.fait_consultation, w.dim_temps)
 
 
+def practitioner_activity_by_specialty(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return monitoring.practitioner_activity_by_specialty(w.fait_consultation, w.dim_professionnel)
+
+
+def patient_follow_up_by_first_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monitoring.patient_follow_up_by_first_year(Warehouse(spark, source_dir).fait_consultation)
+
+
+def daily_hospital_census(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monitoring.daily_hospital_census(Warehouse(spark, source_dir).fait_hospitalisation)
+
+
+def excess_deaths_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = Warehouse(spark, source_dir).raw
+    return monitoring.excess_deaths_by_region(silver.deaths_typed(raw.deces), raw.departements)
+
+
+def activity_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores the cube for dashboards and returns it as stored."""
+    w = Warehouse(spark, source_dir)
+    return _published(monitoring.activity_cube(
+        w.fait_consultation, w.dim_patient, w.dim_diagnostic, w.dim_professionnel), "activity_cube")
+
+
+def activity_rates_by_axis(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return monitoring.activity_rates_by_axis(w.fait_consultation, w.fait_hospitalisation, w.dim_patient)
+
+
 # privacy ----------------------------------------------------------------------
 
 def configured_salt(spark: SparkSession) -> str:
