@@ -1,6 +1,7 @@
 """Runs one job from the command line.
 
     spark-submit -m carelake top_diagnoses /data/raw
+    python -m carelake top_diagnoses /data/gold --gold
     python -m carelake rebuild_star_schema_end_to_end /data/raw --output /data/reports/rebuild
 
 Without ``--output`` the result is printed; with it, the result is written as
@@ -16,6 +17,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from carelake.plans import jobs
+from carelake.plans.layers import stored_warehouse
 from carelake.sources.sinks import publish
 
 
@@ -30,11 +32,14 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="carelake", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(known))
     parser.add_argument("source_dir", help="folder with one Parquet snapshot per raw source")
+    parser.add_argument("--gold", action="store_true",
+                        help="source_dir holds a stored star schema: report from its tables")
     parser.add_argument("--output", help="write the result here instead of printing it")
     parser.add_argument("--rows", type=int, default=50, help="rows to print")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"carelake-{args.job}").getOrCreate()
-    result = known[args.job](spark, args.source_dir)
+    source = stored_warehouse(spark, args.source_dir) if args.gold else args.source_dir
+    result = known[args.job](spark, source)
     if args.output:
         print(f"{args.job}: {publish(result, args.output)} rows written to {args.output}")
     else:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import secrets
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,12 @@ def _cleaned(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_table(spark, f"{target}/{name}").drop("ingestion_date", "transformation_timestamp")
 
 
+def _warehouse(spark: SparkSession, source: str | Warehouse) -> Warehouse:
+    """The tables of a report: built from a folder of raw sources, or those of
+    a given warehouse, such as a stored one."""
+    return source if isinstance(source, Warehouse) else Warehouse(spark, source)
+
+
 def _published(df: DataFrame, name: str) -> DataFrame:
     """Publishes a gold table in its partitions and returns it as stored."""
     path = f"{run_dir(df.sparkSession, 'gold')}/{name}"
@@ -127,61 +134,61 @@ def fait_satisfaction(spark: SparkSession, source_dir: str) -> DataFrame:
 # reports ----------------------------------------------------------------------
 
 def count_visits(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.count_visits(Warehouse(spark, source_dir).fait_consultation)
+    return analytics.count_visits(_warehouse(spark, source_dir).fait_consultation)
 
 
 def visits_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.visits_by_year(Warehouse(spark, source_dir).fait_consultation)
+    return analytics.visits_by_year(_warehouse(spark, source_dir).fait_consultation)
 
 
 def top_diagnoses(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _warehouse(spark, source_dir)
     return analytics.top_diagnoses(w.fait_consultation, w.dim_diagnostic, k)
 
 
 def visits_by_specialty_share(spark: SparkSession, source_dir: str, k: int = 15) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _warehouse(spark, source_dir)
     return analytics.visits_by_specialty_share(w.fait_consultation, w.dim_professionnel, k)
 
 
 def top_specialties(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _warehouse(spark, source_dir)
     return analytics.top_specialties(w.fait_consultation, w.dim_professionnel, k)
 
 
 def monthly_visits_with_names(spark: SparkSession, source_dir: str,
                               year: int = 2019) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _warehouse(spark, source_dir)
     return analytics.monthly_visits_with_names(w.fait_consultation, w.dim_temps, year)
 
 
 def monthly_visits(spark: SparkSession, source_dir: str, year: int = 2019) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _warehouse(spark, source_dir)
     return analytics.monthly_visits(w.fait_consultation, w.dim_temps, year)
 
 
 def visits_by_calendar_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _warehouse(spark, source_dir)
     return analytics.visits_by_calendar_year(w.fait_consultation, w.dim_temps)
 
 
 def stay_stats_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.stay_stats_by_year(Warehouse(spark, source_dir).fait_hospitalisation)
+    return analytics.stay_stats_by_year(_warehouse(spark, source_dir).fait_hospitalisation)
 
 
 def deaths_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.deaths_by_age_band(Warehouse(spark, source_dir).fait_deces)
+    return analytics.deaths_by_age_band(_warehouse(spark, source_dir).fait_deces)
 
 
 def satisfaction_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _warehouse(spark, source_dir)
     return analytics.satisfaction_by_region(w.fait_satisfaction, w.dim_etablissement)
 
 
 def visits_by_quarter_sex_category(spark: SparkSession, source_dir: str, first_year: int = 2018,
                                    last_year: int = 2020, threshold: int = 100,
                                    k: int = 20) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _warehouse(spark, source_dir)
     return analytics.visits_by_quarter_sex_category(
         w.fait_consultation, w.dim_temps, w.dim_patient, w.dim_diagnostic, first_year,
         last_year, threshold, k)
@@ -189,7 +196,7 @@ def visits_by_quarter_sex_category(spark: SparkSession, source_dir: str, first_y
 
 def top_quarter_sex_label(spark: SparkSession, source_dir: str, first_year: int = 2018,
                           last_year: int = 2020, threshold: int = 50, k: int = 20) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _warehouse(spark, source_dir)
     return analytics.top_quarter_sex_label(
         w.fait_consultation, w.dim_temps, w.dim_patient, w.dim_diagnostic, first_year,
         last_year, threshold, k)
@@ -197,177 +204,199 @@ def top_quarter_sex_label(spark: SparkSession, source_dir: str, first_year: int
 
 def stays_by_category(spark: SparkSession, source_dir: str, threshold: int = 100,
                       k: int = 10) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _warehouse(spark, source_dir)
     return analytics.stays_by_category(w.fait_hospitalisation, w.dim_diagnostic, threshold, k)
 
 
 def stay_length_by_diagnosis(spark: SparkSession, source_dir: str, threshold: int = 100,
                              k: int = 20) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _warehouse(spark, source_dir)
     return analytics.stay_length_by_diagnosis(w.fait_hospitalisation, w.dim_diagnostic,
                                               threshold, k)
 
 
 def stay_length_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.stay_length_distribution(Warehouse(spark, source_dir).fait_hospitalisation)
+    return analytics.stay_length_distribution(_warehouse(spark, source_dir).fait_hospitalisation)
 
 
 def admission_stay_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.admission_stay_summary(Warehouse(spark, source_dir).stays_from_admissions)
+    return analytics.admission_stay_summary(_warehouse(spark, source_dir).stays_from_admissions)
 
 
 def admission_stays_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.admission_stays_by_year(Warehouse(spark, source_dir).stays_from_admissions)
+    return analytics.admission_stays_by_year(_warehouse(spark, source_dir).stays_from_admissions)
 
 
 def stay_length_bands(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.stay_length_bands(Warehouse(spark, source_dir).stays_from_admissions)
+    return analytics.stay_length_bands(_warehouse(spark, source_dir).stays_from_admissions)
 
 
 def satisfaction_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.satisfaction_summary(Warehouse(spark, source_dir).fait_satisfaction)
+    return analytics.satisfaction_summary(_warehouse(spark, source_dir).fait_satisfaction)
 
 
 def specialty_share_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _warehouse(spark, source_dir)
     return analytics.specialty_share_by_year(w.fait_consultation, w.dim_professionnel,
                                              w.dim_temps)
 
 
 def deaths_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _warehouse(spark, source_dir)
     return analytics.deaths_by_month(w.fait_deces, w.dim_temps)
 
 
 def deaths_by_month_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _warehouse(spark, source_dir)
     return analytics.deaths_by_month_age_band(w.fait_deces, w.dim_temps)
 
 
 def satisfaction_by_facility(spark: SparkSession, source_dir: str,
                              threshold: int = 5) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _warehouse(spark, source_dir)
     return analytics.satisfaction_by_facility(w.fait_satisfaction, w.dim_etablissement,
                                               threshold)
 
 
 def satisfaction_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _warehouse(spark, source_dir)
     return analytics.satisfaction_by_department(w.fait_satisfaction, w.dim_etablissement)
 
 
 def deaths_by_department(spark: SparkSession, source_dir: str, year: int = 2019,
                          level: str = "department") -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _warehouse(spark, source_dir)
     return analytics.deaths_by_department(w.fait_deces, w.raw.departements, year, level)
 
 
 def visits_by_sex_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _warehouse(spark, source_dir)
     return analytics.visits_by_sex_age_band(w.fait_consultation, w.dim_patient)
 
 
 def visits_per_patient(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _warehouse(spark, source_dir)
     return analytics.visits_per_patient(w.fait_consultation, w.dim_patient)
 
 
 def activity_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _warehouse(spark, source_dir)
     return analytics.activity_rate(w.dim_patient, w.fait_consultation)
 
 
 def headline_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.headline_kpis(Warehouse(spark, source_dir).fait_consultation)
+    return analytics.headline_kpis(_warehouse(spark, source_dir).fait_consultation)
 
 
 def top_patient_cities(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
-    return analytics.top_patient_cities(Warehouse(spark, source_dir).raw.patient, k)
+    return analytics.top_patient_cities(_warehouse(spark, source_dir).raw.patient, k)
 
 
 def enrich_visits_with_patient(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _warehouse(spark, source_dir)
     return analytics.enrich_visits_with_patient(w.fait_consultation, w.dim_patient)
 
 
 def monthly_visits_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.monthly_visits_pivot(Warehouse(spark, source_dir).fait_consultation)
+    return analytics.monthly_visits_pivot(_warehouse(spark, source_dir).fait_consultation)
 
 
 def visit_durations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.visit_durations(Warehouse(spark, source_dir).fait_consultation)
+    return analytics.visit_durations(_warehouse(spark, source_dir).fait_consultation)
 
 
 def monthly_visit_labels(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.monthly_visit_labels(Warehouse(spark, source_dir).fait_consultation)
+    return analytics.monthly_visit_labels(_warehouse(spark, source_dir).fait_consultation)
 
 
 def diagnosis_chapter_labels(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _warehouse(spark, source_dir)
     return analytics.diagnosis_chapter_labels(w.fait_consultation, w.dim_diagnostic)
 
 
 def top_diagnosis_labels(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _warehouse(spark, source_dir)
     return analytics.top_diagnosis_labels(w.fait_consultation, w.dim_diagnostic, k)
 
 
 def diagnosis_category_share(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _warehouse(spark, source_dir)
     return analytics.diagnosis_category_share(w.fait_consultation, w.dim_diagnostic, k)
 
 
 def facilities_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.facilities_by_region(Warehouse(spark, source_dir).dim_etablissement)
+    return analytics.facilities_by_region(_warehouse(spark, source_dir).dim_etablissement)
 
 
 def visit_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.visit_summary(Warehouse(spark, source_dir).fait_consultation)
+    return analytics.visit_summary(_warehouse(spark, source_dir).fait_consultation)
 
 
 def death_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.death_summary(Warehouse(spark, source_dir).fait_deces)
+    return analytics.death_summary(_warehouse(spark, source_dir).fait_deces)
 
 
 def readmissions_within_30_days(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.readmissions_within_30_days(Warehouse(spark, source_dir).fait_hospitalisation)
+    return analytics.readmissions_within_30_days(_warehouse(spark, source_dir).fait_hospitalisation)
 
 
 def visits_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _warehouse(spark, source_dir)
     return analytics.visits_by_weekday(w.fait_consultation, w.dim_temps)
 
 
 def practitioner_activity_by_specialty(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _warehouse(spark, source_dir)
     return monitoring.practitioner_activity_by_specialty(w.fait_consultation, w.dim_professionnel)
 
 
 def patient_follow_up_by_first_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return monitoring.patient_follow_up_by_first_year(Warehouse(spark, source_dir).fait_consultation)
+    return monitoring.patient_follow_up_by_first_year(_warehouse(spark, source_dir).fait_consultation)
 
 
 def daily_hospital_census(spark: SparkSession, source_dir: str) -> DataFrame:
-    return monitoring.daily_hospital_census(Warehouse(spark, source_dir).fait_hospitalisation)
+    return monitoring.daily_hospital_census(_warehouse(spark, source_dir).fait_hospitalisation)
 
 
 def excess_deaths_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    raw = Warehouse(spark, source_dir).raw
+    raw = _warehouse(spark, source_dir).raw
     return monitoring.excess_deaths_by_region(silver.deaths_typed(raw.deces), raw.departements)
 
 
 def activity_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores the cube for dashboards and returns it as stored."""
-    w = Warehouse(spark, source_dir)
+    w = _warehouse(spark, source_dir)
     return _published(monitoring.activity_cube(
         w.fait_consultation, w.dim_patient, w.dim_diagnostic, w.dim_professionnel), "activity_cube")
 
 
 def activity_rates_by_axis(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _warehouse(spark, source_dir)
     return monitoring.activity_rates_by_axis(w.fait_consultation, w.fait_hospitalisation, w.dim_patient)
 
 
+BENCHMARK_REPORTS = (
+    count_visits, visits_by_year, top_diagnoses, visits_by_specialty_share, monthly_visits_with_names,
+    stay_stats_by_year, deaths_by_age_band, satisfaction_by_region, visits_by_quarter_sex_category,
+    stays_by_category)
+
+
+def refresh_reports(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Stores the gold tables, computes the benchmark reports from the stored
+    tables alone, stores each under its name and returns their row counts.
+
+    Tables go to ``gold`` and ``reports`` under ``target``, by default a new
+    folder. Gold tables already there are kept; reports are replaced.
+    """
+    target = target or run_dir(spark, "refreshed-reports")
+    w = Warehouse(spark, source_dir)
+    layers.publish_gold({name: partial(getattr, w, name) for name in w.GOLD_TABLES}, f"{target}/gold")
+    stored = layers.stored_warehouse(spark, f"{target}/gold")
+    rows = [(report.__name__, publish(report(spark, stored), f"{target}/reports/{report.__name__}"))
+            for report in BENCHMARK_REPORTS]
+    return spark.createDataFrame(rows, "query string, result_count bigint")
+
+
 # privacy ----------------------------------------------------------------------
 
 def configured_salt(spark: SparkSession) -> str:

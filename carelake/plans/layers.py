@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from carelake.plans import gold, silver
+from carelake.plans.warehouse import Warehouse
 from carelake.sources import schemas
 from carelake.sources import sinks
 from carelake.sources.raw import read_parquet_source
@@ -173,6 +174,15 @@ def read_gold(spark: SparkSession, gold_dir: str) -> dict[str, DataFrame]:
             if path_exists(spark, f"{gold_dir}/{n}")}
 
 
+def stored_warehouse(spark: SparkSession, gold_dir: str) -> Warehouse:
+    """A warehouse whose star schema is read from ``gold_dir``, so that reports
+    neither clean nor deduplicate raw sources again."""
+    w = Warehouse(spark, gold_dir)
+    # cached properties keep their values here
+    vars(w).update(read_gold(spark, gold_dir))
+    return w
+
+
 def rebuild_star_schema(spark: SparkSession, source_dir: str, target_dir: str,
                         run_time: dt.datetime | None = None) -> dict[str, int]:
     """Landing, cleaning and gold build in dependency order.
