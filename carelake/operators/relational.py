@@ -122,10 +122,10 @@ def numbered(df: DataFrame, order: Sequence[str], name: str = "ordinal",
         running += row["count"]
     shift = df.sparkSession.createDataFrame(offsets, "_lower int, _offset bigint")
     w = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    ranked = tagged.withColumn("_rank", F.row_number().over(w))
-    out = (ranked.join(shift, F.col("_bucket") == F.col("_lower"))
-           .withColumn(name, (F.col("_offset") + F.col("_rank")).cast("bigint"))
-           .drop("_bucket", "_lower", "_offset", "_rank"))
+    place = F.row_number().over(w)
+    out = (tagged.join(shift, F.col("_bucket") == F.col("_lower"))
+           .withColumn(name, (F.col("_offset") + place).cast("bigint"))
+           .drop("_bucket", "_lower", "_offset"))
     return out, running
 
 
