@@ -2,16 +2,17 @@
 
 The probability of a word is that of its class, given the words so far, times
 that of the word within its class. A small gated recurrent network predicts the
-classes; it is trained by truncated backpropagation on a bounded sample, and its
-state runs through a whole document. Word counts within the classes cover the
-complete corpus and are joined with the documents' words.
+classes; its state runs through a whole document. It is trained on all documents:
+every task runs truncated backpropagation over its own, and the weights of all
+tasks are averaged after each pass. Word counts within the classes cover the
+complete corpus too and are joined with the documents' words.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.common import stored
-from carelake.llm.compression import sampled
 
 #: Stands for the end of a document among its words, none of which is empty.
 END = b""
@@ -106,53 +106,55 @@ class Network:
         chosen = flat[np.arange(len(flat)), targets.ravel()]
         return (chosen - np.log(np.exp(flat).sum(axis=1))).reshape(targets.shape)
 
-    def train(self, lanes: Lanes, least_steps: int = 500, window: int = 24, rate: float = 0.01) -> Network:
-        """Truncated backpropagation: gradients stop at the start of a window,
-        the state is carried into it. The documents are read twice or more,
-        until the weights have been changed ``least_steps`` times."""
-        n, moments = self.hidden, [(np.zeros_like(w), np.zeros_like(w)) for w in self.weights]
-        windows = sum(1 for _ in lanes.windows(window))
-        passes = max(2, -(-least_steps // windows))
-        steps, done = passes * windows, 0
-        for _ in range(passes):
-            state = np.zeros((lanes.read.shape[1], n), np.float32)
+    def gradients(self, read: np.ndarray, fresh: np.ndarray, targets: np.ndarray,
+                  state: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """Of the mean loss in a window, per weight, and the last state. They
+        stop at the start of the window; ``state`` is carried into it."""
+        n, kept = self.hidden, []
+        states, before = (np.empty((*read.shape, n), np.float32) for _ in range(2))
+        for t in range(len(read)):
+            before[t] = np.where(fresh[t][:, None], np.float32(0), state)
+            state, gates, new, g = self._step(read[t], before[t])
+            kept.append((gates, new, g))
+            states[t] = state
+        flat = states.reshape(-1, n)
+        p = np.exp(flat @ self.weights[2] + self.weights[3])
+        p /= p.sum(axis=1, keepdims=True) * np.float32(len(p))
+        p[np.arange(len(p)), targets.ravel()] -= np.float32(1 / len(p))
+        outer = (p @ self.weights[2].T).reshape(states.shape)
+        later = np.zeros_like(state)
+        inputs, recurrent = (np.empty((*read.shape, 3 * n), np.float32) for _ in range(2))
+        for t in range(len(read) - 1, -1, -1):
+            gates, new, g = kept[t]
+            z, r = gates[:, :n], gates[:, n:]
+            d = outer[t] + later
+            d_new = d * (1 - z) * (1 - new * new)
+            d_gates = np.hstack([d * (before[t] - new), d_new * g]) * gates * (1 - gates)
+            inputs[t] = np.hstack([d_gates, d_new])
+            recurrent[t] = np.hstack([d_gates, d_new * r])
+            later = (d * z + recurrent[t] @ self.weights[1].T) * ~fresh[t][:, None]
+        order = np.argsort(read, axis=None, kind="stable")
+        classes, starts = np.unique(read.ravel()[order], return_index=True)
+        by_class = np.zeros_like(self.weights[0])
+        by_class[classes] = np.add.reduceat(inputs.reshape(-1, 3 * n)[order], starts)
+        return [by_class, before.reshape(-1, n).T @ recurrent.reshape(-1, 3 * n), flat.T @ p, p.sum(axis=0)], state
+
+    def train(self, parts: Iterable[Lanes], rate: float, window: int = 16) -> int:
+        """Truncated backpropagation through all documents of ``parts``, once.
+        Returns how many words they have."""
+        moments, done, seen = [(np.zeros_like(w), np.zeros_like(w)) for w in self.weights], 0, 0
+        for lanes in parts:
+            seen += int(lanes.filled.sum())
+            state = np.zeros((lanes.read.shape[1], self.hidden), np.float32)
             for part in lanes.windows(window):
                 read, fresh, targets = (x[part] for x in (lanes.read, lanes.fresh, lanes.targets))
-                state = state[:read.shape[1]]
-                kept, states = [], []
-                for t in range(len(read)):
-                    before = np.where(fresh[t][:, None], np.float32(0), state)
-                    state, gates, new, g = self._step(read[t], before)
-                    kept.append((before, gates, new, g))
-                    states.append(state)
-                states = np.stack(states)
-                flat = states.reshape(-1, n)
-                p = np.exp(flat @ self.weights[2] + self.weights[3])
-                p /= p.sum(axis=1, keepdims=True)
-                p[np.arange(len(p)), targets.ravel()] -= 1
-                p /= len(p)
-                grads = [np.zeros_like(self.weights[0]), np.zeros_like(self.weights[1]), flat.T @ p, p.sum(axis=0)]
-                outer = (p @ self.weights[2].T).reshape(states.shape)
-                later = np.zeros_like(state)
-                inputs = np.empty((*read.shape, 3 * n), np.float32)
-                for t in range(len(read) - 1, -1, -1):
-                    before, gates, new, g = kept[t]
-                    z, r = gates[:, :n], gates[:, n:]
-                    d = outer[t] + later
-                    d_new = d * (1 - z) * (1 - new * new)
-                    d_gates = np.hstack([d * (before - new), d_new * g]) * gates * (1 - gates)
-                    inputs[t] = np.hstack([d_gates, d_new])
-                    recurrent = np.hstack([d_gates, d_new * r])
-                    grads[1] += before.T @ recurrent
-                    later = (d * z + recurrent @ self.weights[1].T) * ~fresh[t][:, None]
-                np.add.at(grads[0], read.ravel(), inputs.reshape(-1, 3 * n))
+                grads, state = self.gradients(read, fresh, targets, state[part[1]])
                 done += 1
-                for w, grad, (m, v) in zip(self.weights, grads, moments):  # Adam, with a falling rate
+                for w, grad, (m, v) in zip(self.weights, grads, moments):  # Adam
                     m += 0.1 * (grad - m)
                     v += 0.01 * (grad * grad - v)
-                    w -= (rate * (1 - 0.9 * done / steps) * (m / (1 - 0.9 ** done))
-                          / (np.sqrt(v / (1 - 0.99 ** done)) + 1e-7)).astype(np.float32)
-        return self
+                    w -= (rate * (m / (1 - 0.9 ** done)) / (np.sqrt(v / (1 - 0.99 ** done)) + 1e-7)).astype(np.float32)
+        return seen
 
 
 class Lanes:
@@ -236,13 +238,61 @@ class Model:
                                                    pa.array(kinds, pa.binary()).take(pa.array(codes[rare])))}
 
 
-def train(docs: DataFrame, counts: DataFrame, single: int = 32, endings: int = 80, most_known: int = 200_000,
-          most_docs: int = 2000, longest: int = 20_000) -> Model:
+def _sequences(docs: DataFrame, classes: Classes) -> DataFrame:
+    """The classes of each text's words, as 16-bit numbers."""
+    def run(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(
+                (np.array([classes.of(w) for w in words(text.as_py())], np.int16).tobytes() for text in batch.column(0)),
+                pa.binary())], ["classes"])
+
+    return docs.select("text").mapInArrow(run, "classes binary")
+
+
+def _laid(batches: Iterable[pa.RecordBatch], end: int, lanes: int = 128, most: int = 2_000_000) -> Iterator[Lanes]:
+    """All sequences in lanes, about ``most`` words at a time."""
+    docs, size = [], 0
+    for batch in batches:
+        for sequence in batch.column(0):
+            docs.append(np.frombuffer(sequence.as_py(), np.int16))
+            size += len(docs[-1])
+            if size >= most:
+                yield Lanes(docs, end, lanes)
+                docs, size = [], 0
+    if docs:
+        yield Lanes(docs, end, lanes)
+
+
+def fit(network: Network, sequences: DataFrame, end: int, rates: tuple[float, ...] = (0.02, 0.006)) -> None:
+    """Trains ``network`` on all ``sequences``, one pass per rate.
+
+    Every task starts a pass from the same weights and learns from its own
+    documents. The new weights are the tasks' mean, by their numbers of words;
+    the driver gets one row per weight.
+    """
+    for rate in rates:
+        def run(batches, rate=rate):
+            seen = network.train(_laid(batches, end), rate)  # the task's own copy
+            if seen:
+                flat = np.concatenate([w.ravel() for w in network.weights]).astype(np.float64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range(len(flat)), pa.int32()), pa.array(flat * seen), pa.array([seen] * len(flat), pa.int64())],
+                    ["place", "weighted", "seen"])
+
+        flat = np.concatenate([w.ravel() for w in network.weights])
+        for row in sequences.mapInArrow(run, "place int, weighted double, seen long").groupBy("place").agg(
+                (F.sum("weighted") / F.sum("seen")).alias("weight")).collect():
+            flat[row["place"]] = row["weight"]
+        ends = np.cumsum([w.size for w in network.weights])
+        network.weights = [part.reshape(w.shape) for part, w in zip(np.split(flat, ends[:-1]), network.weights)]
+
+
+def train(docs: DataFrame, counts: DataFrame, single: int = 32, endings: int = 80,
+          most_known: int = 200_000) -> Model:
     """The model for training documents ``docs`` and their word ``counts``.
 
     The driver gets at most ``most_known`` frequent words with their counts,
-    one row per class, and about ``most_docs`` documents of up to ``longest``
-    characters, from which only the network learns.
+    one row per class and one per weight of the network.
     """
     tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     # the lowest count of which so few words have as many or more
@@ -270,12 +320,10 @@ def train(docs: DataFrame, counts: DataFrame, single: int = 32, endings: int = 8
     totals = np.ones(classes.count)  # one more for a word never seen
     for row in counts.mapInArrow(total, "class int, n long").groupBy("class").agg(F.sum("n").alias("n")).collect():
         totals[row["class"]] += row["n"]
-    rows = docs.where(F.length("text") <= longest).select("doc_id", "text", F.lit(0).alias("any"))
-    texts = [r["text"] for r in sampled(rows, F.col("doc_id"), "any", most_docs)]
     network = Network(classes.count)
-    if texts:
-        ids = [np.array([classes.of(w) for w in words(t)], np.int32) for t in texts]
-        network.train(Lanes(ids, classes.of(END), 64))
+    # training starts from the classes' shares
+    network.weights[3] = np.log(totals / totals.sum()).astype(np.float32)
+    fit(network, stored(_sequences(docs, classes), "class-sequences"), classes.of(END))
     return Model(classes, network, known, totals, tokens, types)
 
 

@@ -64,3 +64,11 @@ def test_scores_match_direct_counts(spark):
     assert recurrent.scored(docs.limit(0), counts, model).count() == 0
     none = recurrent.word_counts(docs.limit(0))
     assert recurrent.scored(docs, none, recurrent.train(docs.limit(0), none)).count() == len(texts)
+
+
+def test_network_learns_from_long_documents(spark):
+    # "b" and "c" are as frequent as "a", but each word follows from the one before
+    docs = spark.createDataFrame([(i, "a b c " * 5000) for i in range(16)], "doc_id long, text string")
+    counts = recurrent.word_counts(docs)
+    found = recurrent.scored(docs.limit(1), counts, recurrent.train(docs, counts)).first()
+    assert found["score"] > 0.5 * found["base_score"]
