@@ -1,5 +1,7 @@
 """Removal of lines that repeat an earlier line, exactly or but for one word.
 
+Copies are grouped by the hash of their words, whatever their length.
+
 Every line that might have a near copy emits the hashes of its variants: the
 line itself and the line without each of its words. Lines that share a variant
 are neighbours. Only the earliest line of each variant is kept track of, so a
@@ -72,11 +74,11 @@ def _lines(docs: DataFrame, least_words: int) -> DataFrame:
             for row, text in enumerate(batch.column(2)):
                 for place, line in enumerate((text.as_py() or "").split("\n")):
                     parts = words(line)
-                    if len(parts) >= least_words:
+                    if parts:
                         rows.append(row)
                         places.append(place)
                         hashes.append(_signed(_hash(b" ".join(parts))))
-                        keys.append(half_keys(parts))
+                        keys.append(half_keys(parts) if len(parts) >= least_words else [])
             at = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(at), batch.column(1).take(at), pa.array(places, pa.int32()),
@@ -178,11 +180,11 @@ def deduplicated(docs: DataFrame, least_words: int = 5) -> DataFrame:
     ``removed``, the places (from 0) of the lines that went.
 
     A line goes if an earlier one, by doc_id and place, equals it or differs in
-    one word (inserted, missing or replaced; A-Z in any case). Lines of fewer
-    than ``least_words`` words stay: in a shorter one a word is too much. Rows
-    without a doc_id or text are returned as they are. Rows that share doc_id
-    and text count as one document; those that share only the doc_id are
-    documents of their own, in the order of their texts' hashes.
+    one word (inserted, missing or replaced; A-Z in any case). In a line of fewer
+    than ``least_words`` words a word is too much, so only its copies go. Lines
+    without a word stay. Rows without a doc_id or text are returned as they are.
+    Rows that share doc_id and text count as one document; those that share only
+    the doc_id are documents of their own, in the order of their texts' hashes.
     """
     version = F.xxhash64("text")
     repeats = _repeats(docs.where("doc_id is not null and text is not null").select(

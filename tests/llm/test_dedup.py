@@ -47,10 +47,9 @@ def test_lines_match_brute_force(spark):
         gone = []
         for place, line in enumerate(text.split("\n")):
             parts = line.split()
-            if len(parts) >= 5:
-                if any(edits(parts, other) <= 1 for other in seen):
-                    gone.append(place)
-                seen.append(parts)
+            if any(edits(parts, other) <= (min(len(parts), len(other)) >= 5) for other in seen):
+                gone.append(place)
+            seen.append(parts)
         assert found[doc]["removed"] == gone
         assert found[doc]["text"] == "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone)
 
@@ -67,6 +66,12 @@ def test_lines_of_odd_rows(spark):
     assert lines.deduplicated(docs.limit(0)).count() == 0
 
 
+def test_copies_of_short_lines(spark):
+    rows = [(1, "Read more\n\nalpha"), (2, "beta\n\nread  more\n \nRead it"), (3, "Read more")]
+    found = lines.deduplicated(spark.createDataFrame(rows, DOCS))
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == {1: "Read more\n\nalpha", 2: "beta\n\n \nRead it", 3: ""}
+
+
 def test_lines_of_documents_that_share_an_id(spark):
     common, own = "a line that both of them hold", "a line of its own in this place"
     rows = [(1, f"{common}\nx"), (2, f"{common}\nfirst"), (2, f"{own}\nsecond"), (2, f"{own}\nsecond")]
