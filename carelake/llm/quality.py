@@ -1,9 +1,10 @@
 """Quality rules whose cutoffs follow the corpus.
 
 A document is measured on the JVM side (no Python), the measures are
-summarised per language and source in mergeable KLL sketches, and each group's
-cutoffs are read from its sketch: the median plus a multiple of the distance to
-an upper quantile. Documents are then joined with their group's cutoffs.
+summarised per language and source in mergeable KLL sketches, and cutoffs are
+read from them: the median plus a multiple of the distance to an upper quantile.
+A group's cutoffs lean on those of its language, the less the more documents it
+has. Documents are then joined with their group's cutoffs.
 """
 
 from __future__ import annotations
@@ -87,11 +88,13 @@ def base_failed(measures: Column) -> Column:
 
 
 def cutoffs(measured: DataFrame, name: str = "measures", spread: float = 3.0,
-            upper: float = 0.75, least_rows: int = 200) -> DataFrame:
+            upper: float = 0.75, language_rows: int = 10) -> DataFrame:
     """Per (language, source): the highest accepted value of each measure.
 
-    Sketches of the groups are merged into one per language, whose quantiles
-    serve groups of fewer than ``least_rows`` documents.
+    This is the mean of the cutoffs from the group's sketch, weighted by its
+    number of documents, and from its language's, which counts as
+    ``language_rows`` documents. So a group is never judged by others alone, and
+    a few odd documents don't set their own cutoffs.
     """
     m = F.col(name)
     own = measured.where(~base_failed(m)).groupBy("lang", "source").agg(
@@ -101,11 +104,13 @@ def cutoffs(measured: DataFrame, name: str = "measures", spread: float = 3.0,
     whole = own.groupBy("lang").agg(*[F.kll_merge_agg_double(k).alias(f"whole_{k}") for k in MEASURES])
     ranks = F.array(F.lit(0.5), F.lit(upper))
 
-    def cutoff(k: str) -> Column:
-        sketch = F.when(F.col("n") >= least_rows, F.col(k)).otherwise(F.col(f"whole_{k}"))
+    def read(k: str, sketch: str) -> Column:
         return let(F.kll_sketch_get_quantile_double(sketch, ranks), lambda q: F.get(q, F.lit(0)) + F.greatest(
             F.lit(MEASURES[k]), spread * (F.get(q, F.lit(1)) - F.get(q, F.lit(0)))))
 
+    def cutoff(k: str) -> Column:
+        return (F.col("n") * read(k, k) + language_rows * read(k, f"whole_{k}")) / (F.col("n") + language_rows)
+
     joined = own.alias("o").join(whole.alias("w"), F.col("o.lang").eqNullSafe(F.col("w.lang")))
     return stored(joined.select("o.lang", "o.source", F.struct(
         *[cutoff(k).alias(k) for k in MEASURES]).alias("cutoffs")), "quality-cutoffs")

@@ -48,6 +48,16 @@ def test_quality_counts_and_cutoffs(spark):
     assert quality.verdicts(docs.limit(0)).count() == quality.accepted(docs.limit(0)).count() == 0
 
 
+def test_small_sources_have_cutoffs_of_their_own(spark):
+    draw = random.Random(8)
+    rows = [("prose", prose(draw, "xx", 60)) for _ in range(600)]
+    rows += [("tables", re.sub(" ", " |", prose(draw, "xx", 60))) for _ in range(100)]
+    rows += [("prose", re.sub(" ", " |", prose(draw, "xx", 60))) for _ in range(5)]
+    docs = spark.createDataFrame([(i, t, "xx", s) for i, (s, t) in enumerate(rows)],
+                                 "doc_id long, text string, lang string, source string")
+    assert {r["doc_id"] for r in quality.accepted(docs).collect()} == set(range(700))
+
+
 def test_languages_of_held_out_texts(spark):
     draw = random.Random(3)
     rows = [(i, prose(draw, lang, draw.choice([8, 40, 300])), lang) for i, lang in enumerate(["xx", "yy", "zz"] * 60)]
