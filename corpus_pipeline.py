@@ -17,13 +17,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     return quality.accepted(docs)
 
 
-def line_dedup(spark: SparkSession, docs: DataFrame, folder: str, least_words: int = 5) -> DataFrame:
+def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that an earlier line repeats. A document
-    that loses lines goes if only lines of under ``least_words`` words remain."""
-    found = lines.deduplicated(docs, least_words)
-    rest = F.exists(F.split("text", "\n"), lambda line: F.size(
-        F.filter(F.split(line, SPACE + "+"), lambda word: word != "")) >= least_words)
-    kept = found.where((F.size("removed") == 0) | rest)
+    that loses lines goes if no word remains."""
+    found = lines.deduplicated(docs)
+    kept = found.where((F.size("removed") == 0) | (F.regexp_replace("text", SPACE + "+", "") != ""))
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

@@ -7,6 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from carelake.llm import lines, simhash
 from carelake.llm.components import components
 
@@ -72,6 +73,15 @@ def test_copies_of_short_lines(spark):
     assert {r["doc_id"]: r["text"] for r in found.collect()} == {1: "Read more\n\nalpha", 2: "beta\n\n \nRead it", 3: ""}
 
 
+def test_documents_of_short_lines_outlive_a_common_line(spark):
+    common = "free to use under the same terms"
+    glossary = "\n".join(f"term{i} meaning{i}" for i in range(60))
+    rows = [(1, common), (2, f"{glossary}\n{common}"), (3, f"term1 meaning1\n \n{common}"), (4, " "), (5, None)]
+    docs = spark.createDataFrame(rows, DOCS).withColumn("n_chars", F.length("text"))
+    kept = {r["doc_id"]: r["text"] for r in corpus_pipeline.line_dedup(spark, docs, "").collect()}
+    assert kept == {1: common, 2: glossary, 4: " ", 5: None}
+
+
 def test_lines_of_documents_that_share_an_id(spark):
     common, own = "a line that both of them hold", "a line of its own in this place"
     rows = [(1, f"{common}\nx"), (2, f"{common}\nfirst"), (2, f"{own}\nsecond"), (2, f"{own}\nsecond")]
