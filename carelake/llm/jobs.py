@@ -14,9 +14,11 @@ from carelake.llm import (
     language,
     lines,
     packing,
+    phrases,
     quality,
     recurrent,
     simhash,
+    topk,
     toxicity,
     warc,
 )
@@ -95,3 +97,13 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one."""
     return lines.deduplicated(table(spark, folder, "documents")).select("doc_id", "text", "n_lines", "removed")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors by inner product for every fiftieth one."""
+    return topk.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5, scale=256)
+
+
+def recurring_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words occur together most."""
+    return phrases.collocations(table(spark, folder, "documents"))
