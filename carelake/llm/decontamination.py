@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -143,19 +144,18 @@ def leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, least:
     than ``least`` words, and null texts on either side, match nothing.
     """
     key, item_key = (t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"), (benchmark, "item_id")))
+    kind = to_arrow_type(benchmark.schema["item_id"].dataType)
     schema = f"doc_id {key}, item_id {item_key}, coverage double, tiles int"
     found = None
     for block in _blocks(benchmark, block_chars):
         items = Items(block, least)
 
         def run(batches, items=items):
-            kind = None
             for batch in batches:
                 for lo in range(0, batch.num_rows, 1000):
                     part = batch.slice(lo, 1000)
                     rows = list(items.found_in(part.column(1).to_pylist(), threshold))
                     if rows:
-                        kind = kind or pa.array([k for k in items.keys if k is not None][:1]).type
                         yield pa.RecordBatch.from_arrays(
                             [part.column(0).take(pa.array([r[0] for r in rows])),
                              pa.array([items.keys[r[1]] for r in rows], kind),

@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from functools import cache
 
 import numpy as np
@@ -20,8 +21,10 @@ from pyspark.sql import DataFrame
 
 from carelake.llm.boosting import BoostedTrees
 
+#: A quote opens a value only right after an equals sign.
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|([^<]+|<)""", re.S)
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>|([^<]+|<)""", re.S)
+_NAME = re.compile("/?[a-zA-Z]")
 _ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 #: Elements that stay part of the text around them.
@@ -52,13 +55,16 @@ class Page:
         self.texts: list[str] = []
         self.linked: list[bool] = []
         names, nodes = ["html"], [0]  # open elements; an inline one keeps its block's node
+        opened = Counter(names)
         self.parts: list[bool] = []  # whether white space goes before a piece
         links, broken, end = 0, True, len(source)
         at, match = 0, _TOKEN.match
+        last = max(source.rfind(">"), source.rfind("<!--"))  # no tag starts after it
         while at < end:
-            token = match(source, at)
-            if token is None:  # a tag that never ends is text
-                at, text, closing, name = at + 1, source[at], "", None
+            token = match(source, at) if at <= last else None
+            if token is None or token[4] == "<" and _NAME.match(source, at + 1):
+                # a tag that never ends is text, with all that follows
+                at, text, closing, name = end, source[at:], "", None
             else:
                 at, text, closing, name = token.end(), token[4], token[1], token[2]
             if text is not None:
@@ -75,13 +81,14 @@ class Page:
                 continue
             name = name.lower()
             if closing:
-                if name in names[1:]:
+                if opened[name] > (name == "html"):
                     while True:
-                        last = names.pop()
+                        ended = names.pop()
                         nodes.pop()
-                        links -= last == "a"
-                        broken = broken or last not in INLINE
-                        if last == name:
+                        opened[ended] -= 1
+                        links -= ended == "a"
+                        broken = broken or ended not in INLINE
+                        if ended == name:
                             break
                 continue
             if name in HIDDEN:
@@ -95,15 +102,17 @@ class Page:
             if name in INLINE:
                 links += name == "a"
                 names.append(name)
+                opened[name] += 1
                 nodes.append(nodes[-1])
                 continue
             broken = True
-            if name in ("html", "body") and name in names:
+            if name in ("html", "body") and opened[name]:
                 continue
-            closes = CLOSES.get(name) or ({"p"} if "p" in names else ())
-            for i in range(len(names) - 1, 0, -1):
+            closes = {x for x in CLOSES.get(name, ("p",)) if opened[x]}
+            for i in range(len(names) - 1, 0, -1) if closes else ():
                 if names[i] in closes:
                     links -= names[i:].count("a")
+                    opened.subtract(names[i:])
                     del names[i:], nodes[i:]
                     break
                 if names[i] in SCOPES:
@@ -113,6 +122,7 @@ class Page:
             self.marks.append(" ".join(a or b or c for _, a, b, c in found).lower())
             self.parents.append(nodes[-1])
             names.append(name)
+            opened[name] += 1
             nodes.append(len(self.tags) - 1)
 
     def text(self, kept: list[bool]) -> str:

@@ -52,16 +52,18 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """(doc_id, fingerprint) for every row of ``docs``."""
+    """(doc_id, text_hash, fingerprint) for every row of ``docs``;
+    ``text_hash`` is Spark's xxhash64 of the text."""
 
     def run(batches):
         for batch in batches:
             values = [fingerprint(x.as_py(), shingle) for x in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.int64())],
-                                             ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(values, pa.int64())],
+                                             ["doc_id", "text_hash", "fingerprint"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {key}, fingerprint long")
+    return docs.select("doc_id", "text", F.xxhash64("text")).mapInArrow(
+        run, f"doc_id {key}, text_hash long, fingerprint long")
 
 
 def _byte(value: Column, position: int) -> Column:
@@ -97,7 +99,7 @@ def close_pairs(prints: DataFrame, distance: int = 3) -> DataFrame:
 
 
 def groups(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every row of ``docs``.
+    """(doc_id, text_hash, fingerprint, component_id) for every row of ``docs``.
 
     ``component_id`` is the smallest doc_id among all documents that can be
     reached over links of at most ``distance`` bits, the document included.
@@ -110,13 +112,22 @@ def groups(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     labels = stored(rooted.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint-groups")
-    return rows.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return rows.join(labels, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
 
 
 def first_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """``docs`` without the near-duplicates of an earlier document: of each
-    group, the row with the smallest doc_id stays. Rows without a doc_id have
-    no place in that order and stay."""
-    found = groups(docs, shingle, distance)
-    later = found.where("doc_id != component_id").select(F.col("doc_id").alias("_later")).distinct()
-    return docs.join(later, docs["doc_id"] == later["_later"], "left_anti")
+    """One row of each group of near-duplicates in ``docs``: that with the
+    smallest doc_id. If several rows of a group have it, the text with the
+    smallest hash stays, once. Rows without a doc_id have no place in that
+    order and stay."""
+    found = groups(docs, shingle, distance).where("doc_id is not null").groupBy("doc_id", "text_hash", "component_id").agg(
+        F.count(F.lit(1)).alias("_rows"))
+    firsts = found.where("doc_id = component_id").groupBy("component_id").agg(F.min("text_hash").alias("first_hash"))
+    judged = found.join(firsts, "component_id").select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_rows",
+        ((F.col("doc_id") != F.col("component_id")) | (F.col("text_hash") != F.col("first_hash"))).alias("_later"))
+    judged = stored(judged.where("_later or _rows > 1"), "later-copies")
+    same = (docs["doc_id"] == judged["_id"]) & (F.xxhash64(docs["text"]) == judged["_hash"])
+    repeated = judged.where("not _later")
+    return docs.join(judged, same, "left_anti").union(
+        docs.join(repeated, same).dropDuplicates(["_id", "_hash"]).select(docs.columns))

@@ -45,7 +45,7 @@ HEADERS = {
     "date": "WARC-Date", "payload_digest": "WARC-Payload-Digest", "refers_to": "WARC-Refers-To",
 }
 SCHEMA = ", ".join(f"{x} string" for x in HEADERS) + ", payload_length long, payload binary"
-FILES = "_files.json"
+FILES = "_files"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _END = b"\r\n\r\n"
 _MEMBER = struct.Struct("<4sIBBH2sHQ")  # magic and flags, time, flags, system, extra field: length, SL, 8, size
@@ -173,10 +173,11 @@ class Written(WriterCommitMessage):
 
 class WarcWriter(DataSourceArrowWriter):
     """Each task writes one new file; only files of successful tasks are
-    entered in the folder's list, so retried tasks leave no copies."""
+    entered in a list, so retried tasks leave no copies. Every write adds its
+    own list to the folder; one that overwrites names the lists it replaces."""
 
-    def __init__(self, path: str):
-        self.path = path
+    def __init__(self, path: str, overwrite: bool = False):
+        self.path, self.overwrite = path, overwrite
         self.date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
@@ -193,8 +194,9 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages: list[Written | None]) -> None:
         system, folder = _filesystem(self.path)
         system.create_dir(folder, recursive=True)
-        with system.open_output_stream(f"{folder}/{FILES}", compression=None) as out:
-            out.write(json.dumps([m.file for m in messages if m and m.records]).encode())
+        before = list(_lists(system, folder)) if self.overwrite else []
+        with system.open_output_stream(f"{folder}/{FILES}-{uuid.uuid4().hex}", compression=None) as out:
+            out.write(json.dumps({"files": [m.file for m in messages if m and m.records], "replaces": before}).encode())
 
     def abort(self, messages: list[Written | None]) -> None:
         system, folder = _filesystem(self.path)
@@ -203,6 +205,17 @@ class WarcWriter(DataSourceArrowWriter):
                 system.delete_file(f"{folder}/{message.file}")
 
 
+def _lists(system: fs.FileSystem, folder: str) -> dict[str, list[str]]:
+    """The files of each write that no later one replaces."""
+    found = {}
+    for info in system.get_file_info(fs.FileSelector(folder)):
+        if info.base_name.startswith(FILES):
+            with system.open_input_stream(info.path, compression=None) as listed:
+                found[info.base_name] = json.loads(listed.read())
+    replaced = {name for own in found.values() for name in own["replaces"]}
+    return {name: own["files"] for name, own in found.items() if name not in replaced}
+
+
 @dataclass
 class Files(InputPartition):
     paths: list[str]
@@ -227,9 +240,9 @@ class WarcReader(DataSourceReader):
         info = system.get_file_info(folder)
         if info.type == fs.FileType.File:
             return [Files([folder])]
-        if system.get_file_info(f"{folder}/{FILES}").type == fs.FileType.File:
-            with system.open_input_stream(f"{folder}/{FILES}", compression=None) as listed:
-                found = system.get_file_info([f"{folder}/{x}" for x in json.loads(listed.read())])
+        lists = _lists(system, folder)
+        if lists:
+            found = system.get_file_info([f"{folder}/{x}" for files in lists.values() for x in files])
         else:
             found = [x for x in system.get_file_info(fs.FileSelector(folder, recursive=True))
                      if re.search(r"\.warc(\.gz)?$", x.path)]
@@ -284,7 +297,7 @@ class WarcSource(DataSource):
         return WarcReader(self.options["path"], schema, int(self.options.get("taskBytes", 128 << 20)))
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
-        return WarcWriter(self.options["path"])
+        return WarcWriter(self.options["path"], overwrite)
 
 
 def register(spark: SparkSession) -> None:

@@ -32,6 +32,18 @@ def test_pages_survive_the_archive(spark, tmp_path):
     assert warc.archived(pages.limit(0)).count() == 0
 
 
+def test_appended_records_join_the_earlier_ones(spark, tmp_path):
+    path = str(tmp_path / "archive")
+    pages = spark.createDataFrame([(i, "u", f"page {i}") for i in range(6)], "page_id long, url string, html string")
+    for low, mode in ((0, "append"), (2, "append"), (4, "append")):
+        part = warc.archived(pages.where(f"page_id between {low} and {low + 1}"), str(tmp_path / f"part-{low}"))
+        part.write.format("warc").mode(mode).save(path)
+        stored = spark.read.format("warc").load(path).select(warc.page_number("record_id")).collect()
+        assert sorted(r[0] for r in stored) == list(range(low + 2))
+    part.write.format("warc").mode("overwrite").save(path)
+    assert spark.read.format("warc").load(path).count() == 2
+
+
 def test_other_writers_files_can_be_read():
     record = (b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:x:%d>\r\nContent-Type: text/plain\r\n"
               b"Content-Length: 20000\r\n\r\n" + b"payload..\n" * 2000 + b"\r\n\r\n")

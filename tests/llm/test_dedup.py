@@ -147,3 +147,11 @@ def test_near_duplicates_of_odd_rows(spark):
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == {3, 4, 5, None}
     assert simhash.groups(docs.limit(0)).count() == 0
+
+
+def test_only_copies_go_where_documents_share_an_id(spark):
+    copied, other = "the same words in both of these", "a text of its own under a used id"
+    rows = [(1, copied), (1, copied), (2, copied), (2, other), (3, "nothing like it at all here"), (3, None), (4, None)]
+    kept = simhash.first_of_each_group(spark.createDataFrame(rows, DOCS), distance=0)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(1, copied), (2, other), (3, "nothing like it at all here"), (3, None)], key=str)

@@ -1,6 +1,7 @@
 """Quality rules, languages, toxicity, page texts and evaluation leaks."""
 
 import random
+import time
 import re
 from collections import Counter
 
@@ -104,6 +105,26 @@ def test_page_texts_of_unseen_pages(spark):
     assert texts[5] == " ".join(["word"] * 20_000)
 
 
+def page_text(source):
+    page = html_text.Page(source)
+    return page.text([True] * len(page.tags))
+
+
+def test_quotes_open_values_only_after_an_equals_sign():
+    assert page_text("<p title=it's>Hello you're here</p><p>too</p>") == "Hello you're here too"
+    assert page_text("""<p title = "a > b" x='>' ">one</p>""") == "one"
+    assert page_text('<p title="never closed>one</p>') == "one"
+    assert page_text("a < b <i>c</i> <b") == "a < b c <b"
+
+
+def test_broken_pages_take_linear_time():
+    begin = time.process_time()
+    for part in ("<b ", "<b>", "<!", "<p><div>", "</b>", "<li>", "<a x='", '<a x=">" ', "<!--", "<script"):
+        html_text.Page(part * (1_000_000 // len(part)))
+        assert time.process_time() - begin < 10, part
+        begin = time.process_time()
+
+
 def test_kept_blocks_have_kept_parents():
     draw = np.random.default_rng(1)
     for _ in range(50):
@@ -144,6 +165,21 @@ def test_tiles_match_brute_force(seed):
     assert all((item[i:i + n] == doc[j:j + n]).all() for n, i, j in found)
 
 
+def test_leaks_with_small_item_ids(spark):
+    docs = spark.createDataFrame([(1, "one two three four five six")], "doc_id int, text string")
+    items = spark.createDataFrame([(7, "two three four five six")], "item_id int, text string")
+    assert [tuple(r)[:2] for r in decontamination.leaks(docs, items).collect()] == [(1, 7)]
+
+
+def test_long_texts_are_scored_in_pieces():
+    draw = random.Random(3)
+    texts = [" ".join(draw.choices(["awful", "nice", "day", "x1"], k=draw.randint(0, 400))) for _ in range(200)]
+    for window in (1, 3):
+        own = toxicity.Classifier(window).fit(texts, [int(t.count("awful") > 60) for t in texts])
+        parts = [toxicity.letters(t) for t in [*texts, "", " ".join(texts)]]
+        assert (own._features(parts) == own._features(parts, most=300)).all()
+
+
 def test_leaks_in_any_order(spark):
     draw = random.Random(6)
     item = prose(draw, "xx", 40).split()
