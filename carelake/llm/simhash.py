@@ -99,10 +99,11 @@ def close_pairs(prints: DataFrame, distance: int = 3) -> DataFrame:
 
 
 def groups(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """(doc_id, text_hash, fingerprint, component_id) for every row of ``docs``.
+    """(doc_id, text_hash, fingerprint, root, component_id) for every row of ``docs``.
 
     ``component_id`` is the smallest doc_id among all documents that can be
-    reached over links of at most ``distance`` bits, the document included.
+    reached over links of at most ``distance`` bits, the document included;
+    ``root`` is the group's smallest fingerprint, as groups may share an id.
     Copies share a fingerprint, so only distinct fingerprints are compared.
     """
     rows = stored(fingerprints(docs, shingle), "fingerprints")
@@ -111,8 +112,9 @@ def groups(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     rooted = distinct.join(reached, distinct["fingerprint"] == reached["node"], "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    labels = stored(rooted.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint-groups")
-    return rows.join(labels, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+    labels = stored(rooted.join(smallest, "root").select("fingerprint", "root", "component_id"), "fingerprint-groups")
+    return rows.join(labels, "fingerprint").select(
+        "doc_id", "text_hash", "fingerprint", "root", "component_id")
 
 
 def first_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
@@ -120,10 +122,10 @@ def first_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 3) ->
     smallest doc_id. If several rows of a group have it, the text with the
     smallest hash stays, once. Rows without a doc_id have no place in that
     order and stay."""
-    found = groups(docs, shingle, distance).where("doc_id is not null").groupBy("doc_id", "text_hash", "component_id").agg(
+    found = groups(docs, shingle, distance).where("doc_id is not null").groupBy("doc_id", "text_hash", "root", "component_id").agg(
         F.count(F.lit(1)).alias("_rows"))
-    firsts = found.where("doc_id = component_id").groupBy("component_id").agg(F.min("text_hash").alias("first_hash"))
-    judged = found.join(firsts, "component_id").select(
+    firsts = found.where("doc_id = component_id").groupBy("root").agg(F.min("text_hash").alias("first_hash"))
+    judged = found.join(firsts, "root").select(
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_rows",
         ((F.col("doc_id") != F.col("component_id")) | (F.col("text_hash") != F.col("first_hash"))).alias("_later"))
     judged = stored(judged.where("_later or _rows > 1"), "later-copies")
