@@ -15,11 +15,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.plans import analytics, gold, layers, model, monitoring, privacy, quality, silver
+from carelake.plans import (analytics, erasure, gold, layers, model, monitoring, privacy, quality, quarantine,
+                            silver)
+from carelake.operators.relational import union_all
 from carelake.plans.warehouse import Warehouse
 from carelake.session import run_dir
 from carelake.sources import schemas
-from carelake.sources.raw import RawSources, read_parquet_source
+from carelake.sources.raw import RawSources, csv_extract_loaders, read_parquet_source
 from carelake.sources.sinks import publish, read_table
 
 log = logging.getLogger(__name__)
@@ -561,6 +563,33 @@ def land_bronze_sources(spark: SparkSession, source_dir: str,
     return layers.run_record_frame(spark, records)
 
 
+def land_csv_extracts(spark: SparkSession, extracts: str, bronze_dir: str | None = None) -> DataFrame:
+    """Lands the CSV extracts of a folder as raw snapshots with lineage, every
+    value as it is, and profiles their columns as stored."""
+    target = bronze_dir or run_dir(spark, "bronze")
+    records = layers.land_bronze(spark, csv_extract_loaders(spark, extracts), target, _run_time())
+    failed = [r[1] for r in records if r[3] != "SUCCESS"]
+    if failed:
+        raise RuntimeError(f"landing failed for {failed}")
+    return union_all([quality.value_profile(name, read_table(spark, f"{target}/{name}").select(
+        *schemas.schema_of(name).fieldNames())) for name in schemas.FILE_SOURCES])
+
+
+def quarantine_rejected_rows(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Stores the raw rows that cleaning rejects, with the reason of each."""
+    raw = RawSources(spark, source_dir)
+    return quarantine.set_aside({name: raw.table(name) for name in quarantine.KEYS}, target or run_dir(spark, "quarantine"))
+
+
+def erase_patients(spark: SparkSession, source: str | Warehouse, requested: DataFrame, target: str | None = None) -> DataFrame:
+    """Stores the raw and gold tables without the requested patients."""
+    w = _warehouse(spark, source)
+    tables = {name: w.raw.table(name) for name in ("patient", "consultation", "admissions", "sejour_dates")}
+    tables |= {name: getattr(w, name) for name in ("dim_patient", "fait_consultation", "fait_hospitalisation",
+                                                   "stays_from_admissions")}
+    return erasure.erase(spark, tables, requested, target or run_dir(spark, "erased"))
+
+
 def load_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.load_summary(land_bronze_sources(spark, source_dir))
 

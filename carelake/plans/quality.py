@@ -35,6 +35,23 @@ def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(frames)
 
 
+def value_profile(dataset: str, df: DataFrame) -> DataFrame:
+    """Per column of ``df``: its position, the table's rows, the NULL values and
+    the distinct other ones, compared as exact text. One pass; every distinct
+    value is aggregated before the shuffle."""
+    names = F.array(*[F.lit(c) for c in df.columns])
+    cells = df.select(F.posexplode(F.array(*[F.col(f"`{c}`").cast("string") for c in df.columns])).alias("place", "value"))
+    values = cells.groupBy("place", "value").agg(F.count(F.lit(1)).alias("n"))
+    found = values.groupBy("place").agg(
+        F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.count("value").alias("distinct_values"))
+    every = df.sparkSession.range(len(df.columns)).select(F.col("id").cast("int").alias("place"))
+    return every.join(found, "place", "left").select(
+        F.lit(dataset).alias("dataset"), F.get(names, F.col("place")).alias("column_name"),
+        (F.col("place") + 1).alias("ordinal"), *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                                                 for c in ("rows", "nulls", "distinct_values")])
+
+
 def layer_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows and columns of every table with its kind (dimension or fact)."""
     frames = [df.agg(F.count(F.lit(1)).alias("rows")).select(

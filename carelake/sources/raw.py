@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from carelake.sources import schemas
 
 
+# Stands for a missing CSV value while it is read; no extract holds it.
+MISSING = "\0missing\0"
+
+
 def _conform(df: DataFrame, name: str) -> DataFrame:
     """The source with its declared columns first, in their declared types,
     and any others behind them.
@@ -48,6 +52,11 @@ def read_csv_source(spark: SparkSession, path: str, name: str, *, sep: str | Non
                     encoding: str = "UTF-8", mode: str = "PERMISSIVE") -> DataFrame:
     """A headered CSV extract read with its declared, all-text schema.
 
+    No value is changed: quotes inside a value are doubled, values may span
+    lines, and a quoted empty value is empty text while a missing one is NULL.
+    As a line break may be part of a value, each file is read by one task;
+    large extracts should come in several files.
+
     ``encoding="ISO-8859-1"`` reads Latin-1 extracts; ``mode="FAILFAST"``
     turns a malformed record into an error instead of a NULL row.
     """
@@ -56,7 +65,12 @@ def read_csv_source(spark: SparkSession, path: str, name: str, *, sep: str | Non
             .option("sep", sep or schemas.CSV_SEPARATORS.get(name, ","))
             .option("encoding", encoding)
             .option("mode", mode)
-            .option("multiLine", False)
+            .option("multiLine", True)
+            .option("quote", '"')
+            .option("escape", '"')
+            # What stands for a missing value must differ from empty text.
+            .option("nullValue", MISSING)
+            .option("emptyValue", "")
             # Padding is data here: the cleaning rules decide what to trim.
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)

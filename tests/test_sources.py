@@ -2,7 +2,6 @@
 mode, and a round trip of the file extracts through CSV."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from carelake.sources import schemas
 from carelake.sources.raw import csv_extract_loaders, read_csv_source, read_parquet_source
@@ -31,14 +30,25 @@ def test_strict_mode_rejects_malformed_rows(spark, tmp_path):
 def test_file_extracts_round_trip_through_csv(spark, odd_dir, tmp_path):
     for name in schemas.FILE_SOURCES:
         (read_parquet_source(spark, odd_dir, name).coalesce(1).write
-         .option("header", True).option("sep", schemas.CSV_SEPARATORS[name])
+         .option("header", True).option("sep", schemas.CSV_SEPARATORS[name]).option("escape", '"')
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .csv(str(tmp_path / f"{name}.csv")))
     for name, load in csv_extract_loaders(spark, str(tmp_path)).items():
         got = load()
         want = read_parquet_source(spark, odd_dir, name)
-        # Empty text fields come back as NULL from CSV, as they would in a
-        # landing from files; compare with that convention.
-        want = want.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c)
-                             for c in want.columns])
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, name
+
+
+def test_csv_values_arrive_unchanged(spark, tmp_path):
+    values = ['a "quoted" word', "two\nlines", "two\r\nlines", " padded ", "", None, "a;b,c", '"', '""', "back\\slash", "01",
+              "null", "\\N", 'ends with "', "\\", 'x\\"y', "\ttab\t", "\n"]
+    rows = [(str(i), v, None, v) for i, v in enumerate(values)]
+
+    def cell(v):
+        return "" if v is None else '"' + v.replace('"', '""') + '"'
+
+    text = "num_departement;libelle_departement;libelle_region;abv_region\n"
+    text += "".join(";".join(map(cell, r)) + "\n" for r in rows)
+    (tmp_path / "departements.csv").write_bytes(text.encode())
+    found = read_csv_source(spark, str(tmp_path / "departements.csv"), "departements").collect()
+    assert [tuple(r) for r in found] == rows
