@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,19 @@ def _telling(words: list[set[bytes]], toxic: np.ndarray, least: float) -> tuple[
     return chosen, [w for w, _ in sorted(seen[0].items(), key=lambda x: (-x[1], x[0])) if w not in skip]
 
 
+def _cut(text: bytes, window: int, most: int) -> Iterator[bytes]:
+    """The text's words in pieces of about ``most`` bytes and whole windows."""
+    while len(text) > most:
+        spaces = np.flatnonzero(np.frombuffer(text, np.uint8, most) == 32)
+        whole = len(spaces) // window * window
+        at = int(spaces[whole - 1]) if whole else text.find(b" ", most)
+        if at < 0:
+            break
+        yield text[:at]
+        text = text[at + 1:]
+    yield text
+
+
 class Classifier:
     """Scores of texts; fitted on texts with labels 0 or 1."""
 
@@ -82,12 +96,41 @@ class Classifier:
             self.weights -= step / max(1.0, np.abs(step).max())
         return self
 
-    def _features(self, parts: list[bytes]) -> np.ndarray:
+    def _features(self, parts: Iterable[bytes], most: int = 1 << 20) -> np.ndarray:
+        """Compresses about ``most`` bytes at a time. A longer text is cut at
+        the end of a window; its hits are added up."""
+        found, own, block, size, doc = [], [], [], 0, -1
+
+        def compressed() -> None:
+            hits = np.zeros((doc + 1 - own[0], 1 + len(THRESHOLDS)), np.int64)
+            np.add.at(hits, np.array(own) - own[0], self._hits(block))
+            found.append((own[0], hits))
+            own.clear()
+            block.clear()
+
+        for doc, part in enumerate(parts):
+            for piece in _cut(part, self.window, most):
+                own.append(doc)
+                block.append(piece)
+                size += len(piece)
+                if size >= most:
+                    compressed()
+                    size = 0
+        if own:
+            compressed()
+        total = np.zeros((doc + 1, 1 + len(THRESHOLDS)), np.int64)
+        for first, hits in found:
+            total[first:first + len(hits)] += hits
+        rates = total[:, 1:] / np.sqrt(np.maximum(total[:, :1], 1))
+        return np.log1p(np.hstack([total[:, 1:], rates]))
+
+    def _hits(self, parts: list[bytes]) -> np.ndarray:
+        """Per part, its windows and those that count at each threshold."""
         data = np.frombuffer(b" " + b"".join([p + b" " for p in parts]), np.uint8)
         lengths = np.fromiter(map(len, parts), np.int64, len(parts)) + 1
         ends = np.cumsum(lengths)
         spaces = np.flatnonzero(data == 32)
-        first = np.searchsorted(spaces, ends - lengths)  # each document's leading space
+        first = np.searchsorted(spaces, ends - lengths)  # each part's leading space
         words = np.where(lengths > 1, np.searchsorted(spaces, ends) - first, 0)
         count = -(-words // self.window)
         own = np.repeat(np.arange(len(parts)), count)
@@ -97,15 +140,13 @@ class Classifier:
         windows = np.stack([spaces[begin], spaces[end] - spaces[begin] + 1], axis=1)
         raw = data.tobytes()
         toxic, plain = (d.sizes(raw, windows) for d in self.dictionaries)
-        hits = [np.bincount(own, plain - toxic >= t, len(parts)) for t in THRESHOLDS]
-        rates = [h / np.sqrt(np.maximum(count, 1)) for h in hits]
-        return np.stack([np.log1p(h) for h in hits] + [np.log1p(r) for r in rates], axis=1)
+        return np.stack([count, *(np.bincount(own[plain - toxic >= t], minlength=len(parts)) for t in THRESHOLDS)], axis=1)
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         """The probability of label 1 for each text."""
         if not self.dictionaries:
             return np.full(len(texts), self.constant)
-        x = (self._features([letters(t) for t in texts]) - self.mean) / self.scale
+        x = (self._features(map(letters, texts)) - self.mean) / self.scale
         return 1 / (1 + np.exp(-np.clip(x @ self.weights[:-1] + self.weights[-1], -30, 30)))
 
 
