@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -108,14 +109,44 @@ class Filter:
         return (self.bits.ravel()[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """All first bytes, all second bytes and so on."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _from_planes(column: list[bytes], kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.concatenate([np.frombuffer(x, np.uint8).reshape(size, -1).T.copy().view(kind).ravel() for x in column])
+
+
+def _sorted(*columns: np.ndarray) -> np.ndarray:
+    """Rows of two columns so that equal ones are neighbours."""
+    rows = np.stack(columns)[:, np.argsort(columns[0])]
+    if ((rows[0, 1:] == rows[0, :-1]) & (rows[1, 1:] != rows[1, :-1])).any():  # two phrases share the first key
+        rows = rows[:, np.lexsort(rows[::-1])]
+    return rows
+
+
+def _differ(*columns: np.ndarray) -> np.ndarray:
+    """Whether a row differs from the one before."""
+    return np.append(True, np.any([c[1:] != c[:-1] for c in columns], axis=0))[:len(columns[0])]
+
+
+def _owned(key: np.ndarray, run: np.ndarray) -> np.ndarray:
+    """A key for the phrase in this run of texts."""
+    return key ^ (run.astype(np.uint64) * _FACTORS[1])
+
+
 class Relation:
     """Occurrences in one run of texts of a language, sorted by position, with
     a gap between pieces: ``at`` has the positions and ``word`` the numbers of
     their words in ``words``; ``start`` marks where phrases of ``size`` words
-    start."""
+    start, ``run`` is the number of the texts."""
 
-    def __init__(self, lang: str, words: list[bytes], at: np.ndarray, word: np.ndarray, start: np.ndarray, size: int):
+    def __init__(self, lang: str, words: list[bytes], at: np.ndarray, word: np.ndarray, start: np.ndarray, size: int,
+                 run: int):
         self.lang, self.words, self.at, self.word, self.start, self.size = lang, words, at, word, start, size
+        self.run = run
         self.keys = word_keys(lang, words)
 
     def phrases(self, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -130,13 +161,20 @@ class Relation:
             keys = _joined(keys, self.keys[:, self.word[rows + n]])
         return rows, keys
 
-    def counts(self, size: int) -> pa.RecordBatch:
-        """Phrases of ``size`` words: key, key2 and how often they occur."""
+    def counts(self, size: int, buckets: int) -> pa.RecordBatch:
+        """Phrases of ``size`` words and how often they occur here, in one row
+        per range of keys. Sorted keys compress well by planes of bytes."""
         keys = self.phrases(size)[1]
-        keys = keys[:, np.argsort(keys[0])]
-        edge = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0))[:keys.shape[1]])
-        return pa.RecordBatch.from_arrays([*(pa.array(k.view(np.int64)) for k in keys[:, edge]),
-                                           pa.array(np.diff(np.append(edge, keys.shape[1])))], ["key", "key2", "n"])
+        keys = _sorted(keys[0], keys[1] & np.uint64(0xFFFFFFFF))
+        edge = np.flatnonzero(_differ(*keys))
+        n = np.diff(np.append(edge, keys.shape[1]))
+        keys = keys[:, edge]
+        bucket = (keys[0] >> np.uint64(64 - buckets)).astype(np.int32)
+        cut = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[:len(bucket)])
+        columns = [[_planes(x[lo:hi]) for lo, hi in zip(cut, np.append(cut[1:], len(n)))]
+                   for x in (keys[0], keys[1].astype(np.uint32), n.astype(np.uint32))]
+        return pa.RecordBatch.from_arrays([pa.array(bucket[cut]), pa.array([self.run] * len(cut), pa.int64()),
+                                           *(pa.array(c, pa.binary()) for c in columns)], ["bucket", "run", "key", "key2", "n"])
 
     def kept(self, size: int, frequent: Filter) -> Relation:
         """Only occurrences within phrases of ``size`` words that pass."""
@@ -147,37 +185,44 @@ class Relation:
         for n in range(size):
             used[rows + n] = True
         codes, word = np.unique(self.word[used], return_inverse=True)
-        return Relation(self.lang, [self.words[c] for c in codes], self.at[used], word.astype(np.int32), start[used], size)
+        return Relation(self.lang, [self.words[c] for c in codes], self.at[used], word.astype(np.int32), start[used], size,
+                        self.run)
 
-    def texts(self) -> pa.RecordBatch:
-        """Each phrase once, with its keys."""
+    def texts(self, owners: Filter) -> pa.RecordBatch:
+        """The phrases that these texts own, with their keys."""
         rows, keys = self.phrases(self.size)
+        own = owners.passes(_owned(keys[0], np.array(self.run)))
+        rows, keys = rows[own], keys[:, own]
         once = np.unique(keys[0], return_index=True)[1]
         columns = [self.word[rows[once] + n].tolist() for n in range(self.size)]
         phrases = [b" ".join([self.words[w] for w in p]) for p in zip(*columns)]
-        return pa.RecordBatch.from_arrays([pa.array([self.lang] * len(once)), pa.array(phrases, pa.binary()),
-                                           *(pa.array(k.view(np.int64)) for k in keys[:, once])], ["lang", "phrase", "key", "key2"])
+        return pa.RecordBatch.from_arrays([pa.array([self.lang] * len(once), pa.string()), pa.array(phrases, pa.binary()),
+                                           pa.array(keys[0, once].view(np.int64)),
+                                           pa.array((keys[1, once] & np.uint64(0xFFFFFFFF)).astype(np.int64))],
+                                          ["lang", "phrase", "key", "key2"])
 
-    SCHEMA = "lang string, words array<binary>, at array<int>, word array<int>, start array<boolean>, size int"
+    SCHEMA = "lang string, words array<binary>, at array<int>, word array<int>, start array<boolean>, size int, run long"
 
     def row(self) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
             [pa.array([self.lang]), pa.array([self.words], pa.list_(pa.binary())),
              *(pa.array([x], pa.list_(t)) for x, t in ((self.at, pa.int32()), (self.word, pa.int32()), (self.start, pa.bool_()))),
-             pa.array([self.size], pa.int32())], ["lang", "words", "at", "word", "start", "size"])
+             pa.array([self.size], pa.int32()), pa.array([self.run], pa.int64())],
+            ["lang", "words", "at", "word", "start", "size", "run"])
 
     @staticmethod
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[Relation]:
         for batch in batches:
             for i in range(batch.num_rows):
-                lang, words, at, word, start, size = (c[i] for c in batch.columns)
+                lang, words, at, word, start, size, run = (c[i] for c in batch.columns)
                 yield Relation(lang.as_py(), words.as_py(), *(
-                    x.values.to_numpy(zero_copy_only=False) for x in (at, word, start)), size.as_py())
+                    x.values.to_numpy(zero_copy_only=False) for x in (at, word, start)), size.as_py(), run.as_py())
 
 
 def _words(batches: Iterable[pa.RecordBatch], frequent: Filter) -> Iterator[pa.RecordBatch]:
     """The relation of the words that pass."""
-    for lang, tokens in _chunks(batches):
+    task = TaskContext.get().partitionId()
+    for run, (lang, tokens) in enumerate(_chunks(batches)):
         words = list(dict.fromkeys(tokens))
         number = dict(zip(words, range(len(words))))
         word = np.fromiter(map(number.__getitem__, tokens), np.int32, len(tokens))
@@ -186,18 +231,51 @@ def _words(batches: Iterable[pa.RecordBatch], frequent: Filter) -> Iterator[pa.R
         at = np.flatnonzero(passes[word]).astype(np.int32)
         codes, word = np.unique(word[at], return_inverse=True)
         if len(at):
-            yield Relation(lang, [words[c] for c in codes], at, word.astype(np.int32), np.ones(len(at), bool), 1).row()
+            yield Relation(lang, [words[c] for c in codes], at, word.astype(np.int32), np.ones(len(at), bool), 1,
+                           (task << 36) + run).row()
+
+
+def _summed(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Adds up the counts of each range of keys; its rows come one after the
+    other. The first texts with a phrase own it."""
+    held: list[dict] = []
+
+    def found() -> pa.RecordBatch:
+        key, key2, n = (_from_planes([r[name] for r in held], t) for name, t in (
+            ("key", np.uint64), ("key2", np.uint32), ("n", np.uint32)))
+        run = np.repeat([r["run"] for r in held], [len(r["key"]) // 8 for r in held])
+        order = np.lexsort((run, key2, key))
+        key, key2, n, run = key[order], key2[order], n[order].astype(np.int64), run[order]
+        edge = np.flatnonzero(_differ(key, key2))
+        total = np.add.reduceat(n, edge)
+        edge, total = edge[total >= least], total[total >= least]
+        return pa.RecordBatch.from_arrays([pa.array(key[edge].view(np.int64)), pa.array(key2[edge].astype(np.int64)),
+                                           pa.array(total), pa.array(_owned(key[edge], run[edge]).view(np.int64))],
+                                          ["key", "key2", "n", "owned"])
+
+    for batch in batches:
+        for row in batch.to_pylist():
+            if held and row["bucket"] != held[0]["bucket"]:
+                yield found()
+                held.clear()
+            held.append(row)
+    if held:
+        yield found()
 
 
 def _frequent(relation: DataFrame, size: int, least: int) -> DataFrame:
     """Keys and counts of the phrases of ``size`` words that occur at least
     ``least`` times."""
+    tasks = int(relation.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = min(30, (16 * tasks).bit_length())
+
     def run(batches):
         for r in Relation.read(batches):
-            yield r.counts(size)
+            yield r.counts(size, buckets)
 
-    return relation.mapInArrow(run, "key long, key2 long, n long").groupBy("key", "key2").agg(
-        F.sum("n").alias("n")).where(F.col("n") >= least)
+    parts = relation.mapInArrow(run, "bucket int, run long, key binary, key2 binary, n binary")
+    return parts.repartition(tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(
+        lambda batches: _summed(batches, least), "key long, key2 long, n long, owned long")
 
 
 def _next(relation: DataFrame, size: int, frequent: Broadcast) -> DataFrame:
@@ -210,12 +288,12 @@ def _next(relation: DataFrame, size: int, frequent: Broadcast) -> DataFrame:
     return relation.mapInArrow(run, Relation.SCHEMA)
 
 
-def _texts(relation: DataFrame) -> DataFrame:
+def _texts(relation: DataFrame, owners: Broadcast) -> DataFrame:
     def run(batches):
         for r in Relation.read(batches):
-            yield r.texts()
+            yield r.texts(owners.value)
 
-    return relation.mapInArrow(run, "lang string, phrase binary, key long, key2 long").distinct()
+    return relation.mapInArrow(run, "lang string, phrase binary, key long, key2 long").dropDuplicates(["key", "key2"])
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100, bits: int = 1 << 26) -> DataFrame:
@@ -247,7 +325,8 @@ def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100, bits:
         counts = stored(_frequent(relation, size, least), f"frequent-{size}")
         filters.append(spark.sparkContext.broadcast(Filter(counts, bits)))
         relation = stored(_next(relation, size, filters[-1]), f"occurrences-{size}")
-        every = every.union(_texts(relation).join(counts, ["key", "key2"]).select(
+        owners = spark.sparkContext.broadcast(Filter(counts.select(F.col("owned").alias("key")), bits))
+        every = every.union(_texts(relation, owners).join(counts, ["key", "key2"]).select(
             "lang", F.col("phrase").cast("string"), F.lit(size), "n"))
     return every
 
