@@ -208,7 +208,7 @@ class Model:
         self.end = classes.of(END)
         self.within = np.log10(class_totals)
 
-    def score(self, texts: list[str | None], lanes: int = 256) -> dict[str, pa.Array]:
+    def score(self, texts: list[str | None], lanes: int = 512) -> dict[str, pa.Array]:
         """Per text: its tokens (n_tokens), how many of them are frequent
         words and their sum of log10(count + 1), the log10-probability of the
         classes less the size of each class, and the other words."""
@@ -249,7 +249,7 @@ def _sequences(docs: DataFrame, classes: Classes) -> DataFrame:
     return docs.select("text").mapInArrow(run, "classes binary")
 
 
-def _laid(batches: Iterable[pa.RecordBatch], end: int, lanes: int = 128, most: int = 2_000_000) -> Iterator[Lanes]:
+def _laid(batches: Iterable[pa.RecordBatch], end: int, lanes: int = 256, most: int = 2_000_000) -> Iterator[Lanes]:
     """All sequences in lanes, about ``most`` words at a time."""
     docs, size = [], 0
     for batch in batches:
