@@ -2,6 +2,7 @@
 
     spark-submit -m carelake top_diagnoses /data/raw
     python -m carelake top_diagnoses /data/gold --gold
+    python -m carelake suppress_small_groups /data/raw --salt "$SECRET" --k 5
     python -m carelake rebuild_star_schema_end_to_end /data/raw --output /data/reports/rebuild
 
 Without ``--output`` the result is printed; with it, the result is written as
@@ -36,10 +37,19 @@ def main(argv: list[str] | None = None) -> int:
                         help="source_dir holds a stored star schema: report from its tables")
     parser.add_argument("--output", help="write the result here instead of printing it")
     parser.add_argument("--rows", type=int, default=50, help="rows to print")
+    parser.add_argument("--salt", help="secret of the jobs that pseudonymise patients")
+    parser.add_argument("--k", type=int, help="smallest group that a release may show, or rows of a ranking")
     args = parser.parse_args(argv)
+    options = {name: value for name, value in (("salt", args.salt), ("k", args.k)) if value is not None}
+    wanted = inspect.signature(known[args.job]).parameters
+    for name, parameter in list(wanted.items())[2:]:
+        if parameter.default is parameter.empty and name not in options:
+            parser.error(f"{args.job} needs --{name}")
+    if unknown := options.keys() - wanted:
+        parser.error(f"{args.job} takes no --{min(unknown)}")
     spark = SparkSession.builder.appName(f"carelake-{args.job}").getOrCreate()
     source = stored_warehouse(spark, args.source_dir) if args.gold else args.source_dir
-    result = known[args.job](spark, source)
+    result = known[args.job](spark, source, **options)
     if args.output:
         print(f"{args.job}: {publish(result, args.output)} rows written to {args.output}")
     else:

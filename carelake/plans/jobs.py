@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import secrets
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -401,37 +400,23 @@ def refresh_reports(spark: SparkSession, source_dir: str, target: str | None = N
 
 # privacy ----------------------------------------------------------------------
 
-def configured_salt(spark: SparkSession) -> str:
-    """The pseudonymisation salt of the session (``carelake.salt``).
+def salted_pseudonyms(spark: SparkSession, source_dir: str, salt: str) -> DataFrame:
+    return privacy.salted_pseudonyms(Warehouse(spark, source_dir).raw.patient, salt)
 
-    Without one, a random salt is drawn for this call: hashes are then
-    consistent within the result but cannot be joined across runs.
-    """
-    salt = spark.conf.get("carelake.salt", None)
-    return salt if salt else secrets.token_hex(16)
-
-
-def salted_pseudonyms(spark: SparkSession, source_dir: str, salt: str | None = None) -> DataFrame:
-    w = Warehouse(spark, source_dir)
-    return privacy.salted_pseudonyms(w.raw.patient, salt or configured_salt(spark))
 
-
-def link_deaths_to_patients(spark: SparkSession, source_dir: str,
-                            salt: str | None = None) -> DataFrame:
+def link_deaths_to_patients(spark: SparkSession, source_dir: str, salt: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
-    return privacy.link_deaths_to_patients(w.raw.patient, w.raw.deces,
-                                           salt or configured_salt(spark))
+    return privacy.link_deaths_to_patients(w.raw.patient, w.raw.deces, salt)
 
 
-def release_patient_dimension(spark: SparkSession, source_dir: str,
-                              salt: str | None = None) -> DataFrame:
+def release_patient_dimension(spark: SparkSession, source_dir: str, salt: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
-    return _published(privacy.release_patient_dimension(
-        w.dim_patient, w.clean_consultations, salt or configured_salt(spark)), "release_patients")
+    return _published(privacy.release_patient_dimension(w.dim_patient, w.clean_consultations, salt),
+                      "release_patients")
 
 
-def suppress_small_groups(spark: SparkSession, source_dir: str, k: int = 5,
-                          salt: str | None = None, target: str | None = None) -> DataFrame:
+def suppress_small_groups(spark: SparkSession, source_dir: str, salt: str, k: int,
+                          target: str | None = None) -> DataFrame:
     """Release rows whose quasi-identifiers are shared by at least k rows; the
     number of withheld rows is stored under ``target/report``."""
     release = release_patient_dimension(spark, source_dir, salt)
@@ -442,8 +427,7 @@ def suppress_small_groups(spark: SparkSession, source_dir: str, k: int = 5,
     return privacy.suppress_small_groups(release, k)
 
 
-def generalize_until_k_anonymous(spark: SparkSession, source_dir: str, k: int = 5,
-                                 salt: str | None = None) -> DataFrame:
+def generalize_until_k_anonymous(spark: SparkSession, source_dir: str, salt: str, k: int) -> DataFrame:
     w = Warehouse(spark, source_dir)
     release = release_patient_dimension(spark, source_dir, salt)
     return privacy.generalize_until_k_anonymous(release, w.raw.departements, k)
@@ -493,8 +477,14 @@ def table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.table_profile({n: raw.table(n) for n in schemas.ALL_SOURCES})
 
 
-def layer_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.layer_inventory(Warehouse(spark, source_dir).gold_tables())
+def layer_inventory(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Rows and columns of every gold table, stored under ``target/tables`` with
+    the totals per kind beside them under ``target/totals``."""
+    base = target or run_dir(spark, "inventory")
+    publish(quality.layer_inventory(_warehouse(spark, source_dir).gold_tables()), f"{base}/tables", files=1)
+    inventory = read_table(spark, f"{base}/tables")
+    publish(quality.inventory_totals(inventory), f"{base}/totals", files=1)
+    return inventory
 
 
 def fact_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -537,8 +527,20 @@ def late_visit_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.late_visit_arrivals(Warehouse(spark, source_dir).fait_consultation)
 
 
-def validate_typed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
-    raw = RawSources(spark, source_dir)
+def validate_typed_sources(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Reports every column with values that do not fit its declared type.
+
+    A source without misfits is stored with its declared types under
+    ``target``; for any other the typed load fails and it is stored as text.
+    """
+    raw, base = RawSources(spark, source_dir), target or run_dir(spark, "typed")
+    for name, declared in quality.DECLARED_TYPES.items():
+        try:
+            loaded = quality.typed_load(raw.table(name), declared, dataset=name)
+        except ValueError as misfit:
+            log.warning("%s is stored as text: %s", name, misfit)
+            loaded = quality.typed_load(raw.table(name), declared, strict=False)
+        publish(loaded, f"{base}/{name}")
     return quality.validate_typed_sources(raw.satisfaction, raw.deces)
 
 

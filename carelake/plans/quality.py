@@ -224,11 +224,16 @@ def type_misfits(dataset: str, df: DataFrame, declared: Mapping[str, str]) -> Da
             .where(F.col("bad_values") > 0))
 
 
+#: Declared types of the file sources' typed columns; all others are text.
+DECLARED_TYPES = {
+    "satisfaction": {**dict.fromkeys(SURVEY_INTEGER_COLUMNS, "int"), **dict.fromkeys(SURVEY_DECIMAL_COLUMNS, "decimal")},
+    "deces": dict.fromkeys(DEATH_DATE_COLUMNS, "date"),
+}
+
+
 def validate_typed_sources(satisfaction: DataFrame, deces: DataFrame) -> DataFrame:
-    survey = {**{c: "int" for c in SURVEY_INTEGER_COLUMNS},
-              **{c: "decimal" for c in SURVEY_DECIMAL_COLUMNS}}
-    return union_all([type_misfits("satisfaction", satisfaction, survey),
-                      type_misfits("deces", deces, {c: "date" for c in DEATH_DATE_COLUMNS})])
+    return union_all([type_misfits("satisfaction", satisfaction, DECLARED_TYPES["satisfaction"]),
+                      type_misfits("deces", deces, DECLARED_TYPES["deces"])])
 
 
 def typed_load(df: DataFrame, declared: Mapping[str, str], strict: bool = True,

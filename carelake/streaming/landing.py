@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators.relational import keep_smallest_per_key
 from carelake.plans import silver
 from carelake.session import shared_dir
 from carelake.sources.schemas import CONSULTATION
@@ -31,30 +30,45 @@ def id_bucket(buckets: int = ID_BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64("id_consultation"), F.lit(buckets)).cast("int").alias("bucket")
 
 
-def merge_cleaned_batch(spark: SparkSession, batch: DataFrame, table_path: str,
+def merge_cleaned_batch(spark: SparkSession, batch: DataFrame, table_path: str, rewrite_path: str,
                         buckets: int = ID_BUCKETS) -> None:
-    """Cleans one batch of raw visits and stores the copies that matter."""
+    """Cleans one batch of raw visits and stores the copies that matter.
+
+    ``rewrite_path`` is a folder of this batch alone. It holds the buckets in
+    which a stored visit was replaced, complete, until they are in place.
+    """
     shared_dir(spark)
     candidates = silver.clean_consultations(batch).select(*CLEAN_COLUMNS, id_bucket(buckets))
     candidates = candidates.checkpoint(eager=True)
+    if not path_exists(spark, table_path):
+        candidates.write.partitionBy("bucket").parquet(table_path)
+        return
     # a declared schema also reads a table whose first batches had no valid visit
-    if path_exists(spark, table_path):
-        touched = [r["bucket"] for r in candidates.select("bucket").distinct().collect()]
-        stored = keep_smallest_per_key(
-            spark.read.schema(candidates.schema).parquet(table_path).where(F.col("bucket").isin(touched))
-            .select(*CLEAN_COLUMNS), ["id_consultation"])
-        stored = stored.select("id_consultation",
-                               F.struct(*CLEAN_COLUMNS).alias("_stored"))
-        joined = candidates.join(stored, "id_consultation", "left")
-        candidates = joined.where(F.col("_stored").isNull()
-                                  | (F.struct(*CLEAN_COLUMNS) < F.col("_stored"))).drop("_stored")
-    candidates.write.mode("append").partitionBy("bucket").parquet(table_path)
+    table = spark.read.schema(candidates.schema)
+    if path_exists(spark, f"{rewrite_path}/_SUCCESS"):
+        _replace_buckets(table.parquet(rewrite_path), table_path)
+    touched = [r["bucket"] for r in candidates.select("bucket").distinct().collect()]
+    stored = table.parquet(table_path).where(F.col("bucket").isin(touched)).select(
+        "id_consultation", F.struct(*CLEAN_COLUMNS).alias("_stored"))
+    changes = (candidates.join(stored, "id_consultation", "left")
+               .where(F.col("_stored").isNull() | (F.struct(*CLEAN_COLUMNS) < F.col("_stored")))
+               .select(*candidates.columns, F.col("_stored").isNotNull().alias("_replaces")).checkpoint(eager=True))
+    smaller = changes.where("_replaces").drop("_replaces")
+    if rewritten := [r["bucket"] for r in smaller.select("bucket").distinct().collect()]:
+        kept = (table.parquet(table_path).where(F.col("bucket").isin(rewritten))
+                .join(smaller.select("id_consultation"), "id_consultation", "left_anti"))
+        kept.unionByName(smaller).write.mode("overwrite").partitionBy("bucket").parquet(rewrite_path)
+        _replace_buckets(table.parquet(rewrite_path), table_path)
+    changes.where("NOT _replaces").drop("_replaces").write.mode("append").partitionBy("bucket").parquet(table_path)
+
+
+def _replace_buckets(rows: DataFrame, table_path: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_path)
 
 
 def current_visits(spark: SparkSession, table_path: str) -> DataFrame:
-    """The cleaned visit table: the smallest stored copy of each id."""
-    return keep_smallest_per_key(read_table(spark, table_path).select(*CLEAN_COLUMNS),
-                                 ["id_consultation"])
+    """The cleaned visit table as stored."""
+    return read_table(spark, table_path).select(*CLEAN_COLUMNS)
 
 
 def land_consultation_stream(spark: SparkSession, input_dir: str, table_path: str,
@@ -72,7 +86,7 @@ def land_consultation_stream(spark: SparkSession, input_dir: str, table_path: st
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (reader.load(input_dir).writeStream
-             .foreachBatch(lambda df, _: merge_cleaned_batch(spark, df, table_path, buckets))
+             .foreachBatch(lambda df, n: merge_cleaned_batch(spark, df, table_path, f"{checkpoint_dir}/rewrites/{n}", buckets))
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -103,13 +103,13 @@ def test_generalize_uses_region_of_smallest_department_row(spark):
 def test_k_anonymity_laws_on_sample_data(spark, sf001):
     from carelake.plans import jobs
     k = 5
-    released = jobs.suppress_small_groups(spark, sf001, k, "law-salt", str(spark.sparkContext
+    released = jobs.suppress_small_groups(spark, sf001, "law-salt", k, str(spark.sparkContext
                                           .getCheckpointDir()) + "/law-release")
     sizes = released.groupBy("age_groupe", "sexe", "departement_residence").count().collect()
     assert sizes and min(r["count"] for r in sizes) >= k
     full = jobs.release_patient_dimension(spark, sf001, "law-salt")
     assert released.count() + privacy.withheld_rows(full, k) == full.count()
-    coarse = jobs.generalize_until_k_anonymous(spark, sf001, k, "law-salt")
+    coarse = jobs.generalize_until_k_anonymous(spark, sf001, "law-salt", k)
     groups = coarse.groupBy("age_groupe", "sexe", "localisation").count().collect()
     assert min(r["count"] for r in groups) >= k
     assert len({r.niveau for r in coarse.select("niveau").distinct().collect()}) == 1

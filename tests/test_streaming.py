@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from carelake.plans import gold, silver
 from carelake.plans.warehouse import Warehouse
+from carelake.sources import schemas
 from carelake.streaming import episodes, landing
 
 
@@ -32,6 +33,31 @@ def test_landing_stream_equals_batch_after_restart(spark, odd_dir, tmp_path):
     assert stored.count() == stored.select("id_consultation").distinct().count()
 
 
+def _visit(number, reason):
+    """A made-up visit."""
+    return (number, 1, None, "A01", None, "1/2/2019", None, None, reason)
+
+
+def test_a_late_smaller_copy_replaces_the_stored_visit(spark, tmp_path):
+    inbox, table, ckpt = (str(tmp_path / x) for x in ("inbox", "table", "ckpt"))
+    for i, visits in enumerate([[_visit(1, "b"), _visit(2, "b")], [_visit(1, "a"), _visit(2, "c"), _visit(3, "x")]]):
+        spark.createDataFrame(visits, schemas.CONSULTATION).write.parquet(f"{inbox}/{i}")
+        landing.land_consultation_stream(spark, inbox, table, ckpt)
+    stored = spark.read.parquet(table)
+    assert sorted((r.id_consultation, r.motif) for r in stored.collect()) == [(1, "a"), (2, "b"), (3, "x")]
+
+
+def test_an_interrupted_replacement_is_finished_by_the_repeated_batch(spark, tmp_path):
+    table, rewrite = str(tmp_path / "table"), str(tmp_path / "rewrite")
+    first, second = (spark.createDataFrame([_visit(1, reason), _visit(2, "b")], schemas.CONSULTATION) for reason in "ba")
+    landing.merge_cleaned_batch(spark, first, table, str(tmp_path / "first"), 1)
+    landing.merge_cleaned_batch(spark, second, table, rewrite, 1)
+    # what a stop between removing the old files of a bucket and adding the new ones leaves
+    spark.read.parquet(table).where("id_consultation = 1").limit(0).write.mode("overwrite").parquet(table)
+    landing.merge_cleaned_batch(spark, second, table, rewrite, 1)
+    assert sorted((r.id_consultation, r.motif) for r in spark.read.parquet(table).collect()) == [(1, "a"), (2, "b")]
+
+
 def test_episode_stream_equals_batch(spark, odd_dir, tmp_path):
     fact = Warehouse(spark, odd_dir).fait_consultation
     inbox, state, ckpt = (str(tmp_path / x) for x in ("inbox", "state", "ckpt"))
