@@ -14,14 +14,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.plans import (analytics, erasure, gold, layers, model, monitoring, privacy, quality, quarantine,
-                            silver)
+from carelake.plans import (analytics, erasure, gold, layers, layouts, model, monitoring, periods, privacy, quality,
+                            quarantine, silver)
 from carelake.operators.relational import union_all
 from carelake.plans.warehouse import Warehouse
 from carelake.session import run_dir
 from carelake.sources import schemas
 from carelake.sources.raw import RawSources, csv_extract_loaders, read_parquet_source
-from carelake.sources.sinks import publish, read_table
+from carelake.sources.sinks import path_exists, publish, read_table
 
 log = logging.getLogger(__name__)
 
@@ -398,6 +398,37 @@ def refresh_reports(spark: SparkSession, source_dir: str, target: str | None = N
     return spark.createDataFrame(rows, "query string, result_count bigint")
 
 
+def attach_visits_to_stays(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Every visit with the hospital stay it belongs to, if any."""
+    w = _warehouse(spark, source_dir)
+    return layouts.attach_visits_to_stays(spark, w.fait_consultation, w.fait_hospitalisation,
+                                          target or run_dir(spark, "visits-in-stays"))
+
+
+def cluster_visits_for_any_filter(spark: SparkSession, source_dir: str, files: int = 64,
+                                  target: str | None = None) -> DataFrame:
+    """Stores the visit fact so that a filter on patient, diagnosis or date
+    reads few files; returns what each file holds."""
+    return layouts.cluster_visits(spark, _warehouse(spark, source_dir).fait_consultation,
+                                  target or f"{run_dir(spark, 'clustered')}/fait_consultation", files)
+
+
+def distinct_patients_any_period(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Estimated patients of every period of months, from monthly summaries
+    stored under ``target``; months that are stored already are not read again."""
+    path = target or f"{run_dir(spark, 'periods')}/months"
+    visits = _warehouse(spark, source_dir).fait_consultation
+    if path_exists(spark, path):
+        last = read_table(spark, path).agg(F.max("mois")).first()[0]
+        visits = visits.where(F.trunc("date_consultation", "month") > F.lit(last))
+    periods.add_months(visits, path)
+    return periods.any_period(spark, path)
+
+
+def diagnoses_occurring_together(spark: SparkSession, source_dir: str, k: int) -> DataFrame:
+    return monitoring.diagnoses_occurring_together(_warehouse(spark, source_dir).fait_consultation, k)
+
+
 # privacy ----------------------------------------------------------------------
 
 def salted_pseudonyms(spark: SparkSession, source_dir: str, salt: str) -> DataFrame:

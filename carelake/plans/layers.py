@@ -243,7 +243,8 @@ def write_bucketed(spark: SparkSession, facts: Mapping[str, DataFrame], location
     out = []
     for name, column, n in layout:
         table = f"{table_prefix}{name}"
-        (facts[name].write.mode("overwrite").format("parquet")
+        # one task per bucket, so that each bucket is one file
+        (facts[name].repartition(n, column).write.mode("overwrite").format("parquet")
          .option("path", f"{location}/{name}")
          .bucketBy(n, column).sortBy(column).saveAsTable(table))
         out.append((name, column, n, spark.table(table).count()))

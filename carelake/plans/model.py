@@ -1,13 +1,12 @@
 """Stay-length prediction from what is known at admission.
 
-The model is a table of median lengths per group of admission features,
-learnt with aggregations: per group, the count of each length, then a
-running count over the lengths of the group (bounded by the number of
-distinct lengths, not by the number of stays) gives the exact median. The
-median minimises the mean absolute error within a group. Candidate feature
-sets, from none to several, are compared on the last training year and the
-best one is refit on all training stays; groups unseen in training fall back
-to coarser groups and finally to the overall median.
+The model is a table of median lengths per group of admission features. Stays
+are first counted per year, features and length; these counts, bounded by the
+features' domains and not by the number of stays, serve every later step. The
+median minimises the mean absolute error within a group. Feature sets are
+compared over several past years, each predicted from the years before it, and
+one replaces the overall median only where its gain is clear. Groups unseen in
+training fall back to coarser groups and finally to the overall median.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.columns import band
+from carelake.operators.relational import union_all
 from carelake.session import shared_dir
 
 AGE_BOUNDS = [18, 30, 50, 65, 80]
@@ -44,10 +44,11 @@ def admission_features(stays: DataFrame, dim_patient: DataFrame,
             .withColumn("tranche_age", band("age", AGE_BOUNDS, AGE_LABELS)))
 
 
-def group_medians(train: DataFrame, features: Sequence[str], name: str = "prediction") -> DataFrame:
-    """Exact (lower) median length per feature group, NULL being a group."""
+def group_medians(counts: DataFrame, features: Sequence[str], name: str = "prediction") -> DataFrame:
+    """Exact (lower) median length per feature group, NULL being a group, from
+    the number of stays ``n`` per features and length."""
     keys = list(features)
-    hist = train.groupBy(*keys, "duree_sejour_jours").agg(F.count(F.lit(1)).alias("_c"))
+    hist = counts.groupBy(*keys, "duree_sejour_jours").agg(F.sum("n").alias("_c"))
     w = Window.partitionBy(*keys) if keys else Window.partitionBy()
     running = w.orderBy("duree_sejour_jours").rowsBetween(Window.unboundedPreceding,
                                                           Window.currentRow)
@@ -74,9 +75,7 @@ def _predict(df: DataFrame, medians: dict, features: Sequence[str]) -> DataFrame
                 c = F.col(k).eqNullSafe(F.col(f"_m_{k}"))
                 cond = c if cond is None else cond & c
             med = med.select(*[F.col(k).alias(f"_m_{k}") for k in keys], f"_p{i}")
-            # One row per group of admission features: bounded by the
-            # product of small domains (categories, age bands, sexes, months).
-            out = out.join(F.broadcast(med), cond, "left").drop(*[f"_m_{k}" for k in keys])
+            out = out.join(med, cond, "left").drop(*[f"_m_{k}" for k in keys])
         else:
             overall = med.first()
             out = out.withColumn(f"_p{i}", F.lit(overall[f"_p{i}"] if overall else 2.0))
@@ -85,10 +84,41 @@ def _predict(df: DataFrame, medians: dict, features: Sequence[str]) -> DataFrame
                                                       F.lit(2.0))).drop(*cols)
 
 
-def _median_tables(train: DataFrame) -> dict:
-    """Group medians of every prefix of every candidate feature set."""
-    prefixes = {tuple(f[:i]) for f in CANDIDATE_FEATURES for i in range(len(f) + 1)}
-    return {p: group_medians(train, p) for p in prefixes}
+def _median_tables(counts: DataFrame, features: Sequence[str]) -> dict:
+    """Group medians of every prefix of a feature set."""
+    return {tuple(features[:i]): group_medians(counts, features[:i]) for i in range(len(features) + 1)}
+
+
+def _gains(counts: DataFrame, years: int) -> DataFrame:
+    """Per feature set, the stays of the last ``years`` training years
+    and the sum and sum of squares of what each gains over the overall median,
+    in days of absolute error."""
+    out = []
+    for back in range(1, years + 1):
+        fit, held_out = counts.where(F.col("annees_avant") > back), counts.where(F.col("annees_avant") == back)
+        for features in CANDIDATE_FEATURES[1:]:
+            medians = _median_tables(fit, features)
+            plain = _predict(held_out, medians, ()).withColumnRenamed("duree_predite", "_plain")
+            length = F.col("duree_sejour_jours")
+            gain = F.abs(F.col("_plain") - length) - F.abs(F.col("duree_predite") - length)
+            out.append(_predict(plain, medians, features).select(
+                F.lit(len(features)).alias("features"), "n", (gain * F.col("n")).alias("gain"),
+                (gain * gain * F.col("n")).alias("squares")))
+    return union_all(out).groupBy("features").agg(*[F.sum(c).alias(c) for c in ("n", "gain", "squares")])
+
+
+def choose_features(counts: DataFrame, years: int = 3, errors: float = 3.0) -> tuple[str, ...]:
+    """The feature set with the largest mean gain over the overall median among
+    those whose gain exceeds ``errors`` standard errors; none if there is none."""
+    best, features = 0.0, ()
+    for row in _gains(counts, years).orderBy("features").collect():  # one row per feature set
+        if not row["n"]:
+            continue
+        mean = row["gain"] / row["n"]
+        spread = max(row["squares"] / row["n"] - mean ** 2, 0.0)
+        if mean > best and mean > errors * (spread / row["n"]) ** 0.5:
+            best, features = mean, next(f for f in CANDIDATE_FEATURES if len(f) == row["features"])
+    return features
 
 
 def _mae(df: DataFrame) -> float | None:
@@ -96,6 +126,14 @@ def _mae(df: DataFrame) -> float | None:
     return None if v is None else float(v)
 
 
+def stored_model(medians: dict, features: Sequence[str]) -> DataFrame:
+    """One row per group of every level, from the overall median (``niveau`` 0)
+    to the finest groups, with the feature list."""
+    return union_all([table.withColumnRenamed("prediction", "duree_predite").withColumn("niveau", F.lit(len(keys)))
+                      for keys, table in sorted(medians.items(), key=lambda level: -len(level[0]))]).withColumn(
+        "features", F.lit(json.dumps(list(features))))
+
+
 def predict_stay_length(stays: DataFrame, dim_patient: DataFrame, dim_diagnostic: DataFrame,
                         cutoff: dt.date = dt.date(2024, 1, 1), model_path: str | None = None,
                         report: dict | None = None) -> DataFrame:
@@ -109,26 +147,19 @@ def predict_stay_length(stays: DataFrame, dim_patient: DataFrame, dim_diagnostic
     # The features are read by every step below; checkpointing them to the
     # shared folder cuts the lineage back to the raw visits once.
     data = admission_features(stays, dim_patient, dim_diagnostic).checkpoint(eager=True)
-    train = data.where(F.col("date_entree") < F.lit(cutoff))
     test = data.where(F.col("date_entree") >= F.lit(cutoff))
-    valid_from = dt.date(cutoff.year - 1, cutoff.month, cutoff.day)
-    fit = train.where(F.col("date_entree") < F.lit(valid_from))
-    valid = train.where(F.col("date_entree") >= F.lit(valid_from))
-    fit_medians = _median_tables(fit)
-    scores = []
-    for feats in CANDIDATE_FEATURES:
-        err = _mae(_predict(valid, fit_medians, feats))
-        scores.append((float("inf") if err is None else err, len(feats), feats))
-    best = min(scores)[2]
-    train_medians = _median_tables(train)
-    predicted = _predict(test, train_medians, best)
+    before = F.ceil(F.months_between(F.lit(cutoff), "date_entree") / 12).cast("int")
+    counts = (data.where(F.col("date_entree") < F.lit(cutoff))
+              .groupBy(before.alias("annees_avant"), *CANDIDATE_FEATURES[-1], "duree_sejour_jours")
+              .agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True))
+    best = choose_features(counts)
+    medians = _median_tables(counts, best)
+    predicted = _predict(test, medians, best)
     if model_path is not None:
-        (group_medians(train, best, "duree_predite")
-         .withColumn("features", F.lit(json.dumps(list(best))))
-         .write.mode("overwrite").parquet(model_path))
+        stored_model(medians, best).write.mode("overwrite").parquet(model_path)
     if report is not None:
         report["features"] = list(best)
         report["test_mae"] = _mae(predicted)
-        report["baseline_mae"] = _mae(_predict(test, train_medians, ()))
+        report["baseline_mae"] = _mae(_predict(test, medians, ()))
     return predicted.select("id_patient", "date_entree",
                             F.col("duree_sejour_jours").alias("duree_reelle"), "duree_predite")

@@ -182,3 +182,43 @@ def activity_rates_by_axis(fait_consultation: DataFrame, stays: DataFrame, dim_p
     return (coded.unionByName(overall.unionByName(grouped).withColumn("evenement", F.lit("hospitalisation")))
             .select("evenement", "axe", "valeur", "nb_patients", "population",
                     F.when(F.col("population") > 0, F.col("nb_patients") * 100 / F.col("population")).alias("taux")))
+
+
+def diagnoses_occurring_together(fait_consultation: DataFrame, k: int) -> DataFrame:
+    """Pairs of diagnoses that at least ``k`` patients have both of, with their
+    lift: how many times more patients than if the two were independent.
+
+    Visits are first reduced to the distinct codes of each patient, of which
+    there are at most as many as the code list has, and codes that fewer than
+    ``k`` patients have are left out before codes are paired.
+    """
+    had = fait_consultation.where("id_patient IS NOT NULL AND code_diag IS NOT NULL").select(
+        "id_patient", "code_diag").distinct()
+    patients = had.groupBy("code_diag").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= k)
+    common = had.join(patients.select("code_diag"), "code_diag", "left_semi")
+    pairs = (common.withColumnRenamed("code_diag", "code_a")
+             .join(common.withColumnRenamed("code_diag", "code_b"), "id_patient").where("code_a < code_b")
+             .groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("nb_patients")).where(F.col("nb_patients") >= k))
+    everyone = had.agg(F.count_distinct("id_patient").alias("_all"))
+    for side in "ab":
+        pairs = pairs.join(patients.select(F.col("code_diag").alias(f"code_{side}"), F.col("n").alias(f"patients_{side}")),
+                           f"code_{side}")
+    # a table of one row
+    return pairs.join(F.broadcast(everyone)).select(
+        "code_a", "code_b", "nb_patients", "patients_a", "patients_b",
+        (F.col("nb_patients") * F.col("_all") / (F.col("patients_a").cast("double") * F.col("patients_b"))).alias("lift"))
+
+
+# Reference SQL (DuckDB) over a table ``fait_consultation``, for at least five patients.
+
+DIAGNOSES_OCCURRING_TOGETHER_SQL = """
+WITH had AS (SELECT DISTINCT id_patient, code_diag FROM fait_consultation
+             WHERE id_patient IS NOT NULL AND code_diag IS NOT NULL),
+     n AS (SELECT code_diag, count(*) AS patients FROM had GROUP BY code_diag)
+SELECT a.code_diag AS code_a, b.code_diag AS code_b, count(*) AS nb_patients, any_value(na.patients) AS patients_a,
+       any_value(nb.patients) AS patients_b,
+       count(*) * (SELECT count(DISTINCT id_patient) FROM had)
+           / (CAST(any_value(na.patients) AS DOUBLE) * any_value(nb.patients)) AS lift
+FROM had AS a JOIN had AS b ON a.id_patient = b.id_patient AND a.code_diag < b.code_diag
+JOIN n AS na ON na.code_diag = a.code_diag JOIN n AS nb ON nb.code_diag = b.code_diag
+GROUP BY a.code_diag, b.code_diag HAVING count(*) >= 5"""

@@ -94,9 +94,7 @@ def _null_safe_join(df: DataFrame, sizes: DataFrame, keys: Sequence[str]) -> Dat
     for k in keys:
         c = F.col(k).eqNullSafe(F.col(f"_g_{k}"))
         cond = c if cond is None else cond & c
-    # One row per combination of quasi-identifiers: bounded by the product of
-    # their domains (age groups, sex codes, two-character departments).
-    return df.join(F.broadcast(renamed), cond, "inner").drop(*[f"_g_{k}" for k in keys])
+    return df.join(renamed, cond, "inner").drop(*[f"_g_{k}" for k in keys])
 
 
 def suppress_small_groups(release: DataFrame, k: int,

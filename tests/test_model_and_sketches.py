@@ -1,15 +1,18 @@
 """Stay-length model and approximate reports."""
 
 import math
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from carelake.plans import analytics, model
 from carelake.plans.warehouse import Warehouse
 
 
-def test_model_beats_overall_median(spark, sf001, tmp_path):
-    w = Warehouse(spark, sf001)
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_model_is_no_worse_than_the_overall_median(spark, sf001, tmp_path, size):
+    w = Warehouse(spark, os.path.join(os.path.dirname(sf001), size))
     report = {}
     out = model.predict_stay_length(w.fait_hospitalisation, w.dim_patient, w.dim_diagnostic,
                                     model_path=str(tmp_path / "m"), report=report)
@@ -19,6 +22,23 @@ def test_model_beats_overall_median(spark, sf001, tmp_path):
     assert "features" in spark.read.parquet(str(tmp_path / "m")).columns
 
 
+def _stay_counts(spark, lengths):
+    """Ten stays per year, category and listed length."""
+    return spark.createDataFrame([(year, category, "18-29", "F", 1, length, 10) for year in range(1, 6)
+                                  for category, days in lengths.items() for length in days],
+                                 "annees_avant int, categorie string, tranche_age string, sexe string, mois int, "
+                                 "duree_sejour_jours int, n long")
+
+
+def test_features_are_used_only_for_a_clear_gain(spark):
+    assert model.choose_features(_stay_counts(spark, {"A": [2, 3], "B": [2, 3]})) == ()
+    counts = _stay_counts(spark, {"A": [2, 2], "B": [9, 9], None: [5]})
+    assert model.choose_features(counts) == ("categorie",)
+    levels = model.stored_model(model._median_tables(counts, ("categorie",)), ("categorie",)).collect()
+    assert {(r.niveau, r.categorie, r.duree_predite) for r in levels} == {
+        (0, None, 5.0), (1, "A", 2.0), (1, "B", 9.0), (1, None, 5.0)}
+
+
 def test_sketches_within_bounds(spark, sf001):
     w = Warehouse(spark, sf001)
     exact = {r.annee: r.p for r in w.fait_consultation.groupBy("annee").agg(
