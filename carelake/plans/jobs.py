@@ -14,8 +14,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.plans import (analytics, erasure, gold, layers, layouts, model, monitoring, periods, privacy, quality,
-                            quarantine, silver)
+from carelake.plans import (analytics, anonymity, erasure, gold, layers, layouts, linkage, model, monitoring, periods,
+                            privacy, quality, quarantine, silver)
 from carelake.operators.relational import union_all
 from carelake.plans.warehouse import Warehouse
 from carelake.session import run_dir
@@ -464,6 +464,22 @@ def generalize_until_k_anonymous(spark: SparkSession, source_dir: str, salt: str
     return privacy.generalize_until_k_anonymous(release, w.raw.departements, k)
 
 
+def release_patients_in_finest_groups(spark: SparkSession, source_dir: str, salt: str, k: int) -> DataFrame:
+    """Stores and returns the release with the narrowest groups of at least k patients."""
+    return _published(anonymity.release_in_finest_groups(_warehouse(spark, source_dir).dim_patient, salt, k),
+                      "release_finest_groups")
+
+
+def link_misspelt_people(people: DataFrame, records: DataFrame, salt: str, target: str | None = None) -> DataFrame:
+    """Links records to people by coded names. Both are stored under ``target``
+    without a clear name, and compared as stored."""
+    spark = people.sparkSession
+    base = target or run_dir(spark, "coded-names")
+    for name, df in (("people", people), ("records", records)):
+        publish(linkage.name_codes(df, salt), f"{base}/{name}")
+    return linkage.linked(read_table(spark, f"{base}/people"), read_table(spark, f"{base}/records"))
+
+
 def parse_birth_dates_mixed_formats(spark: SparkSession, source_dir: str) -> DataFrame:
     return privacy.parse_birth_dates(Warehouse(spark, source_dir).raw.patient)
 
