@@ -10,6 +10,9 @@ passage repeated a million times costs a million rows, not their pairs.
 
 from __future__ import annotations
 
+from itertools import chain
+
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -18,6 +21,10 @@ from pyspark.sql import functions as F
 from carelake.llm.common import stored
 
 _hash = xxhash.xxh64_intdigest
+ROLES = ["whole", "less", "hole"]
+#: An odd number of 64 bits, whose powers tell a word's place, and its inverse.
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
 def _signed(value: int) -> int:
@@ -43,16 +50,28 @@ def half_keys(parts: list[bytes]) -> list[int]:
     return keys
 
 
-def variants(parts: list[bytes]) -> list[tuple[int, str]]:
-    """(hash, role) of a line's variants. Lines that share a ``hole`` differ
-    in that one place; a ``whole`` line equals another one's ``less``."""
-    line = b" ".join(parts)
-    out, at = [(_signed(_hash(line)), "whole")], 0
-    for i, word in enumerate(parts):
-        rest = line[:at] + line[at + len(word) + 1:] if i + 1 < len(parts) else line[:max(0, at - 1)]
-        out += [(_signed(_hash(rest)), "less"), (_signed(_hash(rest, i + 1)), "hole")]
-        at += len(word) + 1
-    return out
+def variants(lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(line, hash, role) of the variants of lines given as words; a role is a
+    place in ``ROLES``. Lines that share a ``hole`` differ in that one place; a
+    ``whole`` line equals another one's ``less``.
+
+    A line's hash is the sum of its words' hashes times powers of an odd number.
+    So the hash without one word follows from running sums, and the time grows
+    with the number of words only.
+    """
+    counts = np.array([len(parts) for parts in lines], np.int64)
+    own = np.fromiter(map(_hash, chain.from_iterable(lines)), np.uint64, counts.sum())
+    line, first = np.repeat(np.arange(len(lines)), counts), np.cumsum(counts) - counts
+    place = np.arange(len(own)) - first[line]
+    terms = own * np.cumprod(np.append(np.uint64(1), np.full(counts.max(initial=0), _ODD)))[place]
+    sums = np.append(np.uint64(0), np.cumsum(terms))
+    whole = sums[first + counts] - sums[first]
+    before = sums[:-1] - sums[first][line]
+    # what follows the missing word moves one place to the left
+    less = before + (whole[line] - before - terms) * _INVERSE
+    hole = (less ^ (place.astype(np.uint64) + np.uint64(1)) * _INVERSE) * _ODD
+    return (np.concatenate([np.arange(len(lines)), line, line]), np.concatenate([whole, less, hole]).view(np.int64),
+            np.repeat(np.arange(3), [len(lines), len(line), len(line)]))
 
 
 def within_one_edit(a: list[bytes], b: list[bytes]) -> bool:
@@ -118,20 +137,24 @@ def _texts(docs: DataFrame, near: DataFrame) -> DataFrame:
         "hash", F.monotonically_increasing_id().alias("number"), "line")
 
 
-def _variants(lines: DataFrame) -> DataFrame:
+def _variants(lines: DataFrame, most_words: int = 100_000) -> DataFrame:
+    def emitted(numbers, lines):
+        row, keys, roles = variants(lines)
+        return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()).take(pa.array(row)), pa.array(keys),
+                                           pa.array(ROLES).take(pa.array(roles))], ["number", "variant", "role"])
+
     def run(batches):
         for batch in batches:
-            for lo in range(0, batch.num_rows, 2000):
-                part = batch.slice(lo, 2000)
-                rows, keys, roles = [], [], []
-                for row, line in enumerate(part.column(1).to_pylist()):
-                    for key, role in variants(line.split()):
-                        rows.append(row)
-                        keys.append(key)
-                        roles.append(role)
-                at = pa.array(rows, pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(at), pa.array(keys, pa.int64()), pa.array(roles)], ["number", "variant", "role"])
+            numbers, lines, held = [], [], 0
+            for number, line in zip(batch.column(0).to_pylist(), batch.column(1)):
+                numbers.append(number)
+                lines.append(line.as_py().split())
+                held += len(lines[-1])
+                if held > most_words:
+                    yield emitted(numbers, lines)
+                    numbers, lines, held = [], [], 0
+            if lines:
+                yield emitted(numbers, lines)
 
     return lines.select("number", "line").mapInArrow(run, "number long, variant long, role string")
 

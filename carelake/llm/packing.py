@@ -151,7 +151,11 @@ class Rounds:
         """Where the tokens from ``start`` of a queue go: the first token of
         each piece (from 0) and its place in the packed stream."""
         first, last = ((-(-((j + 1) << _FRACTION) // int(self.grants[queue]))) - 1 for j in (start, start + count - 1))
-        rounds = np.arange(first, last + 1, dtype=np.int64)
+        if last - first < count:
+            rounds = np.arange(first, last + 1, dtype=np.int64)
+        else:  # of a small source, whose tokens go to rounds far apart
+            grant = int(self.grants[queue])
+            rounds = np.array([-(-((j + 1) << _FRACTION) // grant) - 1 for j in range(start, start + count)], np.int64)
         before, after = self.taken(rounds), self.taken(rounds + 1)
         begins = np.maximum(before[:, queue], start)
         places = after[:, :queue].sum(axis=1) + before[:, queue + 1:].sum(axis=1) + begins

@@ -155,3 +155,21 @@ def test_only_copies_go_where_documents_share_an_id(spark):
     kept = simhash.first_of_each_group(spark.createDataFrame(rows, DOCS), distance=0)
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(
         [(1, copied), (2, other), (3, "nothing like it at all here"), (3, None)], key=str)
+
+
+def test_lines_within_one_edit_share_a_variant():
+    some = [list(parts) for n in range(1, 5) for parts in itertools.product((b"a", b"b"), repeat=n)]
+    row, keys, roles = lines.variants(some)
+    found = [{} for _ in some]
+    for i, key, role in zip(row.tolist(), keys.tolist(), roles.tolist()):
+        found[i].setdefault(lines.ROLES[role], set()).add(key)
+    for (i, a), (j, b) in itertools.combinations(enumerate(some), 2):
+        shared = any(found[i][x] & found[j][y] for x, y in (("hole", "hole"), ("whole", "less"), ("less", "whole")))
+        assert shared == lines.within_one_edit(a, b)
+
+
+def test_a_line_of_a_million_words_is_compared(spark):
+    book = [f"w{i}" for i in range(1_000_000)]
+    edited = book[:500_000] + ["x"] + book[500_001:]
+    docs = spark.createDataFrame([(1, " ".join(book)), (2, " ".join(edited)), (3, " ".join(book[::-1]))], "doc_id long, text string")
+    assert {r.doc_id: r.removed for r in lines.deduplicated(docs).select("doc_id", "removed").collect()} == {1: [], 2: [0], 3: []}

@@ -33,6 +33,12 @@ def test_rounds_place_every_token_once(totals, length, weighted):
     assert (taken == 1).all()
 
 
+def test_a_small_source_in_a_huge_corpus_is_placed_token_by_token():
+    rounds = packing.Rounds([1000, 36_000_000_000], None, 2048)
+    begins, places = rounds.pieces(0, 0, 1000)
+    assert len(begins) == 1000 and (np.diff(places) > 30_000_000).all()
+
+
 def test_sequences_keep_the_mix():
     totals = [60_000, 30_000, 10_000]
     rounds, mix = packing.Rounds(totals, None, 1000), defaultdict(lambda: [0, 0, 0])
