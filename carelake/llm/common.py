@@ -17,15 +17,16 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, rows_per_file: int = 0) -> DataFrame:
     """``df`` written to the cluster's shared folder and read back.
 
     This cuts the lineage in a way that survives lost executors, and gives
     the planner the true size of the table, so that it broadcasts a small
-    one and shuffles a large one.
+    one and shuffles a large one. ``rows_per_file`` limits files of large rows,
+    since Parquet gathers many rows before it looks at their size; 0 is no limit.
     """
     path = run_dir(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -11,13 +11,15 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
 from pyspark.broadcast import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -31,6 +33,28 @@ _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 _BITS = 1 << 15  # per row of Spark's bitmap functions
 
+#: Words per stored relation, and how many relations are counted as one run of
+#: texts, so that a phrase they share is shuffled once.
+_WORDS, _PER_RUN = 100_000, 8
+
+#: Relations per file and per batch sent to Python. Rows are large, so these
+#: bound the memory of a task whatever the size of its input.
+_ROWS = 16
+
+_RANGES = 10  # bits of a key that name its range
+
+
+@contextmanager
+def _few_rows_at_once(spark: SparkSession) -> Iterator[None]:
+    """Queries run inside send ``_ROWS`` rows at a time to Python."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(_ROWS))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
 
 def _tokens(text: str, most: int = 1 << 22) -> Iterator[list[bytes]]:
     """The words of a text with A-Z lowered, and b"." after each piece. Long
@@ -141,7 +165,7 @@ class Relation:
     """Occurrences in one run of texts of a language, sorted by position, with
     a gap between pieces: ``at`` has the positions and ``word`` the numbers of
     their words in ``words``; ``start`` marks where phrases of ``size`` words
-    start, ``run`` is the number of the texts."""
+    start, ``run`` is the number of the texts, which several relations share."""
 
     def __init__(self, lang: str, words: list[bytes], at: np.ndarray, word: np.ndarray, start: np.ndarray, size: int,
                  run: int):
@@ -161,21 +185,6 @@ class Relation:
             keys = _joined(keys, self.keys[:, self.word[rows + n]])
         return rows, keys
 
-    def counts(self, size: int, buckets: int) -> pa.RecordBatch:
-        """Phrases of ``size`` words and how often they occur here, in one row
-        per range of keys. Sorted keys compress well by planes of bytes."""
-        keys = self.phrases(size)[1]
-        keys = _sorted(keys[0], keys[1] & np.uint64(0xFFFFFFFF))
-        edge = np.flatnonzero(_differ(*keys))
-        n = np.diff(np.append(edge, keys.shape[1]))
-        keys = keys[:, edge]
-        bucket = (keys[0] >> np.uint64(64 - buckets)).astype(np.int32)
-        cut = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[:len(bucket)])
-        columns = [[_planes(x[lo:hi]) for lo, hi in zip(cut, np.append(cut[1:], len(n)))]
-                   for x in (keys[0], keys[1].astype(np.uint32), n.astype(np.uint32))]
-        return pa.RecordBatch.from_arrays([pa.array(bucket[cut]), pa.array([self.run] * len(cut), pa.int64()),
-                                           *(pa.array(c, pa.binary()) for c in columns)], ["bucket", "run", "key", "key2", "n"])
-
     def kept(self, size: int, frequent: Filter) -> Relation:
         """Only occurrences within phrases of ``size`` words that pass."""
         rows, keys = self.phrases(size)
@@ -201,28 +210,44 @@ class Relation:
                                            pa.array((keys[1, once] & np.uint64(0xFFFFFFFF)).astype(np.int64))],
                                           ["lang", "phrase", "key", "key2"])
 
-    SCHEMA = "lang string, words array<binary>, at array<int>, word array<int>, start array<boolean>, size int, run long"
+    SCHEMA = "lang string, words binary, at binary, word binary, start binary, size int, run long"
 
     def row(self) -> pa.RecordBatch:
+        columns = (b" ".join(self.words), _planes(np.diff(self.at, prepend=np.int32(0))), _planes(self.word),
+                   _planes(self.start))
         return pa.RecordBatch.from_arrays(
-            [pa.array([self.lang]), pa.array([self.words], pa.list_(pa.binary())),
-             *(pa.array([x], pa.list_(t)) for x, t in ((self.at, pa.int32()), (self.word, pa.int32()), (self.start, pa.bool_()))),
-             pa.array([self.size], pa.int32()), pa.array([self.run], pa.int64())],
-            ["lang", "words", "at", "word", "start", "size", "run"])
+            [pa.array([self.lang]), *(pa.array([x], pa.binary()) for x in columns), pa.array([self.size], pa.int32()),
+             pa.array([self.run], pa.int64())], ["lang", "words", "at", "word", "start", "size", "run"])
 
     @staticmethod
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[Relation]:
         for batch in batches:
             for i in range(batch.num_rows):
-                lang, words, at, word, start, size, run = (c[i] for c in batch.columns)
-                yield Relation(lang.as_py(), words.as_py(), *(
-                    x.values.to_numpy(zero_copy_only=False) for x in (at, word, start)), size.as_py(), run.as_py())
+                lang, words, at, word, start, size, run = (c[i].as_py() for c in batch.columns)
+                yield Relation(lang, words.split(b" "), np.cumsum(_from_planes([at], np.int32), dtype=np.int32),
+                               _from_planes([word], np.int32), _from_planes([start], bool), size, run)
+
+
+def _counts(relations: Iterable[Relation], size: int, run: int) -> pa.RecordBatch:
+    """Phrases of ``size`` words and how often they occur in a run of texts, in
+    one row per range of keys. Sorted keys compress well by planes of bytes."""
+    keys = np.concatenate([r.phrases(size)[1] for r in relations], axis=1)
+    keys = _sorted(keys[0], keys[1] & np.uint64(0xFFFFFFFF))
+    edge = np.flatnonzero(_differ(*keys))
+    n = np.diff(np.append(edge, keys.shape[1]))
+    keys = keys[:, edge]
+    bucket = (keys[0] >> np.uint64(64 - _RANGES)).astype(np.int32)
+    cut = np.flatnonzero(_differ(bucket))
+    columns = [[_planes(x[lo:hi]) for lo, hi in zip(cut, np.append(cut[1:], len(n)))]
+               for x in (keys[0], keys[1].astype(np.uint32), n.astype(np.uint32))]
+    return pa.RecordBatch.from_arrays([pa.array(bucket[cut]), pa.array([run] * len(cut), pa.int64()),
+                                       *(pa.array(c, pa.binary()) for c in columns)], ["bucket", "run", "key", "key2", "n"])
 
 
 def _words(batches: Iterable[pa.RecordBatch], frequent: Filter) -> Iterator[pa.RecordBatch]:
     """The relation of the words that pass."""
     task = TaskContext.get().partitionId()
-    for run, (lang, tokens) in enumerate(_chunks(batches)):
+    for run, (lang, tokens) in enumerate(_chunks(batches, _WORDS)):
         words = list(dict.fromkeys(tokens))
         number = dict(zip(words, range(len(words))))
         word = np.fromiter(map(number.__getitem__, tokens), np.int32, len(tokens))
@@ -232,7 +257,7 @@ def _words(batches: Iterable[pa.RecordBatch], frequent: Filter) -> Iterator[pa.R
         codes, word = np.unique(word[at], return_inverse=True)
         if len(at):
             yield Relation(lang, [words[c] for c in codes], at, word.astype(np.int32), np.ones(len(at), bool), 1,
-                           (task << 36) + run).row()
+                           (task << 36) + run // _PER_RUN).row()
 
 
 def _summed(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
@@ -267,11 +292,10 @@ def _frequent(relation: DataFrame, size: int, least: int) -> DataFrame:
     """Keys and counts of the phrases of ``size`` words that occur at least
     ``least`` times."""
     tasks = int(relation.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = min(30, (16 * tasks).bit_length())
 
     def run(batches):
-        for r in Relation.read(batches):
-            yield r.counts(size, buckets)
+        for number, relations in groupby(Relation.read(batches), lambda r: r.run):
+            yield _counts(relations, size, number)
 
     parts = relation.mapInArrow(run, "bucket int, run long, key binary, key2 binary, n binary")
     return parts.repartition(tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(
@@ -319,15 +343,17 @@ def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100, bits:
 
     filters = [spark.sparkContext.broadcast(
         Filter(found.where("word is not null").select("lang", "word").mapInArrow(keys, "key long"), bits))]
-    relation = stored(rows.mapInArrow(lambda batches: _words(batches, filters[0].value), Relation.SCHEMA), "occurrences-1")
+    relation = stored(rows.mapInArrow(lambda batches: _words(batches, filters[0].value), Relation.SCHEMA), "occurrences-1", _ROWS)
     every = found.select("lang", F.col("word").cast("string").alias("phrase"), F.lit(1).alias("size"), "f")
     for size in range(2, longest + 1):
-        counts = stored(_frequent(relation, size, least), f"frequent-{size}")
-        filters.append(spark.sparkContext.broadcast(Filter(counts, bits)))
-        relation = stored(_next(relation, size, filters[-1]), f"occurrences-{size}")
-        owners = spark.sparkContext.broadcast(Filter(counts.select(F.col("owned").alias("key")), bits))
-        every = every.union(_texts(relation, owners).join(counts, ["key", "key2"]).select(
-            "lang", F.col("phrase").cast("string"), F.lit(size), "n"))
+        with _few_rows_at_once(spark):
+            counts = stored(_frequent(relation, size, least), f"frequent-{size}")
+            filters.append(spark.sparkContext.broadcast(Filter(counts, bits)))
+            relation = stored(_next(relation, size, filters[-1]), f"occurrences-{size}", _ROWS)
+            owners = spark.sparkContext.broadcast(Filter(counts.select(F.col("owned").alias("key")), bits))
+            texts = stored(_texts(relation, owners).join(counts, ["key", "key2"]).select(
+                "lang", F.col("phrase").cast("string"), F.lit(size).alias("size"), F.col("n").alias("f")), f"phrases-{size}")
+        every = every.union(texts)
     return every
 
 

@@ -77,3 +77,19 @@ def test_long_texts_are_split_between_pieces():
     assert len(parts) > 5 and all(p[-1] == b"." for p in parts)
     whole = [w for p in parts for w in p if w != b"."]
     assert whole == text.lower().replace(",", " ").encode().split()
+
+
+def test_relations_reach_python_a_few_at_a_time(spark, monkeypatch):
+    """A task must not hold all relations of its input at once."""
+    name, seen, stored = "spark.sql.execution.arrow.maxRecordsPerBatch", {}, phrases.stored
+
+    def watched(df, label, *limits):
+        seen[label] = int(spark.conf.get(name)), *limits
+        return stored(df, label, *limits)
+
+    monkeypatch.setattr(phrases, "stored", watched)
+    before = spark.conf.get(name)
+    phrases.frequent_phrases(spark.createDataFrame([(1, "en", "a b c " * 9)], DOCS), longest=3, least=5)
+    assert all(seen[f"{step}-{size}"][0] <= 16 for step in ("frequent", "occurrences", "phrases") for size in (2, 3))
+    assert all(seen[f"occurrences-{size}"][1] <= 16 for size in (1, 2, 3))
+    assert spark.conf.get(name) == before
