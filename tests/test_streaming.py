@@ -74,3 +74,9 @@ def test_episode_stream_equals_batch(spark, odd_dir, tmp_path):
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
     assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
     assert got.select("id_hospitalisation").distinct().count() == got.count()
+
+
+def test_visit_batches_add_one_file_per_bucket_of_patients(spark, odd_dir, tmp_path):
+    """However many tasks a batch has, the stores must stay quick to read."""
+    episodes.merge_visit_batch(spark, Warehouse(spark, odd_dir).fait_consultation.repartition(8), str(tmp_path), 4)
+    assert all(len(spark.read.parquet(f"{tmp_path}/{name}").inputFiles()) <= 5 for name in ("visits", "stays"))
