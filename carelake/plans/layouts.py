@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators.relational import union_all
 from carelake.plans.layers import write_bucketed
-from carelake.sources.sinks import read_table
+from carelake.sources.sinks import computed_once, read_table
 
 STAY_BUCKETS = [("visites", "id_patient", 32), ("sejours", "id_patient", 16)]
 COALESCE_BUCKETS = "spark.sql.bucketing.coalesceBucketsInJoin.enabled"
@@ -77,7 +77,8 @@ def clustered(df: DataFrame, places: dict[str, Column], tie: str, files: int) ->
 
     ``places`` gives a whole number per column that orders its values. Equal
     values are told apart by a hash of ``tie``, so that no file stays empty
-    while there are rows enough. Quantiles come from mergeable sketches.
+    while there are rows enough. Quantiles come from mergeable sketches. ``df``
+    is read once per column and once more by the result.
     """
     spread = F.pmod(F.xxhash64(tie), F.lit(1 << 20)) / (1 << 20)
     out = df.withColumn("_file", F.lit(0))
@@ -87,6 +88,7 @@ def clustered(df: DataFrame, places: dict[str, Column], tie: str, files: int) ->
         out = out.withColumn("_place", F.coalesce(place, F.lit(-1)) + spread)
         cuts = out.groupBy(F.col("_file").alias("_part")).agg(
             F.percentile_approx("_place", [i / side for i in range(1, side)], 100_000).alias("_cuts"))
+        cuts = computed_once(cuts, "cuts")
         part = F.size(F.filter("_cuts", lambda cut: cut < F.col("_place")))
         out = out.join(cuts, F.col("_file") == F.col("_part")).withColumn(
             "_file", F.col("_file") * side + part).drop("_part", "_cuts", "_place")
@@ -96,10 +98,11 @@ def clustered(df: DataFrame, places: dict[str, Column], tie: str, files: int) ->
 def cluster_visits(spark: SparkSession, visits: DataFrame, target: str, files: int = 64) -> DataFrame:
     """Stores the visit fact in ``files`` files that each hold a narrow range of
     patients, diagnoses and days; returns the ranges of every file."""
+    visits = computed_once(visits, "visits")
     # the window spans one row per code of the code list
     codes = visits.select("code_diag").where(F.col("code_diag").isNotNull()).distinct().select(
         F.col("code_diag").alias("_diag"), F.row_number().over(Window.orderBy("code_diag")).alias("_code"))
-    placed = visits.join(codes, F.col("code_diag") == F.col("_diag"), "left").drop("_diag")
+    placed = visits.join(computed_once(codes, "codes"), F.col("code_diag") == F.col("_diag"), "left").drop("_diag")
     day = F.datediff("date_consultation", F.lit("1900-01-01").cast("date"))
     rows = clustered(placed, {"id_patient": F.col("id_patient"), "code_diag": F.col("_code"), "date_consultation": day},
                      "id_consultation", files)

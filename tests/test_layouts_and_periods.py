@@ -89,3 +89,15 @@ def test_pairs_of_diagnoses_equal_reference_sql(spark, gold):
         want = sorted(db.execute(monitoring.DIAGNOSES_OCCURRING_TOGETHER_SQL).fetchall())
     assert got and [r[:5] for r in got] == [r[:5] for r in want]
     assert all(a[5] == pytest.approx(b[5]) for a, b in zip(got, want, strict=True))
+
+
+def test_clustering_computes_the_visits_once(spark, gold, tmp_path):
+    visits, seen = spark.read.parquet(f"{gold}/fait_consultation").limit(500), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    layouts.cluster_visits(spark, visits.mapInArrow(counted, visits.schema), str(tmp_path / "clustered"), 8)
+    assert seen.value == 500
