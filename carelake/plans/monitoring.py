@@ -9,8 +9,9 @@ visit counts, never over visits.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.columns import band, prefix
@@ -125,7 +126,11 @@ def activity_cube(fait_consultation: DataFrame, dim_patient: DataFrame, dim_diag
                   dim_professionnel: DataFrame) -> DataFrame:
     """Visits and distinct patients for every combination of year, specialty,
     sex, age band and diagnosis category. ``axes`` names the axes of a row,
-    since NULL is also a value: that of visits without a match."""
+    since NULL is also a value: that of visits without a match.
+
+    Sex and age belong to the patient, so patients are told apart only for the
+    other three axes; groups by sex and age then add up.
+    """
     visits = (fait_consultation.groupBy("annee", "id_prof", "id_patient", "code_diag")
               .agg(F.count(F.lit(1)).alias("n")))
     patients = dim_patient.select(F.col("id_patient").alias("_patient"), "sexe",
@@ -135,12 +140,27 @@ def activity_cube(fait_consultation: DataFrame, dim_patient: DataFrame, dim_diag
     placed = (visits.join(diagnoses, F.col("code_diag") == F.col("_code"), "left")
               .join(staff, F.col("id_prof") == F.col("_prof"), "left")
               .groupBy("annee", "specialite", "categorie", "id_patient").agg(F.sum("n").alias("n"))
-              .join(patients, F.col("id_patient") == F.col("_patient"), "left"))
-    axes = F.concat_ws(",", *[F.when(F.grouping(axis) == 0, F.lit(axis)) for axis in CUBE_AXES])
-    return (placed.cube(*CUBE_AXES)
-            .agg(axes.alias("axes"), F.sum("n").alias("nb_consultations"),
-                 F.count_distinct("id_patient").alias("patients_uniques"))
-            .select("axes", *CUBE_AXES, "nb_consultations", "patients_uniques"))
+              .repartition("id_patient"))
+
+    def subsets(names: list[str]) -> Column:
+        """One struct per subset of ``names``: its axes as bits, and their values."""
+        return F.explode(F.array(*[F.struct(
+            F.lit(sum(1 << CUBE_AXES.index(c) for c in kept)).alias("kept"),
+            *[(F.col(c) if c in kept else F.lit(None).cast(types[c])).alias(c) for c in names])
+            for size in range(len(names) + 1) for kept in combinations(names, size)]))
+
+    types = {"annee": "int"} | dict.fromkeys(("specialite", "categorie", "sexe", "tranche_age"), "string")
+    # Rows of a patient are in one partition already, so these are not shuffled.
+    per_patient = (placed.select("id_patient", "n", subsets(["annee", "specialite", "categorie"]).alias("a"))
+                   .groupBy("id_patient", "a").agg(F.sum("n").alias("n")))
+    groups = (per_patient.join(patients, F.col("id_patient") == F.col("_patient"), "left")
+              .groupBy("a", "sexe", "tranche_age").agg(F.sum("n").alias("n"), F.count("id_patient").alias("patients")))
+    every = groups.select("a", "n", "patients", subsets(["sexe", "tranche_age"]).alias("b"))
+    kept = F.col("a.kept") + F.col("b.kept")
+    axes = F.concat_ws(",", *[F.when(F.getbit(kept, F.lit(place)) == 1, F.lit(axis)) for place, axis in enumerate(CUBE_AXES)])
+    return (every.select(axes.alias("axes"), "a.annee", "a.specialite", "b.sexe", "b.tranche_age", "a.categorie", "n", "patients")
+            .groupBy("axes", *CUBE_AXES)
+            .agg(F.sum("n").alias("nb_consultations"), F.sum("patients").alias("patients_uniques")))
 
 
 def activity_rates_by_axis(fait_consultation: DataFrame, stays: DataFrame, dim_patient: DataFrame,

@@ -94,6 +94,12 @@ def test_cube_tells_missing_values_from_left_out_axes(spark, visits, staff, pati
     assert monitoring.activity_cube(visits.limit(0), patients, codes, staff).count() == 0
 
 
+def test_cube_does_not_copy_visits_for_every_subset(spark, visits, staff, patients):
+    codes = spark.createDataFrame([("J10", "J")], "code_diag string, categorie string")
+    plan = monitoring.activity_cube(visits, patients, codes, staff)._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan and plan.count("Generate explode") == 2
+
+
 def test_rates_by_axis_count_registered_patients(spark, visits, patients):
     stays = spark.createDataFrame([(1, "J10", dt.date(2018, 1, 5), dt.date(2018, 1, 6)),
                                    (77, "J10", dt.date(2018, 1, 5), dt.date(2018, 1, 6))], STAYS)
