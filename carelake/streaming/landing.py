@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.plans import silver
-from carelake.session import shared_dir
+from carelake.session import run_dir
 from carelake.sources.schemas import CONSULTATION
-from carelake.sources.sinks import path_exists, read_table
+from carelake.sources.sinks import computed_once, path_exists, read_table, write_table
 
 ID_BUCKETS = 32
 CLEAN_COLUMNS = ["id_consultation", "id_patient", "id_diagnostic", "id_professionnel",
@@ -30,18 +30,20 @@ def id_bucket(buckets: int = ID_BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64("id_consultation"), F.lit(buckets)).cast("int").alias("bucket")
 
 
-def merge_cleaned_batch(spark: SparkSession, batch: DataFrame, table_path: str, rewrite_path: str,
+def merge_cleaned_batch(spark: SparkSession, batch: DataFrame, table_path: str, rewrite_path: str | None = None,
                         buckets: int = ID_BUCKETS) -> None:
     """Cleans one batch of raw visits and stores the copies that matter.
 
     ``rewrite_path`` is a folder of this batch alone. It holds the buckets in
-    which a stored visit was replaced, complete, until they are in place.
+    which a stored visit was replaced, complete, until they are in place. A
+    repeated batch finishes an interrupted replacement if it is given the same
+    folder; by default it is a new one.
     """
-    shared_dir(spark)
+    rewrite_path = rewrite_path or run_dir(spark, "rewritten-visits")
     candidates = silver.clean_consultations(batch).select(*CLEAN_COLUMNS, id_bucket(buckets))
-    candidates = candidates.checkpoint(eager=True)
+    candidates = computed_once(candidates, "arrived-visits")
     if not path_exists(spark, table_path):
-        candidates.write.partitionBy("bucket").parquet(table_path)
+        write_table(candidates, table_path, ["bucket"], "error")
         return
     # a declared schema also reads a table whose first batches had no valid visit
     table = spark.read.schema(candidates.schema)
@@ -50,20 +52,20 @@ def merge_cleaned_batch(spark: SparkSession, batch: DataFrame, table_path: str,
     touched = [r["bucket"] for r in candidates.select("bucket").distinct().collect()]
     stored = table.parquet(table_path).where(F.col("bucket").isin(touched)).select(
         "id_consultation", F.struct(*CLEAN_COLUMNS).alias("_stored"))
-    changes = (candidates.join(stored, "id_consultation", "left")
-               .where(F.col("_stored").isNull() | (F.struct(*CLEAN_COLUMNS) < F.col("_stored")))
-               .select(*candidates.columns, F.col("_stored").isNotNull().alias("_replaces")).checkpoint(eager=True))
+    changes = computed_once(candidates.join(stored, "id_consultation", "left")
+                            .where(F.col("_stored").isNull() | (F.struct(*CLEAN_COLUMNS) < F.col("_stored")))
+                            .select(*candidates.columns, F.col("_stored").isNotNull().alias("_replaces")), "changed-visits")
     smaller = changes.where("_replaces").drop("_replaces")
     if rewritten := [r["bucket"] for r in smaller.select("bucket").distinct().collect()]:
         kept = (table.parquet(table_path).where(F.col("bucket").isin(rewritten))
                 .join(smaller.select("id_consultation"), "id_consultation", "left_anti"))
-        kept.unionByName(smaller).write.mode("overwrite").partitionBy("bucket").parquet(rewrite_path)
+        write_table(kept.unionByName(smaller), rewrite_path, ["bucket"])
         _replace_buckets(table.parquet(rewrite_path), table_path)
-    changes.where("NOT _replaces").drop("_replaces").write.mode("append").partitionBy("bucket").parquet(table_path)
+    write_table(changes.where("NOT _replaces").drop("_replaces"), table_path, ["bucket"], "append")
 
 
 def _replace_buckets(rows: DataFrame, table_path: str) -> None:
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_path)
+    rows.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_path)
 
 
 def current_visits(spark: SparkSession, table_path: str) -> DataFrame:

@@ -80,3 +80,11 @@ def test_visit_batches_add_one_file_per_bucket_of_patients(spark, odd_dir, tmp_p
     """However many tasks a batch has, the stores must stay quick to read."""
     episodes.merge_visit_batch(spark, Warehouse(spark, odd_dir).fait_consultation.repartition(8), str(tmp_path), 4)
     assert all(len(spark.read.parquet(f"{tmp_path}/{name}").inputFiles()) <= 5 for name in ("visits", "stays"))
+
+
+def test_landed_batches_add_one_file_per_bucket(spark, odd_dir, tmp_path):
+    path = str(tmp_path / "visits")
+    raw = Warehouse(spark, odd_dir).raw.consultation
+    for half in (0, 1):
+        landing.merge_cleaned_batch(spark, raw.where(F.pmod("Num_consultation", F.lit(2)) == half), path, buckets=4)
+    assert len(spark.read.parquet(path).inputFiles()) <= 8
