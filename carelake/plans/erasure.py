@@ -44,7 +44,7 @@ def erase(spark: SparkSession, tables: Mapping[str, DataFrame], requested: DataF
     report = []
     for name, rest in without_patients(tables, requested).items():
         before = tables[name].count()
-        report.append((name, before, before - publish(rest, f"{folder}/{name}")))
+        report.append((name, before, before - publish(rest, f"{folder}/{name}", rebalance=False)))
     return spark.createDataFrame(report, StructType([
         StructField("table_name", StringType()), StructField("rows_before", LongType()),
         StructField("rows_removed", LongType())]))

@@ -21,7 +21,7 @@ from carelake.plans.warehouse import Warehouse
 from carelake.session import run_dir
 from carelake.sources import schemas
 from carelake.sources.raw import RawSources, csv_extract_loaders, read_parquet_source
-from carelake.sources.sinks import path_exists, publish, read_table
+from carelake.sources.sinks import computed_once, path_exists, publish, read_table
 
 log = logging.getLogger(__name__)
 
@@ -634,8 +634,9 @@ def erase_patients(spark: SparkSession, source: str | Warehouse, requested: Data
     """Stores the raw and gold tables without the requested patients."""
     w = _warehouse(spark, source)
     tables = {name: w.raw.table(name) for name in ("patient", "consultation", "admissions", "sejour_dates")}
-    tables |= {name: getattr(w, name) for name in ("dim_patient", "fait_consultation", "fait_hospitalisation",
-                                                   "stays_from_admissions")}
+    visits = computed_once(w.fait_consultation, "visits")
+    tables |= {"dim_patient": w.dim_patient, "fait_consultation": visits,
+               "fait_hospitalisation": gold.build_stays_from_episodes(visits), "stays_from_admissions": w.stays_from_admissions}
     return erasure.erase(spark, tables, requested, target or run_dir(spark, "erased"))
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelake.plans import erasure, history, jobs, quality, quarantine
+from carelake.plans.warehouse import Warehouse
 from carelake.sources import versions
 from carelake.sources.raw import RawSources
 from carelake.sources.sinks import read_table
@@ -114,3 +115,17 @@ def test_value_profile(spark):
     assert found == {("t", "x", 1, 4, 1, 2), ("t", "y z", 2, 4, 2, 2)}
     empty = {tuple(r) for r in quality.value_profile("t", df.limit(0)).collect()}
     assert empty == {("t", "x", 1, 0, 0, 0), ("t", "y z", 2, 0, 0, 0)}
+
+
+def test_erasure_computes_the_visits_once(spark, odd_dir, tmp_path):
+    w, seen = Warehouse(spark, odd_dir), spark.sparkContext.accumulator(0)
+    visits = w.fait_consultation.limit(50)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    vars(w)["fait_consultation"] = visits.mapInArrow(counted, visits.schema)
+    jobs.erase_patients(spark, w, spark.createDataFrame([(1,)], "id_patient long"), str(tmp_path / "kept")).collect()
+    assert seen.value == 50
