@@ -63,7 +63,7 @@ def land_bronze(spark: SparkSession, loaders: Mapping[str, Callable[[], DataFram
         try:
             df = with_ingestion(load(), run_time)
             parts = ["ingestion_date"] if origin == "postgres" else []
-            rows = publish(df, f"{bronze_dir}/{name}", parts)
+            rows = publish(df, f"{bronze_dir}/{name}", parts, rebalance=False)
             records.append((origin, name, rows, "SUCCESS"))
         except Exception:
             log.exception("landing %s failed", name)
@@ -110,7 +110,7 @@ def write_silver(raw: Callable[[str], DataFrame], silver_dir: str, run_time: dt.
         cleaned = clean(raw(src).observe(seen, F.count(F.lit(1)).alias("rows")))
         df = (with_ingestion(cleaned, landed or run_time).drop("ingestion_timestamp")
               .withColumn("transformation_timestamp", F.lit(run_time.replace(tzinfo=dt.timezone.utc)).cast("timestamp")))
-        rows_out = publish(df, f"{silver_dir}/{name}")
+        rows_out = publish(df, f"{silver_dir}/{name}", rebalance=False)
         out[name] = (int(seen.get.get("rows", 0)), rows_out)
         log.info("%s: %d rows in, %d rows out", name, *out[name])
     return out

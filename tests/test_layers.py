@@ -1,6 +1,8 @@
 """Layers on disk: staged replace, resumable rebuild, catalog, buckets,
 compaction and the partition census."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,3 +124,9 @@ def test_silver_write_reports_rows_in_and_out(spark, odd_dir, tmp_path):
     assert out["deces_2019"] == (w.raw.deces.count(), w.clean_deaths.count())
     stored = read_table(spark, str(tmp_path / "silver" / "consultation"))
     assert "transformation_timestamp" in stored.columns
+
+
+def test_landing_writes_rows_where_they_are_read(spark, tmp_path):
+    """A copy of a source needs no shuffle."""
+    layers.land_bronze(spark, {"t": lambda: spark.range(0, 8, 1, 4)}, str(tmp_path), dt.datetime(2024, 1, 1))
+    assert len(spark.read.parquet(f"{tmp_path}/t").inputFiles()) == 4
