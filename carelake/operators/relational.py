@@ -28,14 +28,17 @@ def keep_smallest_per_key(df: DataFrame, keys: Sequence[str],
     default) compared left to right, NULL first.
 
     ``min`` over a struct is a deterministic total order, so the survivor does
-    not depend on partitioning or row order. NULL keys form one group.
+    not depend on partitioning or row order. NULL keys form one group. Keys are
+    equal within a group, so only the other columns are compared.
     """
     cols = list(order or df.columns)
     rest = [c for c in df.columns if c not in cols]
-    packed = F.struct(*[F.col(c) for c in cols + rest])
+    compared = [c for c in cols + rest if c not in keys]
+    if not compared:
+        return df.distinct()
     return (df.groupBy(*[F.col(k) for k in keys])
-            .agg(F.min(packed).alias("_row"))
-            .select(*[F.col(f"_row.{c}").alias(c) for c in df.columns]))
+            .agg(F.min(F.struct(*compared)).alias("_row"))
+            .select(*[F.col(f"_row.{c}").alias(c) if c in compared else F.col(c) for c in df.columns]))
 
 
 def smallest_lookup(ref: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

@@ -31,11 +31,11 @@ DIM_TEMPS_COLUMNS = ["id_temps", "date_complete", "annee", "mois", "trimestre",
 
 def build_dim_temps(spark: SparkSession, first_year: int = 2013,
                     last_year: int = 2025) -> DataFrame:
-    """One row per day of the year range, generated on the executors."""
+    """One row per day of the year range, generated by one task."""
     start = dt.date(first_year, 1, 1)
     days = (dt.date(last_year, 12, 31) - start).days + 1
     d = F.date_add(F.lit(start), F.col("id").cast("int"))
-    return spark.range(days).select(d.alias("date_complete")).select(
+    return spark.range(0, days, 1, 1).select(d.alias("date_complete")).select(
         date_key("date_complete").alias("id_temps"),
         "date_complete",
         F.year("date_complete").alias("annee"),

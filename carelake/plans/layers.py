@@ -145,7 +145,8 @@ def gold_from_silver(spark: SparkSession, silver_dir: str,
 
 def publish_gold(loaders: Mapping[str, Callable[[], DataFrame]], gold_dir: str,
                  skip_existing: bool = False) -> dict[str, int]:
-    """Publishes each gold table with a staged replace; facts are partitioned.
+    """Publishes each gold table with a staged replace; facts are partitioned,
+    dimensions are written where their rows are.
 
     Stays are derived from the visit fact once it is stored, instead of
     recomputing the cleaning. With ``skip_existing``, tables already
@@ -164,7 +165,8 @@ def publish_gold(loaders: Mapping[str, Callable[[], DataFrame]], gold_dir: str,
         if skip_existing and path_exists(df.sparkSession, path):
             out[name] = read_table(df.sparkSession, path).count()
             continue
-        out[name] = publish(df, path, PARTITIONS.get(name, []))
+        parts = PARTITIONS.get(name, [])
+        out[name] = publish(df, path, parts, rebalance=bool(parts))
     return out
 
 

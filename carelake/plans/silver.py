@@ -52,7 +52,11 @@ def patients_projection(patient: DataFrame, keep: Sequence[str] = ()) -> DataFra
 
 def clean_patients(patient: DataFrame) -> DataFrame:
     """One pseudonymised, typed row per patient id; bad values never drop a row."""
-    return keep_smallest_per_key(patients_projection(patient), ["id_patient"])
+    typed = patients_projection(patient)
+    # Hashes are compared as bytes: the order is that of their text, at half the size.
+    hashes = [c for c in typed.columns if c.endswith("_hash")]
+    kept = keep_smallest_per_key(typed.withColumns({c: F.unhex(c) for c in hashes}), ["id_patient"])
+    return kept.withColumns({c: F.lower(F.hex(c)) for c in hashes})
 
 
 def consultations_projection(consultation: DataFrame, first_year: int = 2013,
@@ -89,8 +93,11 @@ def clean_consultations(consultation: DataFrame, first_year: int = 2013,
 
     ``keep`` columns of the source ride along after the cleaned columns.
     """
-    return keep_smallest_per_key(
-        consultations_projection(consultation, first_year, last_year, keep), ["id_consultation"])
+    typed = consultations_projection(consultation, first_year, last_year, keep)
+    # Year, month and day follow from the date, so they are taken from the row that is kept.
+    parts = {"annee": F.year, "mois": F.month, "jour": F.dayofmonth}
+    kept = keep_smallest_per_key(typed.drop(*parts), ["id_consultation"])
+    return kept.select(*[parts[c]("date_consultation").alias(c) if c in parts else c for c in typed.columns])
 
 
 FACILITY_COLUMNS = ["finess_site", "siret_site", "siren_site", "raison_sociale",

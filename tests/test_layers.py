@@ -130,3 +130,8 @@ def test_landing_writes_rows_where_they_are_read(spark, tmp_path):
     """A copy of a source needs no shuffle."""
     layers.land_bronze(spark, {"t": lambda: spark.range(0, 8, 1, 4)}, str(tmp_path), dt.datetime(2024, 1, 1))
     assert len(spark.read.parquet(f"{tmp_path}/t").inputFiles()) == 4
+
+
+def test_dimensions_are_written_where_their_rows_are(spark, tmp_path):
+    layers.publish_gold({"dim_patient": lambda: spark.range(0, 8, 1, 4)}, str(tmp_path))
+    assert len(spark.read.parquet(f"{tmp_path}/dim_patient").inputFiles()) == 4

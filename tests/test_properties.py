@@ -103,3 +103,8 @@ def test_activity_rate_overall_and_by_sex(spark):
     by_sex = {r.sexe: r.taux_activite for r in analytics.activity_rate(patients, visits, ["sexe"])
               .collect()}
     assert by_sex == {"F": 50.0, "M": 100.0}
+
+
+def test_rows_without_other_columns_are_kept_once_per_key(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (None, "a")], "k int, v string")
+    assert sorted(map(tuple, keep_smallest_per_key(df, ["k", "v"]).collect()), key=repr) == [(1, "a"), (None, "a")]

@@ -138,3 +138,11 @@ def test_ordinal_is_the_global_rank(spark):
     df = spark.createDataFrame([(k,) for k in keys], "k bigint")
     out = {r.k: r.ordinal for r in with_ordinal(df, ["k"], buckets=6).collect()}
     assert [out[k] for k in sorted(keys)] == list(range(1, 501))
+
+
+def test_stays_shuffle_visits_once(spark, capsys):
+    """Visits are shuffled once to meet their episode; the other shuffles hold
+    days or visits of stays only."""
+    visits = spark.createDataFrame([(1, dt.date(2019, 1, 1), "A")], VISIT_SCHEMA)
+    stays_from_visits(visits).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") <= 5
