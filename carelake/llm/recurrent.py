@@ -13,6 +13,7 @@ from __future__ import annotations
 import heapq
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -69,7 +70,11 @@ class Classes:
 
 
 class Network:
-    """A gated recurrent network over classes, in numpy."""
+    """A gated recurrent network over classes, in numpy.
+
+    Arrays of the two gates and the new state start with an axis for these
+    three, so that each is one block of memory.
+    """
 
     def __init__(self, classes: int, hidden: int = 16, seed: int = 1):
         draw = np.random.default_rng(seed)
@@ -78,66 +83,103 @@ class Network:
         def drawn(*shape: int) -> np.ndarray:
             return draw.normal(0, 0.15, shape).astype(np.float32)
 
-        #: gate inputs per class read, recurrent weights, output weights and bias
-        self.weights = [drawn(classes, 3 * hidden), drawn(hidden, 3 * hidden), drawn(hidden, classes),
-                        np.zeros(classes, np.float32)]
-
-    def _step(self, read: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        n = self.hidden
-        a, g = self.weights[0][read], state @ self.weights[1]
-        gates = 1 / (1 + np.exp(-(a[:, :2 * n] + g[:, :2 * n])))
-        new = np.tanh(a[:, 2 * n:] + gates[:, n:] * g[:, 2 * n:])
-        return new + gates[:, :n] * (state - new), gates, new, g[:, 2 * n:]
+        def gated(rows: int) -> np.ndarray:
+            return np.stack(np.split(drawn(rows, 3 * hidden), 3, axis=1))
+
+        #: gate inputs per class read, recurrent weights, output weights with the bias as last row
+        self.weights = [gated(classes), gated(hidden),
+                        np.vstack([drawn(hidden, classes), np.zeros((1, classes), np.float32)])]
+
+    def _step(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The next state, and what its gradient needs. Works in place, as new
+        arrays cost more time than the arithmetic."""
+        g = state @ self.weights[1]
+        gates = g[:2]
+        gates += inputs[:2]
+        np.exp(np.negative(gates, out=gates), out=gates)
+        gates += 1
+        np.reciprocal(gates, out=gates)
+        new = gates[1] * g[2]
+        new += inputs[2]
+        np.tanh(new, out=new)
+        after = state - new
+        after *= gates[0]
+        after += new
+        return after, gates, new, g[2]
 
     def run(self, read: np.ndarray, fresh: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """States before each step's output, and the last one. ``read`` has a
         row of classes per step; ``fresh`` marks the starts of documents."""
-        states = np.empty((*read.shape, self.hidden), np.float32)
+        states, inputs = np.empty((*read.shape, self.hidden), np.float32), self.weights[0].take(read, axis=1)
         for t in range(len(read)):
             if fresh[t].any():
-                state = np.where(fresh[t][:, None], np.float32(0), state)
-            state = self._step(read[t], state)[0]
-            states[t] = state
+                state = state * ~fresh[t][:, None]
+            state = states[t] = self._step(inputs[:, t], state)[0]
         return states, state
 
+    def _outputs(self, states: np.ndarray, targets: np.ndarray, rows: int = 512) -> Iterator[tuple]:
+        """For some ``rows`` at a time, which fit into the processor's cache:
+        their slice, their states with a one for the bias, the exponentials of
+        their outputs, the sums of these, where those of the targets stand, and
+        the targets' outputs."""
+        flat = np.ones((targets.size, self.hidden + 1), np.float32)
+        flat[:, :-1] = states.reshape(-1, self.hidden)
+        ones, targets = np.ones(self.weights[2].shape[1], np.float32), targets.ravel()
+        for lo in range(0, len(flat), rows):
+            part = slice(lo, min(lo + rows, len(flat)))
+            found = flat[part] @ self.weights[2]
+            chosen = np.arange(len(found)), targets[part]
+            wanted = found[chosen]
+            np.exp(found, out=found)
+            yield part, flat[part], found, found @ ones, chosen, wanted
+
     def log_probability(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural log-probability of each target class."""
-        flat = states.reshape(-1, self.hidden) @ self.weights[2] + self.weights[3]
-        chosen = flat[np.arange(len(flat)), targets.ravel()]
-        return (chosen - np.log(np.exp(flat).sum(axis=1))).reshape(targets.shape)
+        found = np.empty(targets.size, np.float32)
+        for part, _, _, total, _, wanted in self._outputs(states, targets):
+            found[part] = wanted - np.log(total)
+        return found.reshape(targets.shape)
 
     def gradients(self, read: np.ndarray, fresh: np.ndarray, targets: np.ndarray,
                   state: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         """Of the mean loss in a window, per weight, and the last state. They
         stop at the start of the window; ``state`` is carried into it."""
-        n, kept = self.hidden, []
-        states, before = (np.empty((*read.shape, n), np.float32) for _ in range(2))
+        n, inputs, kept = self.hidden, self.weights[0].take(read, axis=1), np.float32(1) - fresh[..., None]
+        before, states, new, g = np.empty((4, *read.shape, n), np.float32)
+        gates = np.empty((2, *read.shape, n), np.float32)
         for t in range(len(read)):
-            before[t] = np.where(fresh[t][:, None], np.float32(0), state)
-            state, gates, new, g = self._step(read[t], before[t])
-            kept.append((gates, new, g))
+            np.multiply(state, kept[t], out=before[t])
+            state, gates[:, t], new[t], g[t] = self._step(inputs[:, t], before[t])
             states[t] = state
-        flat = states.reshape(-1, n)
-        p = np.exp(flat @ self.weights[2] + self.weights[3])
-        p /= p.sum(axis=1, keepdims=True) * np.float32(len(p))
-        p[np.arange(len(p)), targets.ravel()] -= np.float32(1 / len(p))
-        outer = (p @ self.weights[2].T).reshape(states.shape)
-        later = np.zeros_like(state)
-        inputs, recurrent = (np.empty((*read.shape, 3 * n), np.float32) for _ in range(2))
+        d, output = np.empty((read.size, n), np.float32), np.zeros_like(self.weights[2])
+        for part, flat, p, total, chosen, _ in self._outputs(states, targets):
+            p[chosen] -= total
+            scale = (1 / (total * np.float32(read.size)))[:, None]
+            np.multiply(p @ self.weights[2][:-1].T, scale, out=d[part])
+            output += (flat * scale).T @ p
+        d = d.reshape(states.shape)
+        # what a change of the state after a step says about the step's inputs
+        z, r = gates
+        by_new = (1 - z) * (1 - new * new)
+        slopes = np.empty_like(inputs)
+        np.multiply(before - new, z * (1 - z), out=slopes[0])
+        np.multiply(by_new, r, out=slopes[2])
+        np.multiply(slopes[2], g * (1 - r), out=slopes[1])
+        back = self.weights[1].transpose(0, 2, 1).copy()
         for t in range(len(read) - 1, -1, -1):
-            gates, new, g = kept[t]
-            z, r = gates[:, :n], gates[:, n:]
-            d = outer[t] + later
-            d_new = d * (1 - z) * (1 - new * new)
-            d_gates = np.hstack([d * (before[t] - new), d_new * g]) * gates * (1 - gates)
-            inputs[t] = np.hstack([d_gates, d_new])
-            recurrent[t] = np.hstack([d_gates, d_new * r])
-            later = (d * z + recurrent[t] @ self.weights[1].T) * ~fresh[t][:, None]
+            slopes[:, t] *= d[t]
+            if t:
+                later = (slopes[:, t] @ back).sum(axis=0)
+                later += d[t] * z[t]
+                later *= kept[t]
+                d[t - 1] += later
+        recurrent = before.reshape(-1, n).T @ slopes.reshape(3, -1, n)
+        np.multiply(d, by_new, out=slopes[2])
         order = np.argsort(read, axis=None, kind="stable")
         classes, starts = np.unique(read.ravel()[order], return_index=True)
         by_class = np.zeros_like(self.weights[0])
-        by_class[classes] = np.add.reduceat(inputs.reshape(-1, 3 * n)[order], starts)
-        return [by_class, before.reshape(-1, n).T @ recurrent.reshape(-1, 3 * n), flat.T @ p, p.sum(axis=0)], state
+        by_class[:, classes] = np.add.reduceat(slopes.reshape(3, -1, n).take(order, axis=1), starts, axis=1)
+        return [by_class, recurrent, output], state
 
     def train(self, parts: Iterable[Lanes], rate: float, window: int = 16) -> int:
         """Truncated backpropagation through all documents of ``parts``, once.
@@ -179,8 +221,8 @@ class Lanes:
         place[:, 0] = np.argsort(order)[place[:, 0]]
         self.places, self.filled = place.tolist(), filled[order]
         shape = int(filled.max()), lanes
-        self.targets = np.zeros(shape, np.int32)
-        self.read = np.full(shape, end, np.int32)
+        self.targets = np.zeros(shape, np.int16)
+        self.read = np.full(shape, end, np.int16)
         self.fresh = np.zeros(shape, bool)
         for doc, (lane, at) in zip(docs, self.places):
             self.targets[at:at + len(doc), lane] = doc
@@ -214,28 +256,27 @@ class Model:
         classes less the size of each class, and the other words."""
         parts = [words(t) for t in texts]
         sizes = np.array([len(p) for p in parts], np.int64)
-        flat = [w for p in parts for w in p]
-        kinds = list(set(flat))
-        place = {w: i for i, w in enumerate(kinds)}
-        codes = np.fromiter(map(place.__getitem__, flat), np.int32, len(flat))
-        n = np.array([self.known.get(w, -1) for w in kinds], np.float64)[codes]
-        classes = np.array([self.classes.of(w) for w in kinds], np.int32)[codes]
+        flat = pa.array(chain.from_iterable(parts), pa.binary()).dictionary_encode()
+        kinds, codes = flat.dictionary, flat.indices.to_numpy()
+        listed = kinds.to_pylist()
+        n = np.array([self.known.get(w, -1) for w in listed], np.int64)
+        counted, rare = np.where(n < 0, 0.0, np.log10(np.maximum(n, 0) + 1))[codes], (n < 0)[codes]
+        classes = np.array([self.classes.of(w) for w in listed], np.int16)[codes]
         begins = np.cumsum(sizes) - sizes
         docs = np.split(classes, begins[1:]) if len(texts) else []
         laid = Lanes(docs, self.end, lanes)
         found = np.zeros(laid.targets.shape, np.float32)
         state = np.zeros((laid.targets.shape[1], self.network.hidden), np.float32)
-        for part in laid.windows(32):
+        for part in laid.windows(16):
             states, state = self.network.run(laid.read[part], laid.fresh[part], state[part[1]])
             found[part] = self.network.log_probability(states, laid.targets[part])
         chances = np.array([found[at:at + len(d), lane].sum(dtype=np.float64) for d, (lane, at) in zip(docs, laid.places)])
-        rare = n < 0
         others = np.add.reduceat(rare, begins, dtype=np.int64)
         return {"n_tokens": pa.array(sizes), "frequent": pa.array(sizes - others),
-                "counted": pa.array(np.add.reduceat(np.where(rare, 0.0, np.log10(np.maximum(n, 0) + 1)), begins)),
+                "counted": pa.array(np.add.reduceat(counted, begins)),
                 "classes": pa.array(chances / np.log(10) - np.add.reduceat(self.within[classes], begins)),
                 "others": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(others)), pa.int32()),
-                                                   pa.array(kinds, pa.binary()).take(pa.array(codes[rare])))}
+                                                   kinds.take(pa.array(codes[rare])))}
 
 
 def _sequences(docs: DataFrame, classes: Classes) -> DataFrame:
@@ -322,7 +363,7 @@ def train(docs: DataFrame, counts: DataFrame, single: int = 32, endings: int = 8
         totals[row["class"]] += row["n"]
     network = Network(classes.count)
     # training starts from the classes' shares
-    network.weights[3] = np.log(totals / totals.sum()).astype(np.float32)
+    network.weights[2][-1] = np.log(totals / totals.sum())
     fit(network, stored(_sequences(docs, classes), "class-sequences"), classes.of(END))
     return Model(classes, network, known, totals, tokens, types)
 

@@ -3,8 +3,10 @@
 import gzip
 import io
 import math
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from carelake.llm import recurrent, warc
@@ -84,3 +86,38 @@ def test_network_learns_from_long_documents(spark):
     counts = recurrent.word_counts(docs)
     found = recurrent.scored(docs.limit(1), counts, recurrent.train(docs, counts)).first()
     assert found["score"] > 0.5 * found["base_score"]
+
+
+def test_gradients_match_small_changes_of_the_weights():
+    draw = np.random.default_rng(3)
+    network = recurrent.Network(classes=7, hidden=4)
+    network.weights = [w * 3 for w in network.weights]
+    read, targets = draw.integers(0, 7, (2, 6, 5)).astype(np.int16)
+    fresh, state = draw.random((6, 5)) < 0.3, draw.normal(0, 0.5, (5, 4)).astype(np.float32)
+
+    def loss() -> float:
+        return -network.log_probability(network.run(read, fresh, state)[0], targets).mean(dtype=np.float64)
+
+    found, _ = network.gradients(read, fresh, targets, state)
+    for weights, grads in zip(network.weights, found, strict=True):
+        assert weights.shape == grads.shape
+        for place in draw.choice(weights.size, 12, replace=False):
+            at, losses = np.unravel_index(place, weights.shape), []
+            for change in (0.01, -0.02):
+                weights[at] += change
+                losses.append(loss())
+            weights[at] += 0.01
+            assert abs((losses[0] - losses[1]) / 0.02 - grads[at]) < 2e-4
+
+
+def test_probabilities_of_many_states_need_little_memory():
+    network = recurrent.Network(classes=113)
+    states = np.full((64, 512, network.hidden), 0.1, np.float32)
+    targets = np.zeros((64, 512), np.int16)
+    tracemalloc.start()
+    found = network.log_probability(states, targets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * states.nbytes  # the outputs of all states at once take seven times as much as the states
+    network.weights[2][-1, 0] = -200  # an unlikely class keeps a finite probability
+    assert (found > -10).all() and np.isfinite(network.log_probability(states, targets)).all()
